@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from decimal import Decimal
 
 
 def _norm(v, digits):
@@ -13,6 +14,8 @@ def _norm(v, digits):
         if math.isnan(v):
             return "nan"
         return round(v, digits) + 0.0
+    if isinstance(v, Decimal):
+        return _norm(float(v), digits)
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
     if isinstance(v, (list, tuple)):
