@@ -37,3 +37,18 @@ def approx_vital_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return (quality.approx_value_percentiles(t.chartevents, "chartevents")
             .unionByName(quality.approx_value_percentiles(t.labevents, "labevents")))
+
+
+def load_chartevents_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    from stayflow.sources.csv_lines import load_chartevents_csv as load
+    return load(Tables(spark, data_dir).chart_lines)
+
+
+def refresh_raw_tables(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """The validation report; with `target_dir`, passing tables are also replaced there."""
+    from stayflow.sources import refresh
+    t = Tables(spark, data_dir)
+    tables = {name: t.get(name) for name in RAW_TABLES}
+    if target_dir is None:
+        return refresh.refresh_report(tables)
+    return refresh.refresh_raw_tables(tables, target_dir)
