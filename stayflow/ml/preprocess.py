@@ -77,6 +77,30 @@ class Preprocessor:
     def transform(self, df: DataFrame) -> DataFrame:
         return self.encode(self.standardize(self.impute(df)))
 
+    def features_expr(self, with_flags: bool = False) -> Column:
+        """The encoded feature array computed straight from the raw columns.
+
+        Scoring uses this so that the scored rows keep their original
+        values; the diagnosis category is derived with the model's own rule
+        set when the column is absent.
+        """
+        from stayflow.functions.diagnosis import categorize
+        cols = []
+        for c in self.numeric:
+            x = F.coalesce(F.col(c).cast("double"), F.lit(self.medians.get(c)).cast("double"))
+            mean, std = self.means.get(c), self.stds.get(c)
+            cols.append(F.lit(0.0) if not std else (x - F.lit(mean)) / F.lit(std))
+        for c in self.text:
+            raw = (categorize("primary_diagnosis", self.ruleset) if c == "diagnosis_category" else F.col(c))
+            v = F.coalesce(raw, F.lit(self.modes.get(c)).cast("string"))
+            cols += [F.when(v == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0)) for level in self.levels.get(c, [])]
+        if with_flags:
+            cols += [F.col(c).isNull().cast("double") for c in self.numeric]
+        return F.array(*cols)
+
+    def names(self, with_flags: bool = False) -> list[str]:
+        return self.feature_names() + ([f"{c}_missing" for c in self.numeric] if with_flags else [])
+
 
 def _mode(col: str) -> Column:
     # Most frequent non-NULL value; ties go to the smallest (binary order = code point order).

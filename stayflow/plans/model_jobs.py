@@ -9,13 +9,18 @@ every fit reads them from there.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.functions.diagnosis import categorize
+from stayflow.ml import train as tr
+from stayflow.ml.store import ModelStore
 from stayflow.ml.preprocess import fit_preprocessor
 from stayflow.operators.sampling import train_test_split
 from stayflow.plans import features
+from stayflow.session import shared_dir
 from stayflow.sources.tables import Tables
 
 
@@ -47,3 +52,136 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, pre = _prepared(spark, data_dir)
     return pre.transform(rows).select("hadm_id", "primary_diagnosis", "split", "features", "feature_names")
+
+
+# --- training jobs ---------------------------------------------------------
+
+
+
+_FITTED: dict = {}
+_LOCK = threading.Lock()
+
+
+def _cached(spark, data_dir, name, fit):
+    """Fitted objects are reused within one Spark application and data directory."""
+    key = (spark.sparkContext.applicationId, data_dir, name)
+    with _LOCK:
+        if key not in _FITTED:
+            _FITTED[key] = fit()
+        return _FITTED[key]
+
+
+def prepared_los(spark: SparkSession, data_dir: str) -> tr.Prepared:
+    return _cached(spark, data_dir, "los-rows",
+                   lambda: tr.prepare(los_training_rows(spark, data_dir), "length_of_stay_days"))
+
+
+def _store(spark, model_dir):
+    return ModelStore(spark, model_dir or shared_dir(spark, "models"))
+
+
+def train_los_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    prep = prepared_los(spark, data_dir)
+    scorers, rows = _cached(spark, data_dir, "los-models", lambda: tr.train_los_models(prep))
+    store = _store(spark, model_dir)
+    store.save("generalist", scorers["generalist"])
+    store.save("tuned", scorers["tuned"])
+    return spark.createDataFrame(rows, "model string, n_train long, n_test long, mae double, rmse double, "
+                                       "constant_mae double")
+
+
+def train_specialist_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    prep = prepared_los(spark, data_dir)
+    scorer, row = _cached(spark, data_dir, "specialist", lambda: tr.train_specialist(prep))
+    if scorer is not None:
+        _store(spark, model_dir).save("specialist_p50", scorer)
+    return spark.createDataFrame([row], "cohort_rows long, trained boolean, n_train long, n_test long, "
+                                        "mae double, constant_mae double")
+
+
+QUANTILE_SLOTS = {0.1: "generalist_p10", 0.5: "generalist_p50", 0.9: "generalist_p90"}
+
+
+def _quantiles(spark, data_dir, alphas):
+    prep = prepared_los(spark, data_dir)
+    return prep, _cached(spark, data_dir, f"quantiles-{alphas}", lambda: tr.train_quantiles(prep, alphas))
+
+
+def train_quantile_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    prep, models = _quantiles(spark, data_dir, (0.1, 0.5, 0.9))
+    store = _store(spark, model_dir)
+    for alpha, slot in QUANTILE_SLOTS.items():
+        store.save(slot, models[alpha])
+    return spark.createDataFrame(tr.quantile_report(prep, models),
+                                 "alpha double, n_test long, share_below double, pinball double, "
+                                 "constant_pinball double")
+
+
+def evaluate_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out calibration of five quantile models and P10-P90 coverage."""
+    prep, models = _quantiles(spark, data_dir, (0.1, 0.25, 0.5, 0.75, 0.9))
+    x = F.col("x")
+    q = {a: m.model.expression(x) for a, m in models.items()}
+    y = F.col("label")
+    r = prep.test.agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.lit(100.0) * F.avg(((q[0.1] <= y) & (y <= q[0.9])).cast("double"))).alias("cov"),
+        F.avg(F.abs(y - q[0.5])).alias("mae"),
+        *[F.avg((y <= q[a]).cast("double")).alias(f"s{i}") for i, a in enumerate(models)]).first()
+    rows = [(float(a), r.n, r[f"s{i}"], r.cov, r.mae) for i, a in enumerate(models)]
+    return spark.createDataFrame(rows, "alpha double, n_test long, share_below double, coverage_pct double, "
+                                       "mae_p50 double")
+
+
+def feature_importance(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    prep = prepared_los(spark, data_dir)
+    scorers, _ = _cached(spark, data_dir, "los-models", lambda: tr.train_los_models(prep))
+    model = scorers["generalist"].model
+    imp = model.featureImportances.toArray()
+    total = float(imp.sum()) or 1.0
+    names = prep.pre.feature_names()
+    ranked = sorted(((names[i], float(v) / total) for i, v in enumerate(imp)), key=lambda t: (-t[1], t[0]))[:k]
+    return spark.createDataFrame([(i + 1, n, v) for i, (n, v) in enumerate(ranked)],
+                                 "feature_rank int, feature_name string, importance double")
+
+
+def explain_predictions(spark: SparkSession, data_dir: str, threshold: float = 40.0) -> DataFrame:
+    """Tree Shapley contributions for every stay scoring above `threshold`,
+    explaining the specialist when one could be trained, else the generalist."""
+    from stayflow.ml.explain import explain_rows, saved_trees
+    prep = prepared_los(spark, data_dir)
+    specialist, _ = _cached(spark, data_dir, "specialist", lambda: tr.train_specialist(prep))
+    if specialist is None:
+        scorers, _ = _cached(spark, data_dir, "los-models", lambda: tr.train_los_models(prep))
+        specialist = scorers["generalist"]
+    trees, weights = saved_trees(spark, specialist.model)
+    rows = prep.rows.where(F.col("saps_ii_score") > F.lit(threshold))
+    return explain_rows(rows, trees, weights, prep.pre.feature_names())
+
+
+def readmission_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from stayflow.operators.sampling import stratified_split
+    rows = features.build_readmission_features(Tables(spark, data_dir))
+    rows = rows.withColumn("diagnosis_category", categorize("primary_diagnosis", "readmission"))
+    rows = rows.where(F.col("was_readmitted_in_30_days").isNotNull() & F.col("diagnosis_category").isNotNull())
+    return stratified_split(rows, "was_readmitted_in_30_days")
+
+
+def train_readmission_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Class-weighted boosted classifier on the stratified split, scored on test rows."""
+    from pyspark.ml.functions import vector_to_array
+
+    from stayflow.operators.evaluation import classification_metrics, roc_auc
+    prep = _cached(spark, data_dir, "readmission-rows", lambda: tr.prepare(
+        readmission_training_rows(spark, data_dir), "was_readmitted_in_30_days",
+        numeric=tr.READMISSION_NUMERIC, ruleset="readmission", with_flags=True))
+    scorer = _cached(spark, data_dir, "readmission-model", lambda: tr.train_readmission(prep))
+    _store(spark, model_dir).save("readmission", scorer)
+    scored = (scorer.model.transform(tr.with_vector(prep.test))
+              .withColumn("p", vector_to_array("probability")[1]))
+    m = classification_metrics(scored, "label", "p").first()
+    auc = roc_auc(scored, "label", "p").first()
+    n = {r.split: r["count"] for r in prep.rows.groupBy("split").count().collect()}
+    row = (n.get("train", 0), n.get("test", 0), m.accuracy, m.precision, m.recall, auc.auc, 0.5)
+    return spark.createDataFrame([row], "n_train long, n_test long, accuracy double, precision double, "
+                                        "recall double, auc double, base_auc double")
