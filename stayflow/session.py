@@ -36,18 +36,28 @@ def checkpoint_base(spark: SparkSession) -> str | None:
     return base or spark.sparkContext.getCheckpointDir()
 
 
-def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's checkpoint directory.
+def work_base(spark: SparkSession) -> str:
+    """Shared folder for lineage cuts and intermediate tables.
 
-    Lineage cuts and intermediate tables must live on storage that every
-    executor can reach, so the location comes from `spark.checkpoint.dir`
-    (set by the cluster).  Each call returns a new sub-folder so that
-    concurrent jobs never share files.
+    The cluster's `spark.checkpoint.dir` when set; otherwise a folder under
+    the SQL warehouse, which is shared storage wherever tables are kept.
+    DataFrame checkpoints are pointed at the same place.
     """
     base = checkpoint_base(spark)
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_stayflow_work"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return base.rstrip("/")
+
+
+def shared_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the shared work folder (see `work_base`).
+
+    Each call returns a new sub-folder so that concurrent jobs never share
+    files.
+    """
+    return f"{work_base(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
