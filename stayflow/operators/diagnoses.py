@@ -36,10 +36,15 @@ def join_primary_diagnosis(admissions: DataFrame, diagnoses: DataFrame,
             .select("hadm_id", "icd_code", "icd_version", "long_title"))
 
 
+def procedure_counts(procedures: DataFrame) -> DataFrame:
+    """Distinct procedure codes per stay that has procedures (version ignored)."""
+    return (procedures.select("hadm_id", "icd_code").distinct()
+            .groupBy("hadm_id").agg(F.count("icd_code").alias("procedure_count")))
+
+
 def procedure_count(admissions: DataFrame, procedures: DataFrame) -> DataFrame:
     """Per stay, distinct procedure codes (version ignored); 0 when none."""
-    counts = (procedures.select("hadm_id", "icd_code").distinct()
-              .groupBy("hadm_id").agg(F.count("icd_code").alias("procedure_count")))
+    counts = procedure_counts(procedures)
     return (distinct_stays(admissions).select("hadm_id")
             .join(counts, "hadm_id", "left")
             .select("hadm_id", F.coalesce("procedure_count", F.lit(0).cast("long")).alias("procedure_count")))

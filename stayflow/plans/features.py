@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stayflow.functions.expressions import age_hr_interaction, days_between, severity_proxy
 from stayflow.operators.diagnoses import (MAX_BROADCAST_DICTIONARY_ROWS, bounded_broadcast,
-                                          primary_diagnoses, procedure_count)
+                                          primary_diagnoses, procedure_counts)
 from stayflow.operators.events import first_day_heart_rate, lab_extremes
 from stayflow.operators.readmission import readmission_label
 from stayflow.operators.stays import distinct_stays
@@ -43,7 +43,7 @@ def stay_inputs(t: Tables, diagnosis: str = "code", **skew) -> DataFrame:
              .select("subject_id", "hadm_id", "admit_dt", "disch_dt", "admission_type", "insurance")
              .join(t.patients.select("subject_id", "gender", "anchor_age"), "subject_id"))
     diag = emitted_primary_diagnosis(t.diagnoses_icd, t.d_icd_diagnoses, diagnosis)
-    procs = procedure_count(t.admissions, t.procedures_icd)
+    procs = procedure_counts(t.procedures_icd)
     labs = lab_extremes(t.labevents)
     hr = first_day_heart_rate(t.admissions, t.chartevents, **skew)
     return (stays.join(diag, "hadm_id", "left")
