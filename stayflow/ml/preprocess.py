@@ -111,6 +111,9 @@ def fit_preprocessor(train: DataFrame, numeric=NUMERIC_INPUTS, text=TEXT_INPUTS,
                      ruleset: str = "advanced") -> Preprocessor:
     """Fit imputation, scaling and encoding on training rows (three small actions)."""
     numeric, text = list(numeric), list(text)
+    if "diagnosis_category" in text and "diagnosis_category" not in train.columns:
+        from stayflow.functions.diagnosis import categorize
+        train = train.withColumn("diagnosis_category", categorize("primary_diagnosis", ruleset))
     first = train.agg(*[F.median(F.col(c).cast("double")).alias(f"med_{c}") for c in numeric],
                       *[_mode(c).alias(f"mode_{c}") for c in text]).first()
     pre = Preprocessor(numeric, text, ruleset,
