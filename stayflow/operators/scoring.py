@@ -165,3 +165,10 @@ def repair_failed_predictions(scored: DataFrame, cols=("predicted_median_los", "
     for c in cols:
         out = out.withColumn(c, F.coalesce(nan_to_null(F.col(c)), F.lit(0.0)))
     return out
+
+
+def interval_quality(scored: DataFrame) -> DataFrame:
+    """Flags intervals that carry no spread (P10 = P90, as when a route has only
+    a P50 model) or whose quantiles cross (P10 > P50 or P50 > P90)."""
+    return (scored.withColumn("collapsed", F.col("p10") == F.col("p90"))
+            .withColumn("crossed", (F.col("p10") > F.col("p50")) | (F.col("p50") > F.col("p90"))))

@@ -70,3 +70,10 @@ def scenario_comparison(spark: SparkSession, data_dir: str, as_of=None) -> DataF
 
 def capacity_risk_matrix(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return capacity.capacity_risk_matrix(occupancy_forecast(spark, data_dir, as_of))
+
+
+def daily_capacity_status(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Status name of every unit's forecast day: CRITICAL, HIGH RISK, WATCH or OK."""
+    forecast = occupancy_forecast(spark, data_dir, as_of)
+    return forecast.select("careunit", "as_of", "day_from_now", "date",
+                           capacity.daily_status(forecast).alias("status"))

@@ -189,3 +189,8 @@ def cohort_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cost_report(cohort_impact(spark, data_dir))
+
+
+def interval_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return (scoring.interval_quality(score_intervals(spark, data_dir))
+            .select("hadm_id", "primary_diagnosis", "model_used", "p10", "p50", "p90", "collapsed", "crossed"))
