@@ -14,6 +14,8 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayflow.operators.quantiles import exact_quantiles
+
 NUMERIC_INPUTS = ("anchor_age", "procedure_count", "max_creatinine", "min_hemoglobin",
                   "age_hr_interaction", "saps_ii_score")
 TEXT_INPUTS = ("gender", "admission_type", "insurance", "diagnosis_category")
@@ -114,10 +116,14 @@ def fit_preprocessor(train: DataFrame, numeric=NUMERIC_INPUTS, text=TEXT_INPUTS,
     if "diagnosis_category" in text and "diagnosis_category" not in train.columns:
         from stayflow.functions.diagnosis import categorize
         train = train.withColumn("diagnosis_category", categorize("primary_diagnosis", ruleset))
-    first = train.agg(*[F.median(F.col(c).cast("double")).alias(f"med_{c}") for c in numeric],
-                      *[_mode(c).alias(f"mode_{c}") for c in text]).first()
-    pre = Preprocessor(numeric, text, ruleset,
-                       medians={c: first[f"med_{c}"] for c in numeric},
+    first = train.agg(*[_mode(c).alias(f"mode_{c}") for c in text]).first() if text else {}
+    medians = {c: None for c in numeric}
+    if numeric:
+        long = train.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("x")) for c in numeric])).alias("s"))
+        for r in exact_quantiles(long.select("s.name", "s.x"), "x", {"median": 0.5}, ["name"]).collect():
+            medians[r.name] = r.median  # one row per numeric input
+    pre = Preprocessor(numeric, text, ruleset, medians=medians,
                        modes={c: first[f"mode_{c}"] for c in text})
     imputed = pre.impute(train)
     second = imputed.agg(*[F.avg(c).alias(f"mean_{c}") for c in numeric],

@@ -13,7 +13,11 @@ MAX_BROADCAST_DICTIONARY_ROWS = 2_000_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast a dimension table after checking its row count."""
+    """Broadcast a stored dimension table after checking its row count.
+
+    Meant for tables read straight from storage, whose count Parquet answers
+    from file footers; derived tables are left to adaptive execution.
+    """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stayflow.functions.currency import format_currency
 from stayflow.functions.expressions import risk_band, round_half_up
 from stayflow.operators.diagnoses import bounded_broadcast
+from stayflow.operators.quantiles import exact_quantiles
 from stayflow.operators.stays import distinct_stays
 
 MAX_UNITS = 1_000_000
@@ -54,9 +55,8 @@ def error_by_diagnosis(scored: DataFrame, actual: str = "actual_los",
 def los_box_stats(scored: DataFrame, by: str = "diagnosis_category",
                   value: str = "predicted_median_los") -> DataFrame:
     """Quartiles (interpolated), 1.5·IQR whiskers and outlier count per group."""
-    q = scored.groupBy(by).agg(
-        F.percentile(value, 0.25).alias("q1"), F.percentile(value, 0.5).alias("median"),
-        F.percentile(value, 0.75).alias("q3"), F.count(F.lit(1)).alias("n_rows"))
+    counts = scored.groupBy(by).agg(F.count(F.lit(1)).alias("n_rows"))
+    q = exact_quantiles(scored, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, [by]).join(counts, by, "right")
     q = (q.withColumn("iqr", F.col("q3") - F.col("q1"))
          .withColumn("_lo", F.col("q1") - F.lit(1.5) * F.col("iqr"))
          .withColumn("_hi", F.col("q3") + F.lit(1.5) * F.col("iqr")))
@@ -100,16 +100,17 @@ def stay_profile(unit_rows: DataFrame, approximate: bool = False, accuracy: int
     `approximate` uses Greenwald-Khanna sketches (rank error 1/accuracy), which
     merge in bounded memory for very large units.
     """
-    if approximate:
-        med = F.percentile_approx("predicted_median_los", 0.5, accuracy)
-        p90 = F.percentile_approx("predicted_p90_los", 0.9, accuracy)
-    else:
-        med = F.median("predicted_median_los")
-        p90 = F.percentile("predicted_p90_los", 0.9)
-    return unit_rows.groupBy("careunit").agg(
-        F.avg("predicted_median_los").alias("mean_los"), med.alias("median_los"),
-        F.stddev_samp("predicted_median_los").alias("std_los"), p90.alias("p90_los"),
-        F.count(F.lit(1)).alias("total_patients"))
+    moments = unit_rows.groupBy("careunit").agg(
+        F.avg("predicted_median_los").alias("mean_los"),
+        F.stddev_samp("predicted_median_los").alias("std_los"),
+        F.count(F.lit(1)).alias("total_patients"),
+        *([F.percentile_approx("predicted_median_los", 0.5, accuracy).alias("median_los"),
+           F.percentile_approx("predicted_p90_los", 0.9, accuracy).alias("p90_los")] if approximate else []))
+    if not approximate:
+        med = exact_quantiles(unit_rows, "predicted_median_los", {"median_los": 0.5}, ["careunit"])
+        p90 = exact_quantiles(unit_rows, "predicted_p90_los", {"p90_los": 0.9}, ["careunit"])
+        moments = moments.join(med, "careunit").join(p90, "careunit")
+    return moments.select("careunit", "mean_los", "median_los", "std_los", "p90_los", "total_patients")
 
 
 def admission_rate(unit_rows: DataFrame) -> DataFrame:
@@ -135,15 +136,18 @@ def admission_rate(unit_rows: DataFrame) -> DataFrame:
 
 def cohort_impact(unit_rows: DataFrame) -> DataFrame:
     """Patients, predicted patient-days and total cost at P50 and P90 per unit."""
-    return unit_rows.groupBy("careunit").agg(
+    med = exact_quantiles(unit_rows, "predicted_median_los", {"median_los": 0.5}, ["careunit"])
+    sums = unit_rows.groupBy("careunit").agg(
         F.count(F.lit(1)).alias("patients"),
         F.sum("predicted_median_los").alias("patient_days_p50"),
         F.sum("predicted_p90_los").alias("patient_days_p90"),
         (F.sum("predicted_median_los") * F.first("daily_cost")).alias("total_cost_p50"),
         (F.sum("predicted_p90_los") * F.first("daily_cost")).alias("total_cost_p90"),
         F.avg("predicted_median_los").alias("mean_los"),
-        F.median("predicted_median_los").alias("median_los"),
         F.first("currency").alias("currency"))
+    return sums.join(med, "careunit").select(
+        "careunit", "patients", "patient_days_p50", "patient_days_p90", "total_cost_p50", "total_cost_p90",
+        "mean_los", "median_los", "currency")
 
 
 def cost_report(impact: DataFrame) -> DataFrame:

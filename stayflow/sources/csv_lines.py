@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayflow.operators.diagnoses import bounded_broadcast
 
 CHART_COLUMNS = ("subject_id", "hadm_id", "stay_id", "caregiver_id", "charttime", "storetime",
                  "itemid", "value", "valuenum", "valueuom", "warning")
@@ -22,7 +21,6 @@ CHART_TYPES = {"subject_id": "bigint", "hadm_id": "bigint", "stay_id": "bigint",
 REQUIRED = ("subject_id", "hadm_id", "stay_id", "charttime", "itemid")
 HEADER = ",".join(CHART_COLUMNS)
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-MAX_BROADCAST_FILES = 1_000_000
 
 
 def clean_line(line: Column) -> Column:
@@ -73,9 +71,15 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
 
 
 def load_chartevents_csv(lines: DataFrame) -> DataFrame:
-    """Records of every file without a bad line, repeats kept, plus file_name."""
+    """Records of every file without a bad line, repeats kept, plus file_name.
+
+    The rejected-file list is only known after the parse, so its size is
+    checked at run time by adaptive execution, which broadcasts it when small
+    (the usual case: one row per bad file) and otherwise splits a skewed file
+    across tasks.
+    """
     parsed = parse_chart_lines(lines)
-    rejected = bounded_broadcast(rejected_files(parsed).select("file_name"), MAX_BROADCAST_FILES)
+    rejected = rejected_files(parsed).select("file_name")
     return (parsed.join(rejected, "file_name", "left_anti")
             .select(*CHART_COLUMNS, "file_name"))
 
