@@ -1,22 +1,28 @@
-"""Per-patient stay sequences: next admission, 30-day label, episodes."""
+"""Per-patient stay sequences: next admission, 30-day label, episodes.
+
+A patient's stays are ordered by admission time, ties by stay id.  The
+sequence steps use `stayflow.operators.ordered`, which cuts a patient with
+very many stays across tasks instead of sorting them in one.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayflow.operators.ordered import range_ordered, with_next, with_previous, with_running_sum
 from stayflow.operators.stays import distinct_stays
 
 
-def _patient_order():
-    return Window.partitionBy("subject_id").orderBy("admit_dt", "hadm_id")
+ORDER = ["admit_dt", "hadm_id"]
 
 
 def next_admission(admissions: DataFrame) -> DataFrame:
     """Each stay with the admit time of the patient's following stay (ties by hadm_id)."""
-    return (distinct_stays(admissions)
-            .select("subject_id", "hadm_id", "admit_dt", "disch_dt",
-                    F.lead("admit_dt").over(_patient_order()).alias("next_admit_dt")))
+    stays = range_ordered(distinct_stays(admissions).select("subject_id", "hadm_id", "admit_dt", "disch_dt"),
+                          "subject_id", ORDER)
+    return (with_next(stays, "subject_id", ORDER, "admit_dt", "next_admit_dt")
+            .select("subject_id", "hadm_id", "admit_dt", "disch_dt", "next_admit_dt"))
 
 
 def readmission_flag(next_admit, disch, days: int) -> F.Column:
@@ -36,17 +42,18 @@ def readmission_episodes(admissions: DataFrame, days: int = 30) -> DataFrame:
     """Chain each patient's stays into episodes linked by readmissions.
 
     A stay opens a new episode unless the stay before it was followed by a
-    readmission.  All windows share the `subject_id` partitioning, so the plan
-    has one shuffle.
+    readmission.  Episode numbers and positions are running sums over the
+    patient's ordered stays; episode sizes are a partial aggregation.
     """
-    order = _patient_order()
-    labelled = readmission_label(admissions, days)
-    starts = labelled.withColumn(
-        "_new", F.when(F.lag("was_readmitted_in_30_days").over(order) == 1, 0).otherwise(1))
-    numbered = starts.withColumn(
-        "episode_no", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-    episode = Window.partitionBy("subject_id", "episode_no")
-    return numbered.select(
-        "subject_id", "hadm_id", "episode_no",
-        F.row_number().over(episode.orderBy("admit_dt", "hadm_id")).alias("stay_in_episode"),
-        F.count(F.lit(1)).over(episode).cast("int").alias("episode_stays"))
+    labelled = range_ordered(readmission_label(admissions, days), "subject_id", ORDER)
+    prev = with_previous(labelled, "subject_id", ORDER, "was_readmitted_in_30_days", "_prev")
+    flagged = (prev.withColumn("_new", F.when(F.col("_prev") == 1, 0).otherwise(1))
+               .withColumn("_one", F.lit(1)))
+    numbered = with_running_sum(flagged, "subject_id", ORDER, "_new", "episode_no")
+    numbered = with_running_sum(numbered, "subject_id", ORDER, "_one", "_pos")
+    sizes = numbered.groupBy("subject_id", "episode_no").agg(
+        F.count(F.lit(1)).alias("episode_stays"), F.min("_pos").alias("_first"))
+    return (numbered.join(sizes, ["subject_id", "episode_no"])
+            .select("subject_id", "hadm_id", F.col("episode_no").cast("int"),
+                    (F.col("_pos") - F.col("_first") + 1).cast("int").alias("stay_in_episode"),
+                    F.col("episode_stays").cast("int")))

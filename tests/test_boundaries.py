@@ -226,3 +226,39 @@ def test_recorded_requests_route_and_validate(spark):
     for i in range(len(RECORDED), len(RECORDED) + 4):
         assert got[i].status == 400 and got[i].error == "Request must be JSON"
     assert got[len(bodies) - 1].status == 200  # a null value counts as present
+
+
+def test_patient_sequences_across_partitions(spark):
+    import random as _r
+    rng = _r.Random(12)
+    rows, t = [], T0
+    # A made-up patient with 400 stays (some at the same admit time) and a few small ones.
+    for h in range(1, 401):
+        t = t + dt.timedelta(days=rng.choice([0, 5, 20, 31, 45]))
+        rows.append((1, h, t, t + dt.timedelta(days=rng.choice([1, 3]))))
+    for s in range(2, 30):
+        rows.append((s, 1000 + s, T0, T0 + dt.timedelta(days=2)))
+    adm = adm_rows(spark, rows)
+    got = {r.hadm_id: r.next_admit_dt for r in readmission.next_admission(adm).collect()}
+    ordered = sorted(rows, key=lambda r: (r[0], r[2], r[1]))
+    want = {}
+    for a, b in zip(ordered, ordered[1:] + [None]):
+        want[a[1]] = b[2] if b is not None and b[0] == a[0] else None
+    assert got == want
+    eps = {r.hadm_id: (r.episode_no, r.stay_in_episode, r.episode_stays)
+           for r in readmission.readmission_episodes(adm).collect()}
+    expect, prev_label, counts = {}, None, {}
+    for a in ordered:
+        if prev_label is None or prev_label[0] != a[0]:
+            ep, pos = 1, 1
+        elif prev_label[1] == 1:
+            pos += 1
+        else:
+            ep, pos = ep + 1, 1
+        nxt = want[a[1]]
+        label = int(nxt is not None and nxt <= a[3] + dt.timedelta(days=30))
+        expect[a[1]] = (ep, pos)
+        counts[(a[0], ep)] = counts.get((a[0], ep), 0) + 1
+        prev_label = (a[0], label)
+    for r in ordered:
+        assert eps[r[1]] == expect[r[1]] + (counts[(r[0], expect[r[1]][0])],)
