@@ -14,6 +14,7 @@ from stayflow.functions.diagnosis import categorize
 from stayflow.functions.expressions import severity_proxy
 from stayflow.operators import evaluation, reports, sampling, scoring
 from stayflow.plans import features
+from stayflow.session import persist_shared
 from stayflow.sources.tables import Tables
 
 
@@ -22,8 +23,9 @@ def advanced(spark: SparkSession, data_dir: str, diagnosis: str = "code") -> Dat
 
 
 def scored_stays(spark: SparkSession, data_dir: str, models: scoring.ModelSet | None = None) -> DataFrame:
-    """Advanced features with titles, scored by route."""
-    return scoring.score_routed(advanced(spark, data_dir, "title"), models or scoring.standin_models())
+    """Advanced features with titles, scored by route, stored once for the reports."""
+    return persist_shared(scoring.score_routed(advanced(spark, data_dir, "title"),
+                                               models or scoring.standin_models()))
 
 
 def score_routed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +170,7 @@ def categorize_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return reports.unit_stays(scored_stays(spark, data_dir), t.admissions, t.care_units)
+    return persist_shared(reports.unit_stays(scored_stays(spark, data_dir), t.admissions, t.care_units))
 
 
 def stay_profile(spark: SparkSession, data_dir: str) -> DataFrame:

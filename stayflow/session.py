@@ -69,3 +69,14 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)
     return current
+
+
+def persist_shared(df):
+    """Materialise `df` once on shared storage and cut its lineage.
+
+    Used where one expensive result (scored stays) feeds several
+    aggregations: each reads the stored rows instead of re-running the plan,
+    and a lost executor never forces recomputation from the raw tables.
+    """
+    work_base(df.sparkSession)
+    return df.checkpoint()
