@@ -4,9 +4,11 @@ Chart events are heavily skewed: one stay can carry a tenth of the table.  A
 plain sort-merge join sends every row of that key to one task, and adaptive
 skew splitting is skipped when the join feeds an aggregation on the same key.
 `salted_join` finds the hot keys with one aggregation over the key column,
-spreads their rows over `salts` buckets by a content hash (deterministic, so a
+spreads each hot key's rows over as many buckets as it needs to bring every
+bucket near `hot_rows` rows (by a content hash, deterministic, so a
 recomputed partition after executor loss lands in the same buckets), and
-replicates only the hot keys' rows of the small side.  Cold keys join as usual.
+replicates only the hot keys' rows of the small side that many times.  Cold
+keys join as usual.
 """
 
 from __future__ import annotations
@@ -15,12 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_ROWS = 2_000_000
-DEFAULT_SALTS = 64
+DEFAULT_SALTS = 1_000_000  # upper bound on buckets for one key
 MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(big: DataFrame, key: str, hot_rows: int, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys of `big` with at least `hot_rows` rows (at most `max_keys` of them).
+def hot_keys(big: DataFrame, key: str, hot_rows: int, max_keys: int = MAX_HOT_KEYS,
+             max_salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Keys of `big` with at least `hot_rows` rows (at most `max_keys` of them),
+    with the number of buckets each needs (`_salts`, about rows / hot_rows).
 
     The result has a proven size bound (`max_keys` rows), so it is safe to
     broadcast.  Counting uses partial aggregation, so the scan shuffles one
@@ -29,7 +33,8 @@ def hot_keys(big: DataFrame, key: str, hot_rows: int, max_keys: int = MAX_HOT_KE
     return (big.where(F.col(key).isNotNull()).groupBy(key).count()
             .where(F.col("count") >= hot_rows)
             .orderBy(F.desc("count"), F.col(key)).limit(max_keys)
-            .select(key, F.lit(True).alias("_hot")))
+            .select(key, F.least(F.ceil(F.col("count") / F.lit(hot_rows)) + 1, F.lit(max_salts))
+                    .cast("long").alias("_salts")))
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
@@ -40,15 +45,16 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     `small` rows of hot keys are replicated once per salt.  The result equals
     `big.join(small, key, how)` for `how` in inner / left.
     """
-    hot = F.broadcast(hot_keys(big, key, hot_rows))
+    hot = F.broadcast(hot_keys(big, key, hot_rows, max_salts=salts))
     content_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     big_salted = (big.join(hot, key, "left")
-                  .withColumn("_salt", F.when(F.col("_hot"), F.pmod(content_hash, F.lit(salts)))
+                  .withColumn("_salt", F.when(F.col("_salts").isNotNull(), F.pmod(content_hash, F.col("_salts")))
                               .otherwise(F.lit(0).cast("long")))
-                  .drop("_hot"))
+                  .drop("_salts"))
     small_salted = (small.join(hot, key, "left")
                     .withColumn("_salt", F.explode(
-                        F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")))
+                        F.when(F.col("_salts").isNotNull(),
+                               F.sequence(F.lit(0).cast("long"), F.col("_salts") - F.lit(1)))
                         .otherwise(F.array(F.lit(0).cast("long")))))
-                    .drop("_hot"))
+                    .drop("_salts"))
     return big_salted.join(small_salted, [key, "_salt"], how).drop("_salt")

@@ -80,3 +80,24 @@ def persist_shared(df):
     """
     work_base(df.sparkSession)
     return df.checkpoint()
+
+
+def cluster_conf(input_bytes: int, target_partition_bytes: int = 200 * 1024 ** 2) -> dict[str, str]:
+    """Settings sized for a large input (apply with `build_session(conf=...)`).
+
+    Shuffle partitions start at about one per `target_partition_bytes` of
+    input so that no task spills heavily; adaptive execution then merges the
+    small ones and splits skewed join partitions.  File splits of 256 MB keep
+    scan tasks few, and broadcasts stay below 64 MB of estimated size.
+    """
+    partitions = max(200, min(100_000, -(-int(input_bytes) // target_partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 ** 2),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 ** 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 ** 2),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 ** 2),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
