@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayflow.operators import diagnoses, events, readmission, stays
 from stayflow.plans import features
+from stayflow.sources.sinks import export_features
 from stayflow.sources.tables import Tables
 
 
@@ -60,16 +61,25 @@ def join_primary_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnoses.join_primary_diagnosis(t.admissions, t.diagnoses_icd, t.d_icd_diagnoses)
 
 
-def build_los_features(spark: SparkSession, data_dir: str, diagnosis: str = "code") -> DataFrame:
-    return features.build_los_features(Tables(spark, data_dir), diagnosis)
+def _exported(df: DataFrame, out_path: str | None) -> DataFrame:
+    """With `out_path`, also write the table as CSV with a header (nothing if empty)."""
+    if out_path is not None:
+        export_features(df, out_path)
+    return df
 
 
-def build_advanced_features(spark: SparkSession, data_dir: str, diagnosis: str = "code") -> DataFrame:
-    return features.build_advanced_features(Tables(spark, data_dir), diagnosis)
+def build_los_features(spark: SparkSession, data_dir: str, diagnosis: str = "code",
+                       out_path: str | None = None) -> DataFrame:
+    return _exported(features.build_los_features(Tables(spark, data_dir), diagnosis), out_path)
 
 
-def build_readmission_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.build_readmission_features(Tables(spark, data_dir))
+def build_advanced_features(spark: SparkSession, data_dir: str, diagnosis: str = "code",
+                            out_path: str | None = None) -> DataFrame:
+    return _exported(features.build_advanced_features(Tables(spark, data_dir), diagnosis), out_path)
+
+
+def build_readmission_features(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    return _exported(features.build_readmission_features(Tables(spark, data_dir)), out_path)
 
 
 def next_admission(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,3 +66,35 @@ def test_refresh_replaces_only_passing_tables(spark, sf0001, tmp_path):
     assert report["admissions"].passed
     stored = spark.read.parquet(f"{target}/admissions.parquet")
     assert stored.count() == report["admissions"].rows_read == t.admissions.count()
+
+
+def test_typed_csv_round_trip_and_not_null(spark, sf0001, tmp_path):
+    import pytest
+
+    from stayflow.sources.csv_tables import TableLoadError, load_typed_csv
+    src = Tables(spark, sf0001).patients
+    path = str(tmp_path / "patients_csv")
+    src.write.option("header", True).csv(path)
+    back = load_typed_csv(spark, path, "patients")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, src.collect()))
+    broken = str(tmp_path / "patients_broken")
+    src.withColumn("gender", F.lit(None).cast("string")).write.option("header", True).csv(broken)
+    with pytest.raises(TableLoadError):
+        load_typed_csv(spark, broken, "patients")
+
+
+def test_feature_export_and_response_records(spark, sf0001, tmp_path):
+    from stayflow.plans import feature_jobs, request_jobs
+    out = str(tmp_path / "features")
+    df = feature_jobs.build_los_features(spark, sf0001, out_path=out)
+    assert spark.read.csv(out, header=True).count() == df.count()
+    empty = str(tmp_path / "empty")
+    from stayflow.sources.sinks import export_features
+    assert not export_features(df.limit(0), empty) and not os.path.exists(empty)
+    rec = str(tmp_path / "responses")
+    answers = request_jobs.score_requests(spark, sf0001, out_path=rec)
+    written = spark.read.json(rec)
+    assert written.count() == answers.count()
+    assert set(written.columns) == {"request_id", "request", "response", "status", "error"}
+    bad = written.where("status = 400").collect()
+    assert all(r.response is None and r.error for r in bad)
