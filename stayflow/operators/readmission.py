@@ -57,3 +57,34 @@ def readmission_episodes(admissions: DataFrame, days: int = 30) -> DataFrame:
             .select("subject_id", "hadm_id", F.col("episode_no").cast("int"),
                     (F.col("_pos") - F.col("_first") + 1).cast("int").alias("stay_in_episode"),
                     F.col("episode_stays").cast("int")))
+
+
+def prior_stay_counts(admissions: DataFrame, lookback_days: int = 365, days: int = 30) -> DataFrame:
+    """Per stay: the patient's earlier stays admitted within `lookback_days`
+    before it, and how many of those were followed by a readmission.
+
+    No pairs of stays are formed.  For each stay a probe row is placed at
+    admit_dt − lookback (before any stay at that instant); over the patient's
+    ordered stays and probes, a running count of stays (and of readmission
+    labels) read at the probe gives what lies before the window, and read at
+    the stay gives what lies before the stay.
+    """
+    labelled = readmission_label(admissions, days).select(
+        "subject_id", "hadm_id", "admit_dt", F.col("was_readmitted_in_30_days").alias("_y"))
+    stays = labelled.select("subject_id", F.col("admit_dt").alias("_t"), F.lit(1).alias("_kind"),
+                            "hadm_id", F.lit(1).alias("_one"), "_y")
+    probes = labelled.select("subject_id",
+                             F.timestamp_add("DAY", F.lit(-lookback_days), F.col("admit_dt")).alias("_t"),
+                             F.lit(0).alias("_kind"), "hadm_id", F.lit(0).alias("_one"), F.lit(0).alias("_y"))
+    order = ["_t", "_kind", "hadm_id"]
+    both = range_ordered(stays.unionByName(probes), "subject_id", order)
+    both = with_running_sum(both, "subject_id", order, "_one", "_n")
+    both = with_running_sum(both, "subject_id", order, "_y", "_ys")
+    at_stay = both.where(F.col("_kind") == 1).select(
+        "subject_id", "hadm_id", (F.col("_n") - 1).alias("_before"), (F.col("_ys") - F.col("_y")).alias("_ybefore"))
+    at_probe = both.where(F.col("_kind") == 0).select(
+        "hadm_id", F.col("_n").alias("_outside"), F.col("_ys").alias("_youtside"))
+    return at_stay.join(at_probe, "hadm_id").select(
+        "subject_id", "hadm_id",
+        (F.col("_before") - F.col("_outside")).cast("long").alias("prior_stays_365d"),
+        (F.col("_ybefore") - F.col("_youtside")).cast("long").alias("prior_readmissions_365d"))

@@ -93,3 +93,7 @@ def readmission_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmission_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return readmission.readmission_episodes(Tables(spark, data_dir).admissions)
+
+
+def prior_stay_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readmission.prior_stay_counts(Tables(spark, data_dir).admissions)

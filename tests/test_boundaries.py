@@ -262,3 +262,21 @@ def test_patient_sequences_across_partitions(spark):
         prev_label = (a[0], label)
     for r in ordered:
         assert eps[r[1]] == expect[r[1]] + (counts[(r[0], expect[r[1]][0])],)
+
+
+def test_prior_stay_counts_for_a_patient_across_partitions(spark):
+    import random as _r
+    rng = _r.Random(5)
+    rows, t = [], T0
+    # A made-up patient with 300 stays, some at the same instant, and two small patients.
+    for h in range(1, 301):
+        t = t + dt.timedelta(days=rng.choice([0, 3, 10, 40, 200]))
+        rows.append((1, h, t, t + dt.timedelta(days=2)))
+    rows += [(2, 900, T0, T0 + dt.timedelta(days=1)), (3, 901, T0, T0 + dt.timedelta(days=1))]
+    adm = adm_rows(spark, rows)
+    labels = {r.hadm_id: r.was_readmitted_in_30_days for r in readmission.readmission_label(adm).collect()}
+    got = {r.hadm_id: (r.prior_stays_365d, r.prior_readmissions_365d)
+           for r in readmission.prior_stay_counts(adm).collect()}
+    for s, h, a, _ in rows:
+        prior = [r for r in rows if r[0] == s and (r[2], r[1]) < (a, h) and r[2] >= a - dt.timedelta(days=365)]
+        assert got[h] == (len(prior), sum(labels[r[1]] for r in prior)), h
