@@ -1,13 +1,14 @@
 """First-day vital-sign extremes per stay, maintained as chart events stream in.
 
 Chart events arrive in any order, some stored days after they were charted,
-so no watermark drops them: the running min/max per stay is kept in state
-(one entry per stay with matching events) and every micro-batch upserts the
-stays it changed.  Each batch is appended with its batch id; readers keep the
-latest row per stay, so a batch replayed after a failure writes the same
-values again and nothing is lost or counted twice.  Min and max are
-insensitive to repeats, and the checkpoint resumes the source where it
-stopped.
+so no watermark may drop them.  Instead of keeping running extremes in
+streaming state, every micro-batch is processed as a batch job: its events
+are joined to the static stays with the skew-safe salted join, reduced to
+per-stay partial extremes and appended to the sink with the batch id.
+Readers combine all partials with min and max.  Because min and max are
+idempotent, a batch replayed after a failure or restart only appends the
+same partials again; nothing is lost or counted twice, and the checkpoint
+resumes the source where it stopped.
 """
 
 from __future__ import annotations
@@ -16,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stayflow.functions.expressions import add_hours
-from stayflow.operators.events import HEART_RATE, SYSTOLIC_BP, TEMPERATURE_C, vital_extremes_agg
+from stayflow.operators.events import HEART_RATE, SYSTOLIC_BP, TEMPERATURE_C, vital_extremes_agg, window_events
 from stayflow.operators.stays import distinct_stays
 from stayflow.sources.tables import RAW_SCHEMAS
-from stayflow.streaming.common import apply_trigger, use_rocksdb_state
+from stayflow.streaming.common import apply_trigger
 
 VITAL_COLUMNS = ["min_hr", "max_hr", "min_sbp", "max_sbp", "max_temp_c"]
+PARTIAL_SCHEMA = ("hadm_id bigint, min_hr double, max_hr double, min_sbp double, max_sbp double, "
+                  "max_temp_c double, batch_id bigint")
 
 
 def read_chart_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -32,32 +34,29 @@ def read_chart_stream(spark: SparkSession, source: str, files_per_batch: int | N
     return reader.parquet(source)
 
 
-def first_day_vitals(events: DataFrame, admissions: DataFrame, hours: int = 24) -> DataFrame:
-    """Streaming aggregate: events joined to static stays within the first-day window."""
-    stays = distinct_stays(admissions).select("hadm_id", "admit_dt")
+def batch_extremes(events: DataFrame, stays: DataFrame, hours: int = 24, **skew) -> DataFrame:
+    """Per-stay first-day extremes of one batch of events."""
     ev = (events.where(F.col("itemid").isin(HEART_RATE, SYSTOLIC_BP, TEMPERATURE_C))
           .select("hadm_id", "charttime", "itemid", "valuenum"))
-    joined = ev.join(stays, "hadm_id").where(
-        (F.col("charttime") >= F.col("admit_dt")) & (F.col("charttime") <= add_hours("admit_dt", hours)))
-    return vital_extremes_agg(joined)
+    return vital_extremes_agg(window_events(stays, ev, hours, **skew))
 
 
 def start_vitals_stream(events: DataFrame, admissions: DataFrame, sink: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
-    use_rocksdb_state(events.sparkSession)
+                        trigger: dict | None = None, **skew) -> StreamingQuery:
+    stays = distinct_stays(admissions).select("hadm_id", "admit_dt")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink)
+    def append_partials(batch: DataFrame, batch_id: int) -> None:
+        (batch_extremes(batch, stays, **skew).withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("append").parquet(sink))
 
-    writer = (first_day_vitals(events, admissions).writeStream.outputMode("update")
-              .foreachBatch(upsert).option("checkpointLocation", checkpoint))
+    writer = events.writeStream.foreachBatch(append_partials).option("checkpointLocation", checkpoint)
     return apply_trigger(writer, trigger).start()
 
 
 def read_vitals(spark: SparkSession, sink: str) -> DataFrame:
-    """Current extremes: the latest upserted row of each stay."""
-    schema = ("hadm_id bigint, min_hr double, max_hr double, min_sbp double, max_sbp double, "
-              "max_temp_c double, batch_id bigint")
-    rows = spark.read.schema(schema).parquet(sink)
-    latest = rows.groupBy("hadm_id").agg(F.max_by(F.struct(*VITAL_COLUMNS), "batch_id").alias("v"))
-    return latest.select("hadm_id", *[F.col(f"v.{c}").alias(c) for c in VITAL_COLUMNS])
+    """Current extremes: all appended partials combined per stay."""
+    parts = spark.read.schema(PARTIAL_SCHEMA).parquet(sink)
+    return parts.groupBy("hadm_id").agg(
+        F.min("min_hr").alias("min_hr"), F.max("max_hr").alias("max_hr"),
+        F.min("min_sbp").alias("min_sbp"), F.max("max_sbp").alias("max_sbp"),
+        F.max("max_temp_c").alias("max_temp_c"))
