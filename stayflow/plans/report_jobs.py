@@ -10,7 +10,6 @@ scenarios.  No stay rows return to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stayflow.operators import capacity, evaluation, reports, scoring
 from stayflow.plans import features

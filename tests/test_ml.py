@@ -5,7 +5,6 @@ import math
 import random
 
 import numpy as np
-import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F

@@ -4,7 +4,7 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from stayflow.plans import capacity_jobs, feature_jobs, request_jobs, stream_jobs
+from stayflow.plans import feature_jobs, request_jobs, stream_jobs
 from stayflow.sources.tables import Tables
 from stayflow.streaming import requests as req_stream
 from stayflow.streaming import vitals
