@@ -98,3 +98,17 @@ def test_feature_export_and_response_records(spark, sf0001, tmp_path):
     assert set(written.columns) == {"request_id", "request", "response", "status", "error"}
     bad = written.where("status = 400").collect()
     assert all(r.response is None and r.error for r in bad)
+
+
+def test_replace_chartevents_after_validation(spark, tmp_path):
+    from stayflow.sources.csv_lines import replace_chartevents_from_csv
+    # Made-up delivery: one clean file and one with a line of too few fields.
+    rows = [("a.csv", 1, HEADER.encode()), ("a.csv", 2, b"1,2,3,cg,2022-01-01 10:00:00,,220045,80,80,bpm,0"),
+            ("b.csv", 1, HEADER.encode()), ("b.csv", 2, b"1,2,3,cg,2022-01-01 10:00:00,,220045,80,80,bpm,0"),
+            ("b.csv", 3, b"1,2,3")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line binary")
+    target = str(tmp_path / "chartevents.parquet")
+    rejected = replace_chartevents_from_csv(lines, target).collect()
+    assert [(r.file_name, r.first_bad_line) for r in rejected] == [("b.csv", 3)]
+    stored = spark.read.parquet(target)
+    assert stored.count() == 1 and "file_name" not in stored.columns
