@@ -26,6 +26,9 @@ from stayflow.ml.trees import Tree, leaf_id_expression, load_tree, tree_expressi
 from stayflow.session import shared_dir
 
 
+ROWS_PER_PARTITION = 500_000
+
+
 @dataclass
 class QuantileBoostModel:
     alpha: float
@@ -65,8 +68,12 @@ def fit_quantile_boost(train: DataFrame, alpha: float, label: str = "label", fea
     tree_dir = shared_dir(spark, f"quantile-trees-{alpha}")
     work = train.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y")) \
         .where(F.col("y").isNotNull())
-    init = work.agg(F.percentile_approx("y", alpha, accuracy)).first()[0]
-    work = work.withColumn("F", F.lit(float(init))).checkpoint()
+    stats = work.agg(F.percentile_approx("y", alpha, accuracy).alias("q"), F.count(F.lit(1)).alias("n")).first()
+    init = stats.q
+    # Many small jobs per round: one partition per ROWS_PER_PARTITION rows keeps
+    # them from being scheduling-bound while large inputs stay spread out.
+    parts = max(1, -(-stats.n // ROWS_PER_PARTITION))
+    work = work.withColumn("F", F.lit(float(init))).repartition(parts).checkpoint()
     model = QuantileBoostModel(alpha, float(init), rate)
     for m in range(rounds):
         grad = F.lit(alpha) - (F.col("y") < F.col("F")).cast("double")
