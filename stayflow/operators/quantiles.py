@@ -47,9 +47,14 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: dict[str, float],
             F.when(small_group, F.lit(float("inf"))).otherwise(hi).alias("hi"),
             (F.lit(p) * (F.col("_n") - 1)).alias("h")))
     stats = stats.select(*keys, "_n", F.array(*brackets).alias("_b"))
-    # Without groups the statistics are one row: broadcast it.  With groups
-    # its size is one row per group, checked at run time by adaptive execution.
-    tagged = (rows.join(F.broadcast(stats) if not by else stats, keys)
+    # Without groups the statistics are one value, attached as a scalar
+    # subquery.  With groups they are one row per group, joined by key (its
+    # size is checked at run time by adaptive execution).
+    if by:
+        with_b = rows.join(stats, keys)
+    else:
+        with_b = rows.withColumn("_b", stats.select("_b").scalar())
+    tagged = (with_b
               .select(*keys, "_v", F.explode("_b").alias("b"))
               .select(*keys, "_v", "b.i", "b.lo", "b.hi", "b.h"))
     below = (tagged.groupBy(*keys, "i")
