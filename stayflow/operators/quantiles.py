@@ -31,6 +31,10 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: dict[str, float],
     if not by:
         rows = rows.withColumn("_all", F.lit(0))
     names = list(probs)
+    largest = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if largest is None or largest <= small:
+        out = rows.groupBy(*keys).agg(*[F.percentile("_v", probs[n]).alias(n) for n in names])
+        return out.drop("_all") if not by else out
     margin = 5.0 / accuracy
     grid = sorted({min(1.0, max(0.0, probs[n] + d)) for n in names for d in (-margin, margin)})
     stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
