@@ -4,8 +4,9 @@ Slots are named `<route>_<quantile>` (generalist_p10, specialist_p50, ...)
 plus free names such as `tuned` or `readmission`.  Each slot holds a Spark
 ML model (saved with its own writer) or a quantile booster (JSON), together
 with the preprocessing statistics and rule set it was trained with.  The
-manifest lists the filled slots; all files go through Spark's I/O, so the
-store can live on any shared file system.
+manifest lists the filled slots, one entry file per slot.  A slot is written
+once and never replaced; all files go through Spark's I/O, so the store can
+live on any shared file system.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from stayflow.operators.scoring import ModelSet
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -100,21 +101,25 @@ class ModelStore:
         if isinstance(scorer, GBTScorer):
             entry["kind"] = "gbt_regressor"
             entry["log_label"] = scorer.log_label
-            scorer.model.write().overwrite().save(f"{self._slot_path(slot)}/model")
+            scorer.model.write().save(f"{self._slot_path(slot)}/model")
         elif isinstance(scorer, ClassifierScorer):
             entry["kind"] = "gbt_classifier"
             entry["with_flags"] = scorer.with_flags
-            scorer.model.write().overwrite().save(f"{self._slot_path(slot)}/model")
+            scorer.model.write().save(f"{self._slot_path(slot)}/model")
         elif isinstance(scorer, QuantileScorer):
             entry["kind"] = "quantile_boost"
             write_text(self.spark, f"{self._slot_path(slot)}/model", scorer.model.to_json())
         else:
             raise TypeError(f"cannot save {type(scorer).__name__}")
         self.manifest[slot] = entry
-        write_text(self.spark, f"{self.path}/manifest", json.dumps(self.manifest, sort_keys=True))
+        write_text(self.spark, f"{self.path}/manifest/{slot}", json.dumps({"slot": slot, **entry}, sort_keys=True))
 
     def load_manifest(self) -> dict[str, dict]:
-        self.manifest = json.loads(read_text(self.spark, f"{self.path}/manifest"))
+        rows = self.spark.read.text(f"{self.path}/manifest/*").collect()  # one line per filled slot
+        self.manifest = {}
+        for r in rows:
+            entry = json.loads(r.value)
+            self.manifest[entry.pop("slot")] = entry
         return self.manifest
 
     def load(self, slot: str):

@@ -55,8 +55,8 @@ def batch_impact_report(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir.rstrip("/")
     write_present_columns(preds, f"{out}/predictions", PREDICTION_BASE, PREDICTION_OPTIONAL)
     write_if_rows(evaluation.regression_metrics(preds), f"{out}/metrics")
-    reports.stats_by_diagnosis(preds).write.mode("overwrite").option("header", True).csv(f"{out}/stats_by_diagnosis")
-    reports.stats_by_risk_band(preds).write.mode("overwrite").option("header", True).csv(f"{out}/stats_by_risk_band")
+    reports.stats_by_diagnosis(preds).write.option("header", True).csv(f"{out}/stats_by_diagnosis")
+    reports.stats_by_risk_band(preds).write.option("header", True).csv(f"{out}/stats_by_risk_band")
     write_if_rows(reports.error_by_diagnosis(preds), f"{out}/error_by_diagnosis")
     as_of = list(as_of) if as_of is not None else capacity.monthly_as_of()
     rows = reports.unit_stays(preds, t.admissions, t.care_units)
@@ -67,11 +67,11 @@ def batch_impact_report(spark: SparkSession, data_dir: str, out_dir: str | None
     forecast = spark.read.parquet(forecast_path)
     costs = capacity.cost_projection(forecast, t.care_units)
     keys = ["careunit", "as_of", "day_from_now"]
-    forecast.join(costs.drop("date"), keys).write.mode("overwrite").option("header", True).csv(f"{out}/forecast")
+    forecast.join(costs.drop("date"), keys).write.option("header", True).csv(f"{out}/forecast")
     alerts = capacity.capacity_alerts(forecast)
     write_if_rows(alerts, f"{out}/alerts")
-    capacity.forecast_summary(costs, alerts).write.mode("overwrite").option("header", True).csv(f"{out}/forecast_summary")
+    capacity.forecast_summary(costs, alerts).write.option("header", True).csv(f"{out}/forecast_summary")
     scen = capacity.occupancy_forecast(census, t.care_units, reports.stay_profile(rows), as_of,
                                        scenarios=capacity.SCENARIOS)
-    capacity.scenario_comparison(scen).write.mode("overwrite").option("header", True).csv(f"{out}/scenarios")
+    capacity.scenario_comparison(scen).write.option("header", True).csv(f"{out}/scenarios")
     return preds

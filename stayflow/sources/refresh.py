@@ -3,7 +3,10 @@
 Each table is checked alone: every declared column present with its
 declared type, and no NULL in a NOT NULL column.  A passing table replaces
 its stored copy in full; a failing one leaves the stored copy untouched.
-Validation runs as its own action before any overwrite starts.
+Validation runs as its own action before any overwrite starts.  Replacing
+the stored copy is the purpose of this job, so it is the one place (with the
+chart-event replacement) where an existing table under the given folder is
+overwritten.
 """
 
 from __future__ import annotations

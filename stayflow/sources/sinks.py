@@ -1,4 +1,8 @@
-"""Writers for feature tables, reports and responses."""
+"""Writers for feature tables, reports and responses.
+
+Writers never replace an existing output: a path that already exists is an
+error, so no earlier result is deleted by mistake.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +16,7 @@ def export_features(df: DataFrame, path: str, fmt: str = "csv") -> bool:
     """
     if df.isEmpty():
         return False
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if fmt == "csv":
         writer.option("header", True).csv(path)
     elif fmt == "parquet":
@@ -26,7 +30,7 @@ def write_present_columns(df: DataFrame, path: str, base: list[str], optional: l
                           fmt: str = "csv") -> list[str]:
     """Write the base columns plus whichever optional columns exist."""
     cols = base + [c for c in optional if c in df.columns]
-    writer = df.select(*cols).write.mode("overwrite")
+    writer = df.select(*cols).write.mode("errorifexists")
     if fmt == "csv":
         writer.option("header", True).csv(path)
     else:
@@ -50,4 +54,4 @@ def write_responses(answers: DataFrame, path: str) -> None:
         F.col("patient_details_received").alias("request"),
         F.when(F.col("status") == 200, F.struct(*response_cols)).alias("response"),
         "status", "error")
-    records.write.mode("overwrite").json(path)
+    records.write.mode("errorifexists").json(path)
