@@ -53,10 +53,29 @@ def start_vitals_stream(events: DataFrame, admissions: DataFrame, sink: str, che
     return apply_trigger(writer, trigger).start()
 
 
-def read_vitals(spark: SparkSession, sink: str) -> DataFrame:
-    """Current extremes: all appended partials combined per stay."""
-    parts = spark.read.schema(PARTIAL_SCHEMA).parquet(sink)
+def _combine(parts: DataFrame) -> DataFrame:
     return parts.groupBy("hadm_id").agg(
         F.min("min_hr").alias("min_hr"), F.max("max_hr").alias("max_hr"),
         F.min("min_sbp").alias("min_sbp"), F.max("max_sbp").alias("max_sbp"),
-        F.max("max_temp_c").alias("max_temp_c"))
+        F.max("max_temp_c").alias("max_temp_c"), F.max("batch_id").alias("batch_id"))
+
+
+def compact_vitals(spark: SparkSession, sink: str, snapshot: str) -> int:
+    """Write the combined extremes of every partial so far to a new `snapshot`
+    folder and return the last batch id it covers.  Nothing is deleted;
+    readers given the snapshot skip the covered partials by batch id, which
+    Parquet statistics prune at the scan."""
+    combined = _combine(spark.read.schema(PARTIAL_SCHEMA).parquet(sink))
+    combined.write.mode("errorifexists").parquet(snapshot)
+    last = spark.read.parquet(snapshot).agg(F.max("batch_id")).first()[0]
+    return -1 if last is None else int(last)
+
+
+def read_vitals(spark: SparkSession, sink: str, snapshot: str | None = None) -> DataFrame:
+    """Current extremes: all appended partials (after the snapshot, if any) combined per stay."""
+    parts = spark.read.schema(PARTIAL_SCHEMA).parquet(sink)
+    if snapshot is not None:
+        snap = spark.read.schema(PARTIAL_SCHEMA).parquet(snapshot)
+        covered = snap.agg(F.max("batch_id")).scalar()
+        parts = snap.unionByName(parts.where(F.col("batch_id") > F.coalesce(covered, F.lit(-1))))
+    return _combine(parts).drop("batch_id")

@@ -72,6 +72,10 @@ def test_vitals_stream_equals_batch_across_restart(spark, sf001, tmp_path):
     q = vitals.start_vitals_stream(vitals.read_chart_stream(spark, src, 2), adm, sink, ckpt, hot_rows=50, salts=4)
     q.awaitTermination()
     _same(vitals.read_vitals(spark, sink), feature_jobs.first_day_vital_extremes(spark, sf001))
+    # A snapshot of the partials so far gives the same extremes, alone or with later partials.
+    snap = str(tmp_path / "snapshot")
+    assert vitals.compact_vitals(spark, sink, snap) >= 0
+    _same(vitals.read_vitals(spark, sink, snap), feature_jobs.first_day_vital_extremes(spark, sf001))
 
 
 def test_registered_stream_jobs_run_over_a_table(spark, sf0001):
