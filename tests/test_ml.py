@@ -141,3 +141,26 @@ def test_stratified_split_takes_exact_share(spark):
     for label in (0, 1):
         n = sum(v for (y, _), v in counts.items() if y == label)
         assert counts[(label, "test")] == math.floor(0.2 * n + 0.5)
+
+
+def test_routing_with_a_fitted_model_scores_each_row_once(spark):
+    from stayflow.ml.preprocess import fit_preprocessor
+    from stayflow.operators.scoring import ExprScorer, ModelSet, score_intervals
+    rows = spark.createDataFrame([(i, float(i % 50), i % 7, 1.0, 10.0, 5.0, float(i % 60), "F", "URGENT", "Private",
+                                   "Sepsis", float(i % 50) / 5) for i in range(200)],
+                                 "hadm_id long, anchor_age double, procedure_count int, max_creatinine double, "
+                                 "min_hemoglobin double, age_hr_interaction double, saps_ii_score double, gender string, "
+                                 "admission_type string, insurance string, primary_diagnosis string, label double")
+    pre = fit_preprocessor(rows)
+    model = GBTRegressor(featuresCol="v", maxIter=3, maxDepth=2).fit(rows.withColumn("v", array_to_vector(pre.features_expr())))
+    gbt = GBTScorer(model, pre)
+    models = ModelSet({"p50": gbt}, {"p50": ExprScorer(lambda: F.lit(99.0))})
+    got = {r.hadm_id: r for r in score_intervals(rows, models, actual_col=None).collect()}
+    direct = {r.hadm_id: r.p for r in gbt.score(rows, "p").collect()}
+    assert len(got) == 200
+    for h, r in got.items():
+        if r.model_used == "Specialist":
+            assert r.p10 == r.p50 == r.p90 == 99.0
+        else:
+            assert r.p10 == r.p50 == r.p90 == max(0.0, direct[h])
+    assert {r.model_used for r in got.values()} == {"Specialist", "Generalist"}
