@@ -279,3 +279,24 @@ def test_prior_stay_counts_for_a_patient_across_partitions(spark):
     for s, h, a, _ in rows:
         prior = [r for r in rows if r[0] == s and (r[2], r[1]) < (a, h) and r[2] >= a - dt.timedelta(days=365)]
         assert got[h] == (len(prior), sum(labels[r[1]] for r in prior)), h
+
+
+def test_daily_occupancy_midnight_edges(spark):
+    m = dt.datetime(2022, 3, 2)
+    units = spark.createDataFrame([("ICU", 2, 100.0, "USD"), ("EMPTY", 5, 100.0, "USD")],
+                                  "careunit string, total_beds int, daily_cost double, currency string")
+    rows = [(1, 1, m, m + dt.timedelta(days=1)),                                        # in at 03-02 only
+            (2, 2, m - dt.timedelta(hours=1), m + dt.timedelta(days=1, hours=1)),      # in at 03-02, 03-03
+            (3, 3, m + dt.timedelta(hours=5), m + dt.timedelta(hours=2)),              # discharged first: never
+            (4, 4, m - dt.timedelta(days=400), m + dt.timedelta(hours=1))]             # from before the first day
+    adm = adm_rows(spark, rows).withColumn("careunit", F.when(F.col("hadm_id") == 4, "ICU").otherwise("ICU"))
+    adm = adm.unionByName(adm_rows(spark, [(9, 9, m, m + dt.timedelta(days=3))]).withColumn("careunit", F.lit("GONE")))
+    got = {(r.careunit, r.day): (r.in_house, r.over_capacity) for r in
+           capacity.daily_occupancy_history(adm, units, dt.date(2022, 3, 1), dt.date(2022, 3, 4)).collect()}
+    d = dt.date
+    assert got[("ICU", d(2022, 3, 1))] == (1, False)
+    assert got[("ICU", d(2022, 3, 2))] == (3, True)
+    assert got[("ICU", d(2022, 3, 3))] == (1, False)
+    assert got[("ICU", d(2022, 3, 4))] == (0, False)
+    assert all(got[("EMPTY", d(2022, 3, i))] == (0, False) for i in range(1, 5))
+    assert len(got) == 8
