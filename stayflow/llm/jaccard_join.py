@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from stayflow.llm.arrow_text import WHITE_SPACE, byte_table, mix, run_hashes, runs, shingle_sets, text_blocks
 from stayflow.llm.components import connected_components
-from stayflow.llm.rows import row_key, text_of
+from stayflow.llm.rows import broadcast_if_short, row_key, text_of
 from stayflow.session import persist_shared
 
 WIDTH = 5
@@ -189,8 +189,8 @@ def _linked(pairs: DataFrame, texts: DataFrame, members: DataFrame, width: int,
                 [_binary(prints), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "shingles"])
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    rows = members.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("_row").alias("_row")).select("_row")
-    sets = (texts.join(rows, "_row", "left_semi").mapInArrow(run, "node binary, shingles array<bigint>")
+    rows = persist_shared(members.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("_row").alias("_row")).select("_row"))
+    sets = (texts.join(broadcast_if_short(rows), "_row", "left_semi").mapInArrow(run, "node binary, shingles array<bigint>")
             .groupBy("node").agg(F.first("shingles").alias("shingles")))
     common = F.size(F.array_intersect("_x", "_y"))
     return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("_x")), "a")
