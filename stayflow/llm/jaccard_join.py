@@ -40,6 +40,8 @@ PERCENT = 80
 FREQUENT_SHARE = 2.0 ** -20
 MOST_MATCHES = 16
 COUNT_AT = 4_000_000
+#: Parts of the range of hashes whose shingles are counted for each document, in 16 bits.
+PARTS, MOST_COUNTED = 256, 32_767
 
 _WORD = ~byte_table(WHITE_SPACE)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -69,8 +71,15 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
 
+def _parts(sets: list[np.ndarray]) -> pa.ListArray:
+    """How many shingles each set has in each part of the range of hashes."""
+    which = np.concatenate([np.zeros(0, np.uint64), *sets]) >> np.uint64(56)
+    counts = np.bincount(np.repeat(np.arange(len(sets)), [len(s) for s in sets]) * PARTS + which.astype(np.int64), minlength=len(sets) * PARTS)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * PARTS, pa.int32()), np.minimum(counts, MOST_COUNTED).astype(np.int16))
+
+
 def _fingerprints(width: int):
-    """Rows (_id, _row, n_shingles, node) of documents, and rows (shingle, copies) of shingles that recur among a task's nodes."""
+    """Rows (_id, _row, n_shingles, node, parts) of documents, and rows (shingle, copies) of shingles that recur among a task's nodes."""
 
     def run(batches):
         seen, held = set(), []
@@ -79,14 +88,15 @@ def _fingerprints(width: int):
             values, counts = np.unique(np.concatenate(held), return_counts=True) if held else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
             values, counts, n = values[counts > 1], counts[counts > 1], int((counts > 1).sum())
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.nulls(n, ids[0]), pa.nulls(n, pa.binary()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()), _signed(values), pa.array(counts)], names)
+            return pa.RecordBatch.from_arrays([pa.nulls(n, ids[0]), pa.nulls(n, pa.binary()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()),
+                                               pa.nulls(n, pa.list_(pa.int16())), _signed(values), pa.array(counts)], names)
 
-        names, ids = ["_id", "_row", "n_shingles", "node", "shingle", "copies"], []
+        names, ids = ["_id", "_row", "n_shingles", "node", "parts", "shingle", "copies"], []
         for rows, sets, prints in _sets(batches, width):
             n = len(sets)
             ids[:] = [rows.column("_id").type]
             yield pa.RecordBatch.from_arrays([rows.column("_id"), rows.column("_row"), pa.array([len(s) for s in sets], pa.int64()),
-                                              _binary(prints), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], names)
+                                              _binary(prints), _parts(sets), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], names)
             for key, shingles in zip(map(bytes, prints), sets):
                 if key not in seen:
                     seen.add(key)
@@ -181,13 +191,24 @@ def _close(a: str, b: str, percent: int) -> Column:
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those pairs (a, b) of nodes whose shingle sets overlap enough; only texts of these nodes are read into sets."""
+    """Those pairs (a, b) of nodes whose shingle sets overlap enough.
+
+    Two sets share at most as many shingles as the smaller count in each part
+    of the range of hashes.  That rules out most chance pairs, so that whole
+    sets are made and moved only for the others.
+    """
 
     def run(batches):
         for _, sets, prints in _sets(batches, width):
             yield pa.RecordBatch.from_arrays(
                 [_binary(prints), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "shingles"])
 
+    sketches = members.where("n_shingles > 0").groupBy("node").agg(F.first("parts").alias("parts"), F.first("n_shingles").alias("size"))
+    most = F.aggregate(F.zip_with("_p", "_q", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
+    pairs = persist_shared(
+        pairs.join(sketches.select(F.col("node").alias("a"), F.col("parts").alias("_p"), F.col("size").alias("_m")), "a")
+        .join(sketches.select(F.col("node").alias("b"), F.col("parts").alias("_q"), F.col("size").alias("_n")), "b").withColumn("_most", most)
+        .where((F.greatest("_m", "_n") >= MOST_COUNTED) | (F.col("_most") * 100 >= (F.col("_m") + F.col("_n") - F.col("_most")) * percent)).select("a", "b"))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     rows = persist_shared(members.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("_row").alias("_row")).select("_row"))
     sets = (texts.join(broadcast_if_short(rows), "_row", "left_semi").mapInArrow(run, "node binary, shingles array<bigint>")
@@ -225,8 +246,8 @@ def _grouped(documents: DataFrame, id_col: str, text_col: str, width: int, perce
     texts = documents.select(F.col(id_col).alias("_id"), row_key(id_col, text_col).alias("_row"), text_of(text_col).alias("_text"))
     kind = texts.schema["_id"].dataType.simpleString()
     found = persist_shared(texts.mapInArrow(
-        _fingerprints(width), f"_id {kind}, _row binary, n_shingles bigint, node binary, shingle bigint, copies bigint"))
-    members = found.where("node is not null").select("_id", "_row", "n_shingles", "node")
+        _fingerprints(width), f"_id {kind}, _row binary, n_shingles bigint, node binary, parts array<smallint>, shingle bigint, copies bigint"))
+    members = found.where("node is not null").select("_id", "_row", "n_shingles", "node", "parts")
 
     counts = found.where("shingle is not null").groupBy("shingle").agg(F.sum("copies").alias("copies"))
     least = (found.agg(F.sum("copies")).first()[0] or 0) * FREQUENT_SHARE
