@@ -14,7 +14,8 @@ components matter for the result, so candidates are checked in two steps:
 1. Every node is compared with the first node of each prefix shingle it has.
    The number of such pairs grows with the number of prefix rows.
 2. Nodes that share enough prefix shingles, but are still in different
-   components, are compared pair by pair.
+   components, are compared pair by pair.  A shared shingle only counts if
+   both nodes have enough shingles from there on (positional filter).
 
 No link between components is lost, and there is no limit on candidates.
 """
@@ -39,6 +40,9 @@ PERCENT = 80
 #: so there are at most 2**20 frequent ones, 16 MB.
 FREQUENT_SHARE = 2.0 ** -20
 MOST_MATCHES = 16
+#: What it costs to compare two nodes, in rows of the join.
+COMPARISON = 5
+#: Shingles that a task holds before it counts those that recur.
 COUNT_AT = 4_000_000
 #: Parts of the range of hashes whose shingles are counted for each document, in 16 bits.
 PARTS, MOST_COUNTED = 256, 32_767
@@ -119,14 +123,13 @@ def _prefix(shingles: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.
     order = np.argsort(counts, kind="stable")
     most = min(MOST_MATCHES, overlap)
     partners = np.cumsum(counts[order[:base + most - 1]])[base - 1:]
-    # Reading a partner's row costs one; comparing its set costs as much as reading the set,
-    # and at most partners / matches nodes can have that many matches.
-    matches = int(np.argmin(partners + partners * n / np.arange(1, most + 1))) + 1
+    # Each partner costs a row for each shared shingle; at most partners / matches nodes can have that many matches and are compared.
+    matches = int(np.argmin(partners * (1 + COMPARISON / np.arange(1, most + 1)))) + 1
     return shingles[order[:base + matches - 1]], matches
 
 
 def _prefixes(width: int, percent: int, frequent):
-    """Rows (shingle, node, size, matches): each node's prefix."""
+    """Rows (shingle, node, size, matches, ahead): each node's prefix; `ahead` is the number of its shingles from this one on."""
 
     def run(batches):
         values, counts = frequent.value
@@ -148,7 +151,8 @@ def _prefixes(width: int, percent: int, frequent):
             yield pa.RecordBatch.from_arrays(
                 [_signed(np.concatenate([p for p, _ in kept])), _binary(np.repeat(prints[new], times, axis=0)),
                  pa.array(np.repeat([len(sets[i]) for i in new], times).astype(np.int64)),
-                 pa.array(np.repeat([m for _, m in kept], times).astype(np.int64))], ["shingle", "node", "size", "matches"])
+                 pa.array(np.repeat([m for _, m in kept], times).astype(np.int64)),
+                 pa.array(np.concatenate([len(sets[i]) - np.arange(t) for i, t in zip(new, times)]))], ["shingle", "node", "size", "matches", "ahead"])
 
     return run
 
@@ -163,7 +167,7 @@ def _shared(batches):
         if not len(batch):
             continue
         token = batch.column("shingle").to_numpy()
-        rest = np.column_stack([_prints(batch.column("node")), batch.column("size").to_numpy().view(np.uint64), batch.column("matches").to_numpy().view(np.uint64)])
+        rest = np.column_stack([_prints(batch.column("node")), *(batch.column(c).to_numpy().view(np.uint64) for c in ("size", "matches", "ahead"))])
         given = False
         if held is not None:
             token, rest, given = np.concatenate([held[0], token]), np.concatenate([held[1], rest]), held[3]
@@ -181,8 +185,8 @@ def _shared(batches):
             out[0] = False
         held = (token[-1:], rest[-1:], first[-1:], last_given)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(token[out]), _binary(rest[out, :2]), pa.array(rest[out, 2].view(np.int64)), pa.array(rest[out, 3].view(np.int64)),
-             _binary(first[out, :2]), pa.array(first[out, 2].view(np.int64))], ["shingle", "node", "size", "matches", "head", "head_size"])
+            [pa.array(token[out]), _binary(rest[out, :2]), *(pa.array(rest[out, k].view(np.int64)) for k in (2, 3, 4)),
+             _binary(first[out, :2]), pa.array(first[out, 2].view(np.int64))], ["shingle", "node", "size", "matches", "ahead", "head", "head_size"])
 
 
 def _close(a: str, b: str, percent: int) -> Column:
@@ -228,19 +232,27 @@ def _first_pairs(shared: DataFrame, percent: int) -> DataFrame:
 def _pairs_across(shared: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes of different components that share as many prefix shingles as one of them asks for."""
     rows = (shared.join(components, "node", "left")
-            .select("shingle", "node", "size", "matches", F.coalesce("component", "node").alias("component")))
+            .select("shingle", "node", "size", "matches", "ahead", F.coalesce("component", "node").alias("component")))
     mixed = rows.groupBy("shingle").agg(F.min("component").alias("_c"), F.max("component").alias("_d")).where("_c <> _d").select("shingle")
     rows = rows.join(mixed, "shingle", "left_semi")
-    groups = rows.select("shingle", "component").distinct()
-    meeting = (groups.withColumnRenamed("component", "_c").join(groups.withColumnRenamed("component", "_d"), "shingle")
-               .where("_c < _d"))
-    one = rows.select("shingle", F.col("component").alias("_c"), F.col("node").alias("a"), F.col("size").alias("_m"), F.col("matches").alias("_k"))
-    two = rows.select("shingle", F.col("component").alias("_d"), F.col("node").alias("b"), F.col("size").alias("_n"), F.col("matches").alias("_l"))
-    return (meeting.join(one, ["shingle", "_c"]).join(two, ["shingle", "_d"]).where(_close("_m", "_n", percent))
+    # Linked nodes share at least percent / (100 + percent) of both sizes together.  Of as many common shingles as they ask for,
+    # the k-th has all but k - 1 of the common ones ahead.
+    enough = f"(least({{}}, {{}}) - 1) * {100 + percent} >= ({{}} + {{}}) * {percent}"
+    groups = rows.groupBy("shingle", "component").agg(F.min("size").alias("size"), F.max(F.col("ahead") + F.col("matches")).alias("ahead"))
+    meeting = (groups.toDF("shingle", "_c", "_m", "_x").join(groups.toDF("shingle", "_d", "_n", "_y"), "shingle")
+               .where("_c < _d").where(enough.format("_x", "_y", "_m", "_n")).select("shingle", "_c", "_d"))
+    one = rows.select("shingle", F.col("component").alias("_c"), F.col("node").alias("a"), F.col("size").alias("_m"), F.col("matches").alias("_k"), F.col("ahead").alias("_x"))
+    two = rows.select("shingle", F.col("component").alias("_d"), F.col("node").alias("b"), F.col("size").alias("_n"), F.col("matches").alias("_l"), F.col("ahead").alias("_y"))
+    return (meeting.join(one, ["shingle", "_c"]).join(two, ["shingle", "_d"])
+            .where(enough.format("_x + least(_k, _l)", "_y + least(_k, _l)", "_m", "_n"))
             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("_shared"), F.first(F.least("_k", "_l")).alias("_asked"))
             .where("_shared >= _asked").select("a", "b"))
 
 
+def _as_links(components: DataFrame) -> DataFrame:
+    return components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
 def _grouped(documents: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
     """Rows (_id, _row, n_shingles, component_id, _first): _first is the _row that stands for the component."""
     texts = documents.select(F.col(id_col).alias("_id"), row_key(id_col, text_col).alias("_row"), text_of(text_col).alias("_text"))
@@ -257,16 +269,16 @@ def _grouped(documents: DataFrame, id_col: str, text_col: str, width: int, perce
     frequent = documents.sparkSession.sparkContext.broadcast((values[order], copies[order]))
 
     shared = persist_shared(
-        texts.select("_text").mapInArrow(_prefixes(width, percent, frequent), "shingle bigint, node binary, size bigint, matches bigint")
+        texts.select("_text").mapInArrow(_prefixes(width, percent, frequent), "shingle bigint, node binary, size bigint, matches bigint, ahead bigint")
         .repartition("shingle").sortWithinPartitions("shingle", "node")
-        .mapInArrow(_shared, "shingle bigint, node binary, size bigint, matches bigint, head binary, head_size bigint"))
+        .mapInArrow(_shared, "shingle bigint, node binary, size bigint, matches bigint, ahead bigint, head binary, head_size bigint"))
     texts = texts.select("_row", "_text")
     links = persist_shared(_linked(persist_shared(_first_pairs(shared, percent)), texts, members, width, percent))
-    components = connected_components(links)
+    components = persist_shared(connected_components(links))
     rest = persist_shared(_pairs_across(shared, components, percent))
     if not rest.isEmpty():
         across = _linked(rest, texts, members, width, percent)
-        components = connected_components(links.union(across))
+        components = connected_components(_as_links(components).union(across))
 
     nodes = (members.where("n_shingles > 0").groupBy("node").agg(F.min("_id").alias("_least"), F.min(F.struct(F.col("_id").isNull(), "_id", "_row")).alias("_head"))
              .join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
