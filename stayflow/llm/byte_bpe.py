@@ -34,12 +34,12 @@ from stayflow.llm.arrow_text import character_sizes, fill_characters, text_block
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose ids a worker remembers; beyond that it starts afresh.
-REMEMBERED = 1_500_000
+REMEMBERED = 800_000
 #: The recursive query keeps the rows of all its steps, the square of a piece's length; longer pieces use a heap.
 LONG_PIECE = 256
-ROWS_A_QUERY = 500_000
+ROWS_A_QUERY = 200_000
 #: Large blocks meet fewer new pieces and look known ones up less often.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 3 << 20
 
 _MERGE = """
 WITH RECURSIVE steps(step, piece, pos, stop, token) AS (
@@ -150,7 +150,7 @@ class Coder:
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = [(self.ranks[token[:k]] << 32 | self.ranks[token[k:]], rank) for rank, token in enumerate(vocabulary)
                  for k in range(1, len(token)) if token[:k] in self.ranks and token[k:] in self.ranks]
-        self.base = duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
+        self.base = duckdb.connect(config={"threads": 1, "memory_limit": "256MB"})
         tables = {"merges": pa.table({"pair": pa.array([p for p, _ in pairs], pa.int64()), "merged": pa.array([m for _, m in pairs], pa.int32())}),
                   "vocabulary": pa.table({"token": pa.array(range(len(vocabulary)), pa.int32()), "bytes": [token.decode("latin-1") for token in vocabulary]})}
         for name, table in tables.items():

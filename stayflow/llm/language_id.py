@@ -30,7 +30,7 @@ SWITCH_PENALTY = 15.0
 #: A language uses a script if at least this share of its letters is in it.
 LEAST_SCRIPT_SHARE = 0.01
 BUCKETS = 1 << 16
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 2 << 20
 
 # First code points of the blocks of the scripts in wide use, with their names; letters elsewhere count as "other".
 SCRIPT_STARTS = [
@@ -73,11 +73,11 @@ def _words(rows: Iterable[pa.RecordBatch], column: str):
     for batch, data, offsets in text_blocks(lowered, column, BLOCK_BYTES):
         script = fill_characters(data, _scripts())
         starts, ends, bounds = runs(script, offsets, np.arange(256) > 0)
-        plain = np.zeros(len(data) + 4, np.uint64)
+        plain = np.zeros(len(data) + 4, np.uint32)
         plain[1:-3] = np.where(script > 0, data, 0x20)
         # Four bytes, the first of them before the word or in it.
-        grams = plain[:-3] | plain[1:-2] << np.uint64(8) | plain[2:-1] << np.uint64(16) | plain[3:] << np.uint64(24)
-        buckets = (grams[:len(data)] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).astype(np.int64)
+        grams = plain[:-3] | plain[1:-2] << np.uint32(8) | plain[2:-1] << np.uint32(16) | plain[3:] << np.uint32(24)
+        buckets = (grams[:len(data)] * np.uint32(0x9E3779B1) >> np.uint32(16)).astype(np.int32)
         yield batch, starts, ends, bounds, script[starts] if len(starts) else np.zeros(0, np.uint8), buckets
 
 
@@ -92,7 +92,7 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
         label = np.repeat([languages.index(x) for x in batch.column("lang").to_pylist()], np.diff(bounds)).astype(np.int64)
         size = ends - starts
         at = np.repeat(starts, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-        counts += np.bincount(buckets[at] * len(languages) + np.repeat(label, size), minlength=counts.size).reshape(counts.shape)
+        counts += np.bincount(buckets[at].astype(np.int64) * len(languages) + np.repeat(label, size), minlength=counts.size).reshape(counts.shape)
         letters += np.bincount(script.astype(np.int64) * len(languages) + label, size, minlength=letters.size).reshape(letters.shape)
     if languages:
         scores = np.log((counts + 0.5) / (counts.sum(0) + 0.5 * BUCKETS))
