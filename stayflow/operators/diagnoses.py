@@ -7,20 +7,6 @@ from pyspark.sql import functions as F
 
 from stayflow.operators.stays import distinct_stays
 
-# The dictionary of diagnosis titles is a fixed reference table; it is
-# broadcast only while it stays under this many rows.
-MAX_BROADCAST_DICTIONARY_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast a stored dimension table after checking its row count.
-
-    Meant for tables read straight from storage, whose count Parquet answers
-    from file footers; derived tables are left to adaptive execution.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def primary_diagnoses(diagnoses: DataFrame) -> DataFrame:
     """Distinct (hadm_id, icd_code, icd_version) of seq_num = 1 rows."""
@@ -32,9 +18,7 @@ def join_primary_diagnosis(admissions: DataFrame, diagnoses: DataFrame,
                            dictionary: DataFrame) -> DataFrame:
     """Each stay with its primary code(s) and title; stays without one keep NULLs."""
     stays = distinct_stays(admissions).select("hadm_id")
-    titles = bounded_broadcast(dictionary.select("icd_code", "icd_version", "long_title")
-                               .dropDuplicates(["icd_code", "icd_version"]),
-                               MAX_BROADCAST_DICTIONARY_ROWS)
+    titles = dictionary.select("icd_code", "icd_version", "long_title").dropDuplicates(["icd_code", "icd_version"])
     return (stays.join(primary_diagnoses(diagnoses), "hadm_id", "left")
             .join(titles, ["icd_code", "icd_version"], "left")
             .select("hadm_id", "icd_code", "icd_version", "long_title"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.functions.expressions import add_hours
-from stayflow.operators.skew import DEFAULT_HOT_ROWS, DEFAULT_SALTS, salted_join
+from stayflow.operators.skew import DEFAULT_HOT_ROWS, salted_join
 from stayflow.operators.stays import distinct_stays
 
 # Item ids of the measurements the features use.
@@ -38,7 +38,7 @@ def lab_extremes(labevents: DataFrame, creatinine: int = CREATININE,
 
 
 def window_events(stays: DataFrame, events: DataFrame, hours: int = 24,
-                  hot_rows: int = DEFAULT_HOT_ROWS, salts: int = DEFAULT_SALTS) -> DataFrame:
+                  hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Events of each stay with admit_dt <= charttime <= admit_dt + `hours`.
 
     `stays` needs hadm_id and admit_dt (one row per stay).  Both window ends
@@ -47,7 +47,7 @@ def window_events(stays: DataFrame, events: DataFrame, hours: int = 24,
     """
     ev = events.where(F.col("hadm_id").isNotNull() & F.col("charttime").isNotNull())
     joined = salted_join(ev, stays.select("hadm_id", "admit_dt"), "hadm_id",
-                         hot_rows=hot_rows, salts=salts)
+                         hot_rows=hot_rows)
     return joined.where((F.col("charttime") >= F.col("admit_dt"))
                         & (F.col("charttime") <= add_hours("admit_dt", hours)))
 

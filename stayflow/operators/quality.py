@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayflow.operators.skew import DEFAULT_HOT_ROWS, DEFAULT_SALTS, salted_join
+from stayflow.operators.skew import DEFAULT_HOT_ROWS, salted_join
 from stayflow.operators.stays import distinct_stays
 
 # (table, item ids) checked by `item_coverage`, in report order.
@@ -92,11 +92,11 @@ def raw_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def late_events(events: DataFrame, stays: DataFrame, table_name: str, late_hours: int = 24,
-                hot_rows: int = DEFAULT_HOT_ROWS, salts: int = DEFAULT_SALTS) -> DataFrame:
+                hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Storage delays, events without a stay and events outside their stay."""
     ev = events.select("hadm_id", "charttime", "storetime")
     s = stays.select("hadm_id", "admit_dt", "disch_dt").withColumn("_matched", F.lit(True))
-    j = salted_join(ev, s, "hadm_id", "left", hot_rows=hot_rows, salts=salts)
+    j = salted_join(ev, s, "hadm_id", "left", hot_rows=hot_rows)
     delay_h = (F.timestamp_diff("MICROSECOND", F.col("charttime"), F.col("storetime")).cast("double")
                / F.lit(3_600_000_000.0))
     matched = F.col("_matched").isNotNull()

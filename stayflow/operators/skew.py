@@ -8,7 +8,7 @@ spreads each hot key's rows over as many buckets as it needs to bring every
 bucket near `hot_rows` rows (by a content hash, deterministic, so a
 recomputed partition after executor loss lands in the same buckets), and
 replicates only the hot keys' rows of the small side that many times.  Cold
-keys join as usual.
+keys join as usual.  Rows with a NULL key match nothing and are spread too.
 """
 
 from __future__ import annotations
@@ -17,44 +17,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_ROWS = 2_000_000
-DEFAULT_SALTS = 1_000_000  # upper bound on buckets for one key
-MAX_HOT_KEYS = 10_000
+NULL_SALTS = 1_000_000  # NULL keys have no partner to replicate, so any number does
 
 
-def hot_keys(big: DataFrame, key: str, hot_rows: int, max_keys: int = MAX_HOT_KEYS,
-             max_salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Keys of `big` with at least `hot_rows` rows (at most `max_keys` of them),
-    with the number of buckets each needs (`_salts`, about rows / hot_rows).
+def hot_keys(big: DataFrame, key: str, hot_rows: int) -> DataFrame:
+    """Keys of `big` with at least `hot_rows` rows, with the number of buckets each needs (`_salts`).
 
-    The result has a proven size bound (`max_keys` rows), so it is safe to
+    There are at most rows / `hot_rows` such keys, so the result may be
     broadcast.  Counting uses partial aggregation, so the scan shuffles one
     row per key and map task.
     """
-    return (big.where(F.col(key).isNotNull()).groupBy(key).count()
-            .where(F.col("count") >= hot_rows)
-            .orderBy(F.desc("count"), F.col(key)).limit(max_keys)
-            .select(key, F.least(F.ceil(F.col("count") / F.lit(hot_rows)) + 1, F.lit(max_salts))
-                    .cast("long").alias("_salts")))
+    return (big.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") >= hot_rows)
+            .select(key, (F.ceil(F.col("count") / F.lit(hot_rows)) + 1).cast("long").alias("_salts")))
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                hot_rows: int = DEFAULT_HOT_ROWS, salts: int = DEFAULT_SALTS) -> DataFrame:
+                hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Join `big` (many rows per key) to `small` (few rows per key) on `key`.
 
     Rows of hot keys in `big` get a salt from a hash of their own content;
     `small` rows of hot keys are replicated once per salt.  The result equals
     `big.join(small, key, how)` for `how` in inner / left.
     """
-    hot = F.broadcast(hot_keys(big, key, hot_rows, max_salts=salts))
+    hot = F.broadcast(hot_keys(big, key, hot_rows))
     content_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    big_salted = (big.join(hot, key, "left")
-                  .withColumn("_salt", F.when(F.col("_salts").isNotNull(), F.pmod(content_hash, F.col("_salts")))
-                              .otherwise(F.lit(0).cast("long")))
-                  .drop("_salts"))
+    salts = F.when(F.col(key).isNull(), F.lit(NULL_SALTS)).otherwise(F.coalesce("_salts", F.lit(1)))
+    big_salted = big.join(hot, key, "left").withColumn("_salt", F.pmod(content_hash, salts)).drop("_salts")
     small_salted = (small.join(hot, key, "left")
-                    .withColumn("_salt", F.explode(
-                        F.when(F.col("_salts").isNotNull(),
-                               F.sequence(F.lit(0).cast("long"), F.col("_salts") - F.lit(1)))
-                        .otherwise(F.array(F.lit(0).cast("long")))))
+                    .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_salts", F.lit(1)) - 1)))
                     .drop("_salts"))
     return big_salted.join(small_salted, [key, "_salt"], how).drop("_salt")

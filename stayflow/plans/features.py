@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.functions.expressions import age_hr_interaction, days_between, severity_proxy
-from stayflow.operators.diagnoses import (MAX_BROADCAST_DICTIONARY_ROWS, bounded_broadcast,
-                                          primary_diagnoses, procedure_counts)
+from stayflow.operators.diagnoses import primary_diagnoses, procedure_counts
 from stayflow.operators.events import first_day_heart_rate, lab_extremes
 from stayflow.operators.readmission import readmission_label
 from stayflow.operators.stays import distinct_stays
@@ -30,9 +29,8 @@ def emitted_primary_diagnosis(diagnoses: DataFrame, dictionary: DataFrame,
     prim = primary_diagnoses(diagnoses)
     if diagnosis == "code":
         return prim.select("hadm_id", F.col("icd_code").alias("primary_diagnosis")).distinct()
-    titles = bounded_broadcast(dictionary.select("icd_code", "icd_version", "long_title")
-                               .dropDuplicates(["icd_code", "icd_version"]),
-                               MAX_BROADCAST_DICTIONARY_ROWS)
+    titles = (dictionary.select("icd_code", "icd_version", "long_title")
+              .dropDuplicates(["icd_code", "icd_version"]))
     return (prim.join(titles, ["icd_code", "icd_version"], "left")
             .select("hadm_id", F.col("long_title").alias("primary_diagnosis")).distinct())
 

@@ -23,9 +23,17 @@ def advanced(spark: SparkSession, data_dir: str, diagnosis: str = "code") -> Dat
 
 
 def scored_stays(spark: SparkSession, data_dir: str, models: scoring.ModelSet | None = None) -> DataFrame:
-    """Advanced features with titles, scored by route, stored once for the reports."""
-    return persist_shared(scoring.score_routed(advanced(spark, data_dir, "title"),
-                                               models or scoring.standin_models()))
+    """Advanced features with titles, scored by route."""
+    return scoring.score_routed(advanced(spark, data_dir, "title"), models or scoring.standin_models())
+
+
+def report_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored stays, stored once for reports that read them several times.
+
+    No report needs the interaction with the heart rate; without it, chart
+    events aren't read.
+    """
+    return persist_shared(scored_stays(spark, data_dir).drop("age_hr_interaction"))
 
 
 def score_routed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,31 +69,31 @@ def quantile_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stats_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.stats_by_diagnosis(scored_stays(spark, data_dir))
+    return reports.stats_by_diagnosis(report_stays(spark, data_dir))
 
 
 def stats_by_risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.stats_by_risk_band(scored_stays(spark, data_dir))
+    return reports.stats_by_risk_band(report_stays(spark, data_dir))
 
 
 def error_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.error_by_diagnosis(scored_stays(spark, data_dir))
+    return reports.error_by_diagnosis(report_stays(spark, data_dir))
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.regression_metrics(scored_stays(spark, data_dir))
+    return evaluation.regression_metrics(report_stays(spark, data_dir))
 
 
 def preview_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.preview_predictions(scored_stays(spark, data_dir))
+    return reports.preview_predictions(report_stays(spark, data_dir))
 
 
 def los_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.los_box_stats(scored_stays(spark, data_dir))
+    return reports.los_box_stats(report_stays(spark, data_dir))
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.risk_distribution(scored_stays(spark, data_dir))
+    return reports.risk_distribution(report_stays(spark, data_dir))
 
 
 def risk_band(spark: SparkSession, data_dir: str) -> DataFrame:

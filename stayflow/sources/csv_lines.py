@@ -30,7 +30,7 @@ def clean_line(line: Column) -> Column:
 
 def field_count(text: Column) -> Column:
     """Number of comma-separated fields, commas inside double quotes not counted."""
-    unquoted = F.regexp_replace(text, r'"(?:[^"]|"")*"', "")
+    unquoted = F.regexp_replace(text, r'"[^"]*"', "")
     return F.size(F.split(unquoted, ",", -1))
 
 
@@ -52,7 +52,7 @@ def parse_chart_lines(lines: DataFrame) -> DataFrame:
     data = (lines.select("file_name", "line_no", text.alias("text"))
             .where((F.col("text") != "") & (F.col("text") != HEADER)))
     parsed = data.select("file_name", "line_no", field_count(F.col("text")).alias("n_fields"),
-                         F.from_csv(F.col("text"), schema, {"mode": "PERMISSIVE"}).alias("f"))
+                         F.from_csv(F.col("text"), schema, {"mode": "PERMISSIVE", "escape": '"'}).alias("f"))
     cols, bad = [], F.col("n_fields") != len(CHART_COLUMNS)
     for c in CHART_COLUMNS:
         raw = F.nullif(F.col(f"f.{c}"), F.lit(""))

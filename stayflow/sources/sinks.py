@@ -43,15 +43,15 @@ def write_if_rows(df: DataFrame, path: str, fmt: str = "csv") -> bool:
     return export_features(df, path, fmt)
 
 
-def write_responses(answers: DataFrame, path: str) -> None:
+def write_responses(answers: DataFrame, requests: DataFrame, path: str) -> None:
     """One JSON record per request: the request as received, the response,
     the status and the error."""
     from pyspark.sql import functions as F
     response_cols = [c for c in answers.columns
                      if c not in ("request_id", "status", "error", "patient_details_received")]
-    records = answers.select(
-        "request_id",
-        F.col("patient_details_received").alias("request"),
+    bodies = requests.dropDuplicates(["request_id"]).select("request_id", F.col("body").alias("request"))
+    records = answers.join(bodies, "request_id", "left").select(
+        "request_id", "request",
         F.when(F.col("status") == 200, F.struct(*response_cols)).alias("response"),
         "status", "error")
     records.write.mode("errorifexists").json(path)

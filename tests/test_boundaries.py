@@ -42,7 +42,7 @@ def test_first_day_window_includes_both_ends(spark):
     got = sorted(r.valuenum for r in events.first_day_events(adm, ev).collect())
     assert got == [2.0, 3.0]
     # The same with every stay treated as hot (salted into 4 buckets).
-    got = sorted(r.valuenum for r in events.first_day_events(adm, ev, hot_rows=1, salts=4).collect())
+    got = sorted(r.valuenum for r in events.first_day_events(adm, ev, hot_rows=1).collect())
     assert got == [2.0, 3.0]
     hr = events.first_day_heart_rate(adm, ev).collect()
     assert hr[0].avg_heart_rate == 2.5
@@ -52,9 +52,9 @@ def test_salted_join_equals_plain_join(spark):
     big = spark.range(0, 5000).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
     small = spark.createDataFrame([(0, "a"), (1, "b"), (5, "c")], "k long, s string")
     plain = sorted(map(tuple, big.join(small, "k").collect()))
-    salted = sorted(map(tuple, salted_join(big, small, "k", hot_rows=100, salts=8).select("k", "v", "s").collect()))
+    salted = sorted(map(tuple, salted_join(big, small, "k", hot_rows=100).select("k", "v", "s").collect()))
     assert plain == salted
-    left = sorted(map(tuple, salted_join(big, small, "k", "left", hot_rows=100, salts=8).select("k", "v", "s").collect()))
+    left = sorted(map(tuple, salted_join(big, small, "k", "left", hot_rows=100).select("k", "v", "s").collect()))
     assert left == sorted(map(tuple, big.join(small, "k", "left").select("k", "v", "s").collect()))
 
 
@@ -183,38 +183,29 @@ def test_cost_overrides(spark):
                    4: (0.0, "average_daily_patient_cost", "USD"), 5: (750.0, "avg_daily_cost", "EUR")}
 
 
-# The fifteen requests of the service's recorded test run (invented patients):
+# Invented patients on both sides of the routing threshold (a score above 40 goes to the specialist):
 # (age, gender, type, insurance, diagnosis, procedures, creatinine, hemoglobin, score, heart rate, cost, route)
-RECORDED = [
-    (70, "M", "EMERGENCY", "Medicare", "Sepsis", 2, 1.8, 9.5, 55, 105, 2500, "Specialist"),
-    (58, "F", "URGENT", "Private", "Pneumonia", 1, 1.2, 11.0, 28, 90, 3000, "Generalist"),
-    (82, "M", "EMERGENCY", "Medicare", "Heart failure with pulmonary edema", 3, 2.0, 10.2, 60, 110, 4000, "Specialist"),
-    (67, "F", "EMERGENCY", "Private", "Ischemic stroke", 0, 1.0, 12.0, 40, 78, 3500, "Generalist"),
-    (73, "M", "EMERGENCY", "Other", "COPD exacerbation - respiratory failure", 1, 1.3, 10.9, 35, 95, 2000, "Generalist"),
-    (49, "F", "URGENT", "Private", "Upper gastrointestinal bleed", 2, 0.9, 7.8, 22, 115, 2200, "Generalist"),
-    (61, "M", "EMERGENCY", "Medicare", "Acute renal failure", 1, 4.5, 9.0, 45, 88, 2800, "Specialist"),
-    (34, "F", "ELECTIVE", "Private", "Femur fracture - trauma", 1, 0.8, 13.0, 6, 72, 1500, "Generalist"),
-    (61, "F", "URGENT", "Private", "Metastatic lung cancer", 0, 1.0, 9.3, 30, 82, 5000, "Generalist"),
-    (55, "M", "EMERGENCY", "Medicaid", "Diabetic ketoacidosis", 0, 1.1, 12.0, 33, 120, 1800, "Generalist"),
-    (8, "F", "EMERGENCY", "Other", "Asthma exacerbation", 0, 0.4, 11.5, 5, 130, 1000, "Generalist"),
-    (45, "M", "ELECTIVE", "Other", "Chest pain", 0, None, None, 10, None, 1200, None),
-    (59, "F", "URGENT", "Private", "Unknown rare disease XZ-12", 1, 1.1, 11.0, 18, 85, 2000, "Generalist"),
-    (77, "M", "EMERGENCY", "Medicare", "Severe pneumonia", 4, 2.3, 8.0, 85, 140, 3500, "Specialist"),
-    (30, "M", "ELECTIVE", "Private", "Routine check", 0, 0.7, 14.2, 0, 70, 900, "Generalist"),
+PATIENTS = [
+    (18, "F", "URGENT", "Medicaid", "Appendicitis", 1, 0.6, 13.4, 0, 99, 1111, "Generalist"),
+    (91, "M", "ELECTIVE", "Other", "Cataract", 0, 1.5, 12.1, 39.9, 61, 640, "Generalist"),
+    (64, "M", "EMERGENCY", "Private", "Burns of both hands", 6, 1.4, 10.7, 40, 101, 5150, "Generalist"),
+    (64, "M", "EMERGENCY", "Private", "Burns of both hands", 6, 1.4, 10.7, 40.1, 101, 5150, "Specialist"),
+    (52, "F", "EMERGENCY", "Medicare", "Septic shock", 9, 6.2, 6.9, 131, 152, 7300, "Specialist"),
+    (37, "F", "URGENT", "Other", "Migraine", 0, None, None, 12, None, 830, None),
 ]
 KEYS = ["anchor_age", "gender", "admission_type", "insurance", "primary_diagnosis", "procedure_count",
         "max_creatinine", "min_hemoglobin", "saps_ii_score", "avg_heart_rate", "average_daily_patient_cost"]
 
 
-def test_recorded_requests_route_and_validate(spark):
+def test_requests_route_and_validate(spark):
     bodies = []
-    for case in RECORDED:
+    for case in PATIENTS:
         body = {k: v for k, v in zip(KEYS, case[:11]) if v is not None}  # nulls stripped before sending
         body["currency"] = "INR"
         bodies.append(json.dumps(body))
     bodies += ["", "[1, 2]", "<html>", '{"anchor_age": 5', json.dumps({**BASE, "gender": None})]
     got = {r.request_id: r for r in score_requests(_request_frame(spark, bodies)).collect()}
-    for i, case in enumerate(RECORDED):
+    for i, case in enumerate(PATIENTS):
         r = got[i]
         if case[-1] is None:
             assert r.status == 400 and r.error == "Missing required features: max_creatinine, min_hemoglobin"
@@ -222,7 +213,7 @@ def test_recorded_requests_route_and_validate(spark):
         else:
             assert r.status == 200 and r.model_used == case[-1] and r.currency == "INR"
             assert r.predicted_los_p10_days <= r.predicted_los_median_days <= r.predicted_los_p90_days
-    for i in range(len(RECORDED), len(RECORDED) + 4):
+    for i in range(len(PATIENTS), len(PATIENTS) + 4):
         assert got[i].status == 400 and got[i].error == "Request must be JSON"
     assert got[len(bodies) - 1].status == 200  # a null value counts as present
 
@@ -300,3 +291,11 @@ def test_daily_occupancy_midnight_edges(spark):
     assert got[("ICU", d(2022, 3, 4))] == (0, False)
     assert all(got[("EMPTY", d(2022, 3, i))] == (0, False) for i in range(1, 5))
     assert len(got) == 8
+
+
+def test_null_keys_are_spread_in_a_salted_join(spark):
+    big = spark.range(4000).selectExpr("if(id % 2 = 0, null, 7) k", "id v")
+    small = spark.createDataFrame([(7, "s"), (None, "t")], "k int, s string")
+    rows = salted_join(big, small, "k", "left", hot_rows=100)
+    assert sorted((r.k, r.s) for r in rows.where("k is not null").collect()) == [(7, "s")] * 2000
+    assert rows.where("k is null and s is null").count() == 2000

@@ -112,3 +112,12 @@ def test_replace_chartevents_after_validation(spark, tmp_path):
     assert [(r.file_name, r.first_bad_line) for r in rejected] == [("b.csv", 3)]
     stored = spark.read.parquet(target)
     assert stored.count() == 1 and "file_name" not in stored.columns
+
+
+def test_quoted_fields_keep_quotes_backslashes_and_length(spark):
+    from stayflow.sources.csv_lines import load_chartevents_csv
+    # Lines made up for the test.
+    values = {'"a ""b"", c"': 'a "b", c', '"a\\"': "a\\", '"' + "x," * 10_000 + '"': "x," * 10_000}
+    rows = [(f"f{i}", 1, bytearray(f"1,2,3,c,2021-01-01 00:00:00,,211,{v},80,bpm,0".encode())) for i, v in enumerate(values)]
+    got = load_chartevents_csv(spark.createDataFrame(rows, "file_name string, line_no bigint, line binary")).collect()
+    assert {r.value for r in got} == set(values.values()) and all(r.valuenum == 80 for r in got)

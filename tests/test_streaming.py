@@ -69,7 +69,7 @@ def test_vitals_stream_equals_batch_across_restart(spark, sf001, tmp_path):
     for f in files[2:]:
         os.rename(f, os.path.join(src, os.path.basename(f)))
     # Every stay with 50+ events in a batch is salted, exercising the skew path.
-    q = vitals.start_vitals_stream(vitals.read_chart_stream(spark, src, 2), adm, sink, ckpt, hot_rows=50, salts=4)
+    q = vitals.start_vitals_stream(vitals.read_chart_stream(spark, src, 2), adm, sink, ckpt, hot_rows=50)
     q.awaitTermination()
     _same(vitals.read_vitals(spark, sink), feature_jobs.first_day_vital_extremes(spark, sf001))
     # A snapshot of the partials so far gives the same extremes, alone or with later partials.
