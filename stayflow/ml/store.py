@@ -4,14 +4,17 @@ Slots are named `<route>_<quantile>` (generalist_p10, specialist_p50, ...)
 plus free names such as `tuned` or `readmission`.  Each slot holds a Spark
 ML model (saved with its own writer) or a quantile booster (JSON), together
 with the preprocessing statistics and rule set it was trained with.  The
-manifest lists the filled slots, one entry file per slot.  A slot is written
-once and never replaced; all files go through Spark's I/O, so the store can
-live on any shared file system.
+manifest has an entry for each time that a slot was filled, written after its
+model.  Readers take a slot's newest entry, so a slot can be refitted while
+others read it, and a save that fails halfway changes nothing.  All files go
+through Spark's I/O, so the store can live on any shared file system.
 """
 
 from __future__ import annotations
 
 import json
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from stayflow.ml.preprocess import Preprocessor
 from stayflow.ml.quantile import QuantileBoostModel
-from stayflow.operators.scoring import ModelSet
+from stayflow.operators.scoring import ModelSet, standin_models
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -93,55 +96,61 @@ class ModelStore:
         self.path = path.rstrip("/")
         self.manifest: dict[str, dict] = {}
 
-    def _slot_path(self, slot: str) -> str:
-        return f"{self.path}/{slot}"
-
     def save(self, slot: str, scorer) -> None:
-        entry = {"preprocessor": scorer.pre.to_json()}
+        version = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.path}/{slot}/{version}"
+        entry = {"preprocessor": scorer.pre.to_json(), "version": version}
         if isinstance(scorer, GBTScorer):
             entry["kind"] = "gbt_regressor"
             entry["log_label"] = scorer.log_label
-            scorer.model.write().save(f"{self._slot_path(slot)}/model")
+            scorer.model.write().save(path)
         elif isinstance(scorer, ClassifierScorer):
             entry["kind"] = "gbt_classifier"
             entry["with_flags"] = scorer.with_flags
-            scorer.model.write().save(f"{self._slot_path(slot)}/model")
+            scorer.model.write().save(path)
         elif isinstance(scorer, QuantileScorer):
             entry["kind"] = "quantile_boost"
-            write_text(self.spark, f"{self._slot_path(slot)}/model", scorer.model.to_json())
+            write_text(self.spark, path, scorer.model.to_json())
         else:
             raise TypeError(f"cannot save {type(scorer).__name__}")
+        write_text(self.spark, f"{self.path}/manifest/{slot}-{version}", json.dumps({"slot": slot, **entry}, sort_keys=True))
         self.manifest[slot] = entry
-        write_text(self.spark, f"{self.path}/manifest/{slot}", json.dumps({"slot": slot, **entry}, sort_keys=True))
 
     def load_manifest(self) -> dict[str, dict]:
-        rows = self.spark.read.text(f"{self.path}/manifest/*").collect()  # one line per filled slot
-        self.manifest = {}
-        for r in rows:
-            entry = json.loads(r.value)
-            self.manifest[entry.pop("slot")] = entry
+        rows = self.spark.read.text(f"{self.path}/manifest/*").collect()  # one line per save
+        entries = sorted((json.loads(r.value) for r in rows), key=lambda e: e["version"])
+        self.manifest = {e.pop("slot"): e for e in entries}
         return self.manifest
 
     def load(self, slot: str):
-        entry = self.manifest[slot] if slot in self.manifest else self.load_manifest()[slot]
+        entry = self.load_manifest()[slot]
         pre = Preprocessor.from_json(entry["preprocessor"])
-        path = f"{self._slot_path(slot)}/model"
+        path = f"{self.path}/{slot}/{entry['version']}"
         if entry["kind"] == "gbt_regressor":
             return GBTScorer(GBTRegressionModel.load(path), pre, entry.get("log_label", False))
         if entry["kind"] == "gbt_classifier":
             return ClassifierScorer(GBTClassificationModel.load(path), pre, entry.get("with_flags", True))
         return QuantileScorer(QuantileBoostModel.from_json(read_text(self.spark, path)), pre)
 
-    def model_set(self) -> ModelSet:
-        """Generalist and specialist slots that are filled (fallbacks apply to the rest)."""
+    def model_set(self, specialist: str = "specialist") -> ModelSet:
+        """Generalist and specialist slots that are filled (fallbacks apply to the rest).
+
+        `specialist` names the slots of the specialist route: `specialist` for
+        stays routed by severity, `interaction` for those routed by heart rate.
+        """
         manifest = self.load_manifest()
         gen, spec = {}, {}
         for slot in manifest:
             route, _, q = slot.partition("_")
-            if route in ("generalist", "specialist") and q:
+            if route in ("generalist", specialist) and q:
                 (gen if route == "generalist" else spec)[q] = self.load(slot)
         if "p50" not in gen and "generalist" in manifest:
             gen["p50"] = self.load("generalist")
         if "p50" not in gen:
             raise ValueError("the generalist P50 slot is empty")
         return ModelSet(gen, spec)
+
+
+def models_of(spark: SparkSession, model_dir: str | None, specialist: str = "specialist") -> ModelSet:
+    """The models saved in `model_dir`; the stand-in formulas without one."""
+    return ModelStore(spark, model_dir).model_set(specialist) if model_dir else standin_models()

@@ -1,80 +1,36 @@
 """Exact quantiles (linear interpolation, as `percentile`) without gathering a group.
 
 Spark's exact `percentile` merges every distinct value of a group in one
-task, which fails for very large groups.  Here, a first pass builds
-mergeable Greenwald-Khanna sketches per group (bounded memory, rank error at
-most n/accuracy) and takes, for each requested quantile, a value bracket a
-few ranks wider than that error.  A second pass counts the rows below each
-bracket and the rows inside it per distinct value; only those few bracket
-values are ranked with a window.  Groups of at most `small` rows skip the
-sketch and use all their values as candidates.  The result equals
+task, which fails for very large groups.  Here the rows are counted per
+distinct value, the counts are range-partitioned in order of group and value,
+and a running sum gives each value the ranks it covers.  The result equals
 `percentile(value, p)`: v[k] + (h − k)·(v[k+1] − v[k]) with h = p·(n − 1).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 100_000
-SMALL_GROUP = 100_000
+from stayflow.operators.ordered import range_ordered, with_running_sum
 
 
-def exact_quantiles(df: DataFrame, value: str | Column, probs: dict[str, float], by=(),
-                    accuracy: int = DEFAULT_ACCURACY, small: int = SMALL_GROUP) -> DataFrame:
-    """One row per group of `by` (one row overall when empty) with a column per
-    entry of `probs` ({output name: probability}); NULL values are ignored."""
-    by = list(by)
-    keys = by or ["_all"]
+def exact_quantiles(df: DataFrame, value: str | Column, probs: dict[str, float], by=()) -> DataFrame:
+    """One row per group of `by` (one row overall when empty, none without values) with a
+    column per entry of `probs` ({output name: probability}); NULL values are ignored."""
     v = F.col(value) if isinstance(value, str) else value
-    rows = df.select(*by, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    if not by:
-        rows = rows.withColumn("_all", F.lit(0))
-    names = list(probs)
-    largest = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    if largest is None or largest <= small:
-        out = rows.groupBy(*keys).agg(*[F.percentile("_v", probs[n]).alias(n) for n in names])
-        return out.drop("_all") if not by else out
-    margin = 5.0 / accuracy
-    grid = sorted({min(1.0, max(0.0, probs[n] + d)) for n in names for d in (-margin, margin)})
-    stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
-                                    F.percentile_approx("_v", grid, accuracy).alias("_q"))
-    small_group = F.col("_n") <= F.lit(small)
-    brackets = []
-    for i, n in enumerate(names):
-        p = probs[n]
-        lo = F.col("_q")[grid.index(min(1.0, max(0.0, p - margin)))]
-        hi = F.col("_q")[grid.index(min(1.0, max(0.0, p + margin)))]
-        brackets.append(F.struct(
-            F.lit(i).alias("i"),
-            F.when(small_group, F.lit(float("-inf"))).otherwise(lo).alias("lo"),
-            F.when(small_group, F.lit(float("inf"))).otherwise(hi).alias("hi"),
-            (F.lit(p) * (F.col("_n") - 1)).alias("h")))
-    stats = stats.select(*keys, "_n", F.array(*brackets).alias("_b"))
-    # Without groups the statistics are one value, attached as a scalar
-    # subquery.  With groups they are one row per group, joined by key (its
-    # size is checked at run time by adaptive execution).
-    if by:
-        with_b = rows.join(stats, keys)
-    else:
-        with_b = rows.withColumn("_b", stats.select("_b").scalar())
-    tagged = (with_b
-              .select(*keys, "_v", F.explode("_b").alias("b"))
-              .select(*keys, "_v", "b.i", "b.lo", "b.hi", "b.h"))
-    below = (tagged.groupBy(*keys, "i")
-             .agg(F.count_if(F.col("_v") < F.col("lo")).alias("_below"), F.first("h").alias("h")))
-    inside = (tagged.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-              .groupBy(*keys, "i", "_v").agg(F.count(F.lit(1)).alias("_c")))
-    cum = Window.partitionBy(*keys, "i").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = inside.withColumn("_cum", F.sum("_c").over(cum)).join(below, keys + ["i"])
-    k0 = F.floor(F.col("h"))
-    k1 = F.ceil(F.col("h"))
-    reach = F.col("_below") + F.col("_cum")
-    picked = ranked.groupBy(*keys, "i").agg(
-        F.min(F.when(reach > k0, F.col("_v"))).alias("v0"),
-        F.min(F.when(reach > k1, F.col("_v"))).alias("v1"),
-        F.first("h").alias("h"))
-    picked = picked.withColumn("q", F.col("v0") + (F.col("h") - F.floor("h")) * (F.col("v1") - F.col("v0")))
-    out = picked.groupBy(*keys).agg(*[F.max(F.when(F.col("i") == i, F.col("q"))).alias(n)
-                                      for i, n in enumerate(names)])
-    return out.drop("_all") if not by else out
+    counts = (df.select(F.struct(*by, F.lit(0).alias("_all")).alias("_g"), v.cast("double").alias("_v"))
+              .where(F.col("_v").isNotNull()).groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c")))
+    ordered = range_ordered(counts, "_g", ["_v"])
+    sizes = ordered.groupBy("_g").agg(F.sum("_c").alias("_n"))
+    ranked = with_running_sum(ordered, "_g", ["_v"], "_c", "_reach").join(sizes, "_g")
+
+    def at(rank: Column) -> Column:
+        return F.min(F.when(F.col("_reach") > rank, F.col("_v")))
+
+    picked = []
+    for name, p in probs.items():
+        h = F.lit(float(p)) * (F.col("_n") - 1)
+        low, high = at(F.floor(h)), at(F.ceil(h))
+        picked.append((low + F.first(h - F.floor(h)) * (high - low)).alias(name))
+    return ranked.groupBy("_g").agg(*picked).select(*[F.col(f"_g.{c}") for c in by], *probs)

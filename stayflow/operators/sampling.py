@@ -3,7 +3,7 @@
 The uniform draw of a row depends only on its key, so results do not change
 with partitioning, retries or engine.  Exact selections (top n, per-class
 cuts) never gather a class into one task: they locate the cut on a histogram
-of the draws and rank only the rows of the one bin that holds the cut.
+of the draws and rank rows only within its bins.
 """
 
 from __future__ import annotations
@@ -38,8 +38,9 @@ def stratified_split(df: DataFrame, label: str, test: float = 0.2, key: str = "h
     """Per class of `label`, the round(test·n) rows (halves up) with the smallest
     draws are 'test', the rest 'train'.
 
-    The cut is found on a per-class histogram of the draws; only rows in the
-    bin that holds the cut are ranked, so no class is sorted in one task.
+    The cut is found on a per-class histogram of the draws.  A second pass
+    labels all rows; it ranks them within their bins, so no class is sorted in
+    one task.
     """
     d = df.withColumn("_u", hash_uniform(key, seed)).withColumn(
         "_bin", F.least(F.floor(F.col("_u") * F.lit(bins)).cast("int"), F.lit(bins - 1)))
@@ -53,10 +54,6 @@ def stratified_split(df: DataFrame, label: str, test: float = 0.2, key: str = "h
                    (F.col("_k") - (F.col("_cum") - F.col("_n"))).alias("_need")))
     # One row per class: a proven, tiny size.
     marked = d.join(F.broadcast(cut), label, "left")
-    simple = marked.where(F.col("_cut_bin").isNull() | (F.col("_bin") != F.col("_cut_bin"))).withColumn(
-        "split", F.when(F.col("_cut_bin").isNotNull() & (F.col("_bin") < F.col("_cut_bin")), "test")
-        .otherwise("train"))
-    edge = marked.where(F.col("_bin") == F.col("_cut_bin"))
-    rank = F.row_number().over(Window.partitionBy(label).orderBy(*_order_cols(key, ties)))
-    edge = edge.withColumn("split", F.when(rank <= F.col("_need"), "test").otherwise("train"))
-    return simple.unionByName(edge).drop("_u", "_bin", "_cut_bin", "_need")
+    rank = F.row_number().over(Window.partitionBy(label, "_bin").orderBy(*_order_cols(key, ties)))
+    below = (F.col("_bin") < F.col("_cut_bin")) | ((F.col("_bin") == F.col("_cut_bin")) & (rank <= F.col("_need")))
+    return marked.withColumn("split", F.when(below, "test").otherwise("train")).drop("_u", "_bin", "_cut_bin", "_need")

@@ -6,11 +6,9 @@ P50; with no specialist at all, its P10 and P50 use the generalist P50 and its
 P90 the generalist P90.  Severe stays (score above the threshold) go to the
 specialist.
 
-Slots are scorers: either a column expression (one pass, no shuffle) or a
-fitted Spark ML model (see `stayflow.ml.store`), which scores through
-`transform`.  Expression-only sets route with a single `when`; sets with ML
-models score each route on its own filtered rows and union the results, so
-every row is scored by one model only.
+Slots are scorers: either a column expression or a fitted Spark ML model (see
+`stayflow.ml.store`), which scores through `transform`.  Rows are scored in a
+single pass without a shuffle, and each takes the result of its own route.
 """
 
 from __future__ import annotations
@@ -64,10 +62,6 @@ class ModelSet:
             return self.specialist["p50"]
         raise KeyError(f"specialist slot {q} is empty")
 
-    def all_expressions(self) -> bool:
-        return all(isinstance(s, ExprScorer)
-                   for s in list(self.generalist.values()) + list(self.specialist.values()))
-
 
 def standin_models() -> ModelSet:
     """Fixed formulas with the shape of trained models, for checking routing,
@@ -93,22 +87,19 @@ def route_condition(col: str, threshold: float) -> Column:
 def _routed(df: DataFrame, models: ModelSet, to_specialist: Column,
             slots: dict[str, tuple[str, str]]) -> DataFrame:
     """Add one column per entry of `slots` ({out: (specialist_q, generalist_q)})
-    plus model_used, scoring each row with its route's model only."""
-    if models.all_expressions():
-        out = df.withColumn("_spec", to_specialist)
-        for name, (sq, gq) in slots.items():
-            out = out.withColumn(name, F.when(F.col("_spec"), models.slot("specialist", sq).column())
-                                 .otherwise(models.slot("generalist", gq).column()))
-        return (out.withColumn("model_used", F.when(F.col("_spec"), "Specialist").otherwise("Generalist"))
-                .drop("_spec"))
-    marked = df.withColumn("_spec", to_specialist)
-    parts = []
-    for route, flag in (("specialist", True), ("generalist", False)):
-        part = marked.where(F.col("_spec") == flag)
-        for name, (sq, gq) in slots.items():
-            part = models.slot(route, sq if flag else gq).score(part, name)
-        parts.append(part.withColumn("model_used", F.lit("Specialist" if flag else "Generalist")))
-    return parts[0].unionByName(parts[1]).drop("_spec")
+    plus model_used.  Both routes' models run in the same pass over the rows,
+    each of them once."""
+    out, columns = df.withColumn("_spec", to_specialist), {}
+    for name, (sq, gq) in slots.items():
+        pair = [models.slot("specialist", sq), models.slot("generalist", gq)]
+        for scorer in pair:
+            if id(scorer) not in columns:
+                columns[id(scorer)] = f"_model_{len(columns)}"
+                out = scorer.score(out, columns[id(scorer)])
+        special, general = (F.col(columns[id(scorer)]) for scorer in pair)
+        out = out.withColumn(name, F.when(F.col("_spec"), special).otherwise(general))
+    return (out.withColumn("model_used", F.when(F.col("_spec"), "Specialist").otherwise("Generalist"))
+            .drop("_spec", *columns.values()))
 
 
 def score_routed(features: DataFrame, models: ModelSet, threshold: float = 40.0,

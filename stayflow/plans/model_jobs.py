@@ -2,15 +2,14 @@
 
 Training rows are the advanced feature table with diagnosis titles, the
 diagnosis mapped to a category by the model's rule set, and the seeded
-train/test split.  The prepared rows are written once to the shared
-checkpoint folder (cutting the lineage of the whole feature pipeline) and
-every fit reads them from there.
+train/test split.  They are written once to the shared checkpoint folder
+(cutting the lineage of the whole feature pipeline), and every statistic and
+fit reads them from there.  Each job fits on the tables as they are; nothing
+is remembered between jobs but what they save to `model_dir`.
 """
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +19,14 @@ from stayflow.ml.store import ModelStore
 from stayflow.ml.preprocess import fit_preprocessor
 from stayflow.operators.sampling import train_test_split
 from stayflow.plans import features
-from stayflow.session import shared_dir
+from stayflow.session import persist_shared, shared_dir
 from stayflow.sources.tables import Tables
 
 
 def los_training_rows(spark: SparkSession, data_dir: str, ruleset: str = "advanced") -> DataFrame:
     rows = features.build_advanced_features(Tables(spark, data_dir), "title")
     rows = rows.withColumn("diagnosis_category", categorize("primary_diagnosis", ruleset))
-    return train_test_split(rows)
+    return persist_shared(train_test_split(rows))
 
 
 def _prepared(spark: SparkSession, data_dir: str):
@@ -54,26 +53,8 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return pre.transform(rows).select("hadm_id", "primary_diagnosis", "split", "features", "feature_names")
 
 
-# --- training jobs ---------------------------------------------------------
-
-
-
-_FITTED: dict = {}
-_LOCK = threading.Lock()
-
-
-def _cached(spark, data_dir, name, fit):
-    """Fitted objects are reused within one Spark application and data directory."""
-    key = (spark.sparkContext.applicationId, data_dir, name)
-    with _LOCK:
-        if key not in _FITTED:
-            _FITTED[key] = fit()
-        return _FITTED[key]
-
-
 def prepared_los(spark: SparkSession, data_dir: str) -> tr.Prepared:
-    return _cached(spark, data_dir, "los-rows",
-                   lambda: tr.prepare(los_training_rows(spark, data_dir), "length_of_stay_days"))
+    return tr.prepare(los_training_rows(spark, data_dir), "length_of_stay_days")
 
 
 def _store(spark, model_dir):
@@ -82,7 +63,7 @@ def _store(spark, model_dir):
 
 def train_los_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     prep = prepared_los(spark, data_dir)
-    scorers, rows = _cached(spark, data_dir, "los-models", lambda: tr.train_los_models(prep))
+    scorers, rows = tr.train_los_models(prep)
     store = _store(spark, model_dir)
     store.save("generalist", scorers["generalist"])
     store.save("tuned", scorers["tuned"])
@@ -90,11 +71,14 @@ def train_los_models(spark: SparkSession, data_dir: str, model_dir: str | None =
                                        "constant_mae double")
 
 
-def train_specialist_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    prep = prepared_los(spark, data_dir)
-    scorer, row = _cached(spark, data_dir, "specialist", lambda: tr.train_specialist(prep))
+SPECIALIST_SLOTS = {"score": "specialist_p50", "interaction": "interaction_p50"}
+
+
+def train_specialist_model(spark: SparkSession, data_dir: str, model_dir: str | None = None, cohort: str = "score") -> DataFrame:
+    """Train and save the specialist for severe stays, or for those of the `interaction` cohort."""
+    scorer, row = tr.train_specialist(prepared_los(spark, data_dir), cohort)
     if scorer is not None:
-        _store(spark, model_dir).save("specialist_p50", scorer)
+        _store(spark, model_dir).save(SPECIALIST_SLOTS[cohort], scorer)
     return spark.createDataFrame([row], "cohort_rows long, trained boolean, n_train long, n_test long, "
                                         "mae double, constant_mae double")
 
@@ -104,7 +88,7 @@ QUANTILE_SLOTS = {0.1: "generalist_p10", 0.5: "generalist_p50", 0.9: "generalist
 
 def _quantiles(spark, data_dir, alphas):
     prep = prepared_los(spark, data_dir)
-    return prep, _cached(spark, data_dir, f"quantiles-{alphas}", lambda: tr.train_quantiles(prep, alphas))
+    return prep, tr.train_quantiles(prep, alphas)
 
 
 def train_quantile_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -133,10 +117,13 @@ def evaluate_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "mae_p50 double")
 
 
+def _generalist(prep: tr.Prepared):
+    return tr.train_los_models(prep, {"generalist": tr.LOS_MODELS["generalist"]})[0]["generalist"]
+
+
 def feature_importance(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     prep = prepared_los(spark, data_dir)
-    scorers, _ = _cached(spark, data_dir, "los-models", lambda: tr.train_los_models(prep))
-    model = scorers["generalist"].model
+    model = _generalist(prep).model
     imp = model.featureImportances.toArray()
     total = float(imp.sum()) or 1.0
     names = prep.pre.feature_names()
@@ -150,10 +137,7 @@ def explain_predictions(spark: SparkSession, data_dir: str, threshold: float = 4
     explaining the specialist when one could be trained, else the generalist."""
     from stayflow.ml.explain import explain_rows, saved_trees
     prep = prepared_los(spark, data_dir)
-    specialist, _ = _cached(spark, data_dir, "specialist", lambda: tr.train_specialist(prep))
-    if specialist is None:
-        scorers, _ = _cached(spark, data_dir, "los-models", lambda: tr.train_los_models(prep))
-        specialist = scorers["generalist"]
+    specialist = tr.train_specialist(prep)[0] or _generalist(prep)
     trees, weights = saved_trees(spark, specialist.model)
     rows = prep.rows.where(F.col("saps_ii_score") > F.lit(threshold))
     return explain_rows(rows, trees, weights, prep.pre.feature_names())
@@ -161,7 +145,7 @@ def explain_predictions(spark: SparkSession, data_dir: str, threshold: float = 4
 
 def readmission_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     from stayflow.operators.sampling import stratified_split
-    rows = features.build_readmission_features(Tables(spark, data_dir))
+    rows = persist_shared(features.build_readmission_features(Tables(spark, data_dir)))
     rows = rows.withColumn("diagnosis_category", categorize("primary_diagnosis", "readmission"))
     rows = rows.where(F.col("was_readmitted_in_30_days").isNotNull() & F.col("diagnosis_category").isNotNull())
     return stratified_split(rows, "was_readmitted_in_30_days")
@@ -172,10 +156,9 @@ def train_readmission_model(spark: SparkSession, data_dir: str, model_dir: str |
     from pyspark.ml.functions import vector_to_array
 
     from stayflow.operators.evaluation import classification_metrics, roc_auc
-    prep = _cached(spark, data_dir, "readmission-rows", lambda: tr.prepare(
-        readmission_training_rows(spark, data_dir), "was_readmitted_in_30_days",
-        numeric=tr.READMISSION_NUMERIC, ruleset="readmission", with_flags=True))
-    scorer = _cached(spark, data_dir, "readmission-model", lambda: tr.train_readmission(prep))
+    prep = tr.prepare(readmission_training_rows(spark, data_dir), "was_readmitted_in_30_days",
+                      numeric=tr.READMISSION_NUMERIC, ruleset="readmission", with_flags=True)
+    scorer = tr.train_readmission(prep)
     _store(spark, model_dir).save("readmission", scorer)
     scored = (scorer.model.transform(tr.with_vector(prep.test))
               .withColumn("p", vector_to_array("probability")[1]))

@@ -1,8 +1,8 @@
 """Scoring, evaluation, sampling and report jobs over a data directory.
 
-Scoring jobs here use the stand-in model set (fixed formulas with the shape
-of trained models), which makes routing, pricing and every report exactly
-checkable.  `stayflow.ml` fits real models for the same slots.
+Scoring jobs take the folder of a model store.  Without one, they use the
+stand-in model set (fixed formulas with the shape of trained models), which
+makes routing, pricing and every report exactly checkable.
 """
 
 from __future__ import annotations
@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from stayflow.functions.diagnosis import categorize
 from stayflow.functions.expressions import severity_proxy
+from stayflow.ml.store import ModelStore, models_of
 from stayflow.operators import evaluation, reports, sampling, scoring
 from stayflow.plans import features
+from stayflow.plans.report_jobs import PREDICTION_BASE, PREDICTION_OPTIONAL
 from stayflow.session import persist_shared
+from stayflow.sources.sinks import write_present_columns
 from stayflow.sources.tables import Tables
 
 
@@ -36,12 +39,19 @@ def report_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return persist_shared(scored_stays(spark, data_dir).drop("age_hr_interaction"))
 
 
-def score_routed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scored_stays(spark, data_dir)
+def score_routed(spark: SparkSession, data_dir: str, model_dir: str | None = None, out_path: str | None = None) -> DataFrame:
+    """Predictions for every stay; with `out_path`, also written there as CSV with a header."""
+    scored = scored_stays(spark, data_dir, models_of(spark, model_dir))
+    if out_path is not None:
+        scored = persist_shared(scored)
+        write_present_columns(scored, out_path, PREDICTION_BASE, PREDICTION_OPTIONAL)
+    return scored
 
 
-def score_by_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.score_by_interaction(advanced(spark, data_dir), scoring.standin_models())
+def score_by_interaction(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """One prediction per stay, routed by its heart rate.  Fitted models need titles for their categories."""
+    return scoring.score_by_interaction(advanced(spark, data_dir, "title" if model_dir else "code"),
+                                        models_of(spark, model_dir, "interaction"))
 
 
 def score_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +150,14 @@ def standin_readmission_probability(rows: DataFrame) -> DataFrame:
     return rows.withColumn("readmission_probability", F.least(s, F.lit(63)).cast("double") / F.lit(64.0))
 
 
-def predict_readmission(spark: SparkSession, data_dir: str, threshold: float = 0.35) -> DataFrame:
+def predict_readmission(spark: SparkSession, data_dir: str, threshold: float = 0.35, model_dir: str | None = None) -> DataFrame:
+    """Readmission risk of every stay, by the classifier saved in `model_dir` or else by the stand-in formula."""
     from stayflow.operators.scoring_readmission import label_readmission
-    scored = standin_readmission_probability(readmission_rows(spark, data_dir))
+    rows = readmission_rows(spark, data_dir)
+    if model_dir:
+        scored = ModelStore(spark, model_dir).load("readmission").score(rows, "readmission_probability")
+    else:
+        scored = standin_readmission_probability(rows)
     return label_readmission(scored, threshold).select(
         "hadm_id", "primary_diagnosis", "readmission_probability", "probability_pct", "predicted_outcome")
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayflow.ml.store import models_of
 from stayflow.session import shared_dir
 from stayflow.sources.tables import Tables, table_path
 from stayflow.streaming import requests as req_stream
@@ -21,10 +22,10 @@ def stream_path(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_request_stream(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     base = shared_dir(spark, "request-stream")
     stream = req_stream.read_request_stream(spark, stream_path(table_path(data_dir, "requests")))
-    q = req_stream.start_request_stream(stream, f"{base}/answers", f"{base}/checkpoint")
+    q = req_stream.start_request_stream(stream, f"{base}/answers", f"{base}/checkpoint", models_of(spark, model_dir))
     q.awaitTermination()
     return req_stream.read_answers(spark, f"{base}/answers")
 

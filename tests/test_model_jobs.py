@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayflow.ml.store import ModelStore
-from stayflow.plans import model_jobs
-from stayflow.session import shared_dir
+from stayflow.operators.evaluation import roc_auc
+from stayflow.plans import model_jobs, scoring_jobs
+from stayflow.session import persist_shared, shared_dir
 from tests.conftest import data_root
 
 
@@ -39,11 +40,11 @@ def test_readmission_model_beats_chance_and_reloads(spark, sf01):
     store_path = shared_dir(spark, "test-models")
     r = model_jobs.train_readmission_model(spark, sf01, model_dir=store_path).first()
     assert r.auc > 0.53 and r.base_auc == 0.5
-    prep = model_jobs._cached(spark, sf01, "readmission-rows", None)
-    scorer = model_jobs._cached(spark, sf01, "readmission-model", None)
-    again = ModelStore(spark, store_path).load("readmission")
-    rows = model_jobs.readmission_training_rows(spark, sf01).where(F.col("split") == "test")
-    a = [x.p for x in scorer.score(rows, "p").orderBy("hadm_id", "primary_diagnosis").select("p").collect()]
-    b = [x.p for x in again.score(rows, "p").orderBy("hadm_id", "primary_diagnosis").select("p").collect()]
-    assert a == b and len(a) > 0
-    assert prep.rows.where(F.col("split") == "test").count() == r.n_test
+    rows = persist_shared(model_jobs.readmission_training_rows(spark, sf01).where(F.col("split") == "test"))
+    scored = ModelStore(spark, store_path).load("readmission").score(rows, "p")
+    assert rows.count() == r.n_test
+    assert roc_auc(scored, "was_readmitted_in_30_days", "p").first().auc == pytest.approx(r.auc)
+    predicted = scoring_jobs.predict_readmission(spark, sf01, model_dir=store_path)
+    want = {(x.hadm_id, x.primary_diagnosis): x.p for x in scored.select("hadm_id", "primary_diagnosis", "p").collect()}
+    got = {(x.hadm_id, x.primary_diagnosis): x.readmission_probability for x in predicted.collect()}
+    assert all(got[key] == pytest.approx(p) for key, p in want.items())
