@@ -12,7 +12,9 @@ Groups of near copies would give all their pairs.  Only links that join two
 components matter for the result, so candidates are checked in two steps:
 
 1. Every node is compared with the first node of each prefix shingle it has.
-   The number of such pairs grows with the number of prefix rows.
+   The number of such pairs grows with the number of prefix rows.  Nodes with
+   few rare shingles come first: the text that others were copied from has
+   fewer of its own than copies with changes, and links with most of them.
 2. Nodes that share enough prefix shingles, but are still in different
    components, are compared pair by pair.  A shared shingle only counts if
    both nodes have enough shingles from there on (positional filter).
@@ -129,7 +131,10 @@ def _prefix(shingles: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.
 
 
 def _prefixes(width: int, percent: int, frequent):
-    """Rows (shingle, node, size, matches, ahead): each node's prefix; `ahead` is the number of its shingles from this one on."""
+    """Rows (shingle, node, size, matches, ahead, own): each node's prefix.
+
+    `ahead` is the number of its shingles from this one on, `own` how many in a thousand of its shingles are not frequent.
+    """
 
     def run(batches):
         values, counts = frequent.value
@@ -146,19 +151,22 @@ def _prefixes(width: int, percent: int, frequent):
             at = np.minimum(np.searchsorted(values, flat), max(0, len(values) - 1))
             known = np.where(values[at] == flat, counts[at], 0) if len(values) else np.zeros(len(flat), np.int64)
             ends = np.cumsum([len(sets[i]) for i in new])
-            kept = [_prefix(sets[i], c, percent) for i, c in zip(new, np.split(known, ends[:-1]))]
+            known = np.split(known, ends[:-1])
+            kept = [_prefix(sets[i], c, percent) for i, c in zip(new, known)]
             times = [len(p) for p, _ in kept]
             yield pa.RecordBatch.from_arrays(
                 [_signed(np.concatenate([p for p, _ in kept])), _binary(np.repeat(prints[new], times, axis=0)),
                  pa.array(np.repeat([len(sets[i]) for i in new], times).astype(np.int64)),
                  pa.array(np.repeat([m for _, m in kept], times).astype(np.int64)),
-                 pa.array(np.concatenate([len(sets[i]) - np.arange(t) for i, t in zip(new, times)]))], ["shingle", "node", "size", "matches", "ahead"])
+                 pa.array(np.concatenate([len(sets[i]) - np.arange(t) for i, t in zip(new, times)])),
+                 pa.array(np.repeat([1000 * np.count_nonzero(c == 0) // len(c) for c in known], times).astype(np.int64))],
+                ["shingle", "node", "size", "matches", "ahead", "own"])
 
     return run
 
 
 def _shared(batches):
-    """From rows sorted by shingle and node, those whose shingle several nodes have, with the first of these nodes.
+    """From rows sorted by shingle, `own` and node, those whose shingle several nodes have, with the first of these nodes.
 
     Keeps one row between batches, however many nodes share a shingle.
     """
@@ -269,8 +277,8 @@ def _grouped(documents: DataFrame, id_col: str, text_col: str, width: int, perce
     frequent = documents.sparkSession.sparkContext.broadcast((values[order], copies[order]))
 
     shared = persist_shared(
-        texts.select("_text").mapInArrow(_prefixes(width, percent, frequent), "shingle bigint, node binary, size bigint, matches bigint, ahead bigint")
-        .repartition("shingle").sortWithinPartitions("shingle", "node")
+        texts.select("_text").mapInArrow(_prefixes(width, percent, frequent), "shingle bigint, node binary, size bigint, matches bigint, ahead bigint, own bigint")
+        .repartition("shingle").sortWithinPartitions("shingle", "own", "node")
         .mapInArrow(_shared, "shingle bigint, node binary, size bigint, matches bigint, ahead bigint, head binary, head_size bigint"))
     texts = texts.select("_row", "_text")
     links = persist_shared(_linked(persist_shared(_first_pairs(shared, percent)), texts, members, width, percent))
