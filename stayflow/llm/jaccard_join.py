@@ -215,7 +215,8 @@ def _linked(pairs: DataFrame, texts: DataFrame, members: DataFrame, width: int,
             yield pa.RecordBatch.from_arrays(
                 [_binary(prints), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "shingles"])
 
-    sketches = members.where("n_shingles > 0").groupBy("node").agg(F.first("parts").alias("parts"), F.first("n_shingles").alias("size"))
+    compared = persist_shared(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    sketches = members.join(broadcast_if_short(compared), "node", "left_semi").groupBy("node").agg(F.first("parts").alias("parts"), F.first("n_shingles").alias("size"))
     most = F.aggregate(F.zip_with("_p", "_q", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
     pairs = persist_shared(
         pairs.join(sketches.select(F.col("node").alias("a"), F.col("parts").alias("_p"), F.col("size").alias("_m")), "a")
