@@ -239,8 +239,11 @@ def _first_pairs(shared: DataFrame, percent: int) -> DataFrame:
 
 
 def _pairs_across(shared: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes of different components that share as many prefix shingles as one of them asks for."""
-    rows = (shared.join(components, "node", "left")
+    """Pairs of nodes of different components that share as many prefix shingles as one of them asks for.
+
+    The first node of a shingle has been compared with all others there, so its row is left out.
+    """
+    rows = (shared.where(F.col("node") != F.col("head")).join(broadcast_if_short(components), "node", "left")
             .select("shingle", "node", "size", "matches", "ahead", F.coalesce("component", "node").alias("component")))
     mixed = rows.groupBy("shingle").agg(F.min("component").alias("_c"), F.max("component").alias("_d")).where("_c <> _d").select("shingle")
     rows = rows.join(mixed, "shingle", "left_semi")
