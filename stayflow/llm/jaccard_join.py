@@ -324,10 +324,10 @@ def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col:
     """
     rows = persist_shared(_grouped(documents, id_col, text_col, width, percent).groupBy("_row").agg(
         F.first(F.col("_row") != F.col("_first")).alias("_copy"), F.count(F.lit(1)).alias("_times")).where("_copy or _times > 1"))
-    keyed = documents.withColumn("_row", row_key(id_col, text_col))
+    keyed = documents.withColumn("_kept_row", row_key(id_col, text_col))
     # Only repeated rows are moved to find one of each; all others stay where they are read.
-    once = keyed.join(broadcast_if_short(rows.select("_row")), "_row", "left_anti")
-    repeated = keyed.join(broadcast_if_short(rows.where("not _copy").select("_row")), "_row", "left_semi").dropDuplicates(["_row"])
+    once = keyed.join(broadcast_if_short(rows.select(F.col("_row").alias("_kept_row"))), "_kept_row", "left_anti")
+    repeated = keyed.join(broadcast_if_short(rows.where("not _copy").select(F.col("_row").alias("_kept_row"))), "_kept_row", "left_semi").dropDuplicates(["_kept_row"])
     return once.union(repeated).select(*(F.col(f"`{c}`") for c in documents.columns))
 
 
