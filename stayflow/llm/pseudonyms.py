@@ -29,8 +29,8 @@ PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{1,3}(?:
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 SECRET = r"(?<=(?:token|secret|key|password) {0,2}[=:] {0,2}[\"']?)[0-9a-f]{32,64}(?![0-9a-f])"
 ANY = "|".join([EMAIL, SECRET, IP_ADDRESS, DATE, SOCIAL_SECURITY, PHONE, CARD])
-#: What a text must hold for any format to match.
-HINT = r"@|\d{3}|\d\.\d|[0-9a-f]{32}"
+#: What a text must hold for any format to match: all but addresses with an @ and secrets have two digits with one separator between them at most.
+HINT = r"@|\d[ .-]?\d|[0-9a-f]{32}"
 
 # Days from 1900 to 2099, the dates that DATE finds: 17 * 4297.
 FIRST_DAY, DAY_SIZES = "1900-01-01", (17, 4297)

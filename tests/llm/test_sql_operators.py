@@ -37,6 +37,11 @@ def test_formats_stay_and_equal_values_stay_linked(texts):
     assert replaced(texts, ["pay 4111111111111111!"]) == [card] != replaced(texts, ["pay 4111111111111111!"], "other")
 
 
+def test_short_texts_with_one_value_are_not_skipped(texts):
+    values = ["Appelez le +33 6 12 34 56 78 demain.", "41 11-11 11-11 11-11 11", "a@example.com", "1.2.3.4", "1987-02-28", "123-45-6789", "(743) 555-3824", "key=" + "abcdef" * 6]
+    assert all(a != b for a, b in zip(replaced(texts, values), values))
+
+
 def test_what_is_not_valid_stays(texts):
     same = ["", None, "no data at all", "4111111111111112", "999.1.1.1", "version 2.0.", "on 1987-02-29", "666-12-1234", "1 2 3", "x" * 100_000 + " 17"]
     assert replaced(texts, same) == same
