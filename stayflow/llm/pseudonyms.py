@@ -27,8 +27,11 @@ DATE = r"(?<!\d)(?:19|20)\d\d-\d\d-\d\d(?!\d)"
 SOCIAL_SECURITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d){7,11}(?!\d)|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+# Card numbers as they are printed, from every group of digits on: others may stand before or after them.
+PRINTED_CARDS = [rf"(?<!\d)(?=(?:[3-6]|2[2-7])\d)(?=({groups})(?!\d))" for groups in (
+    r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}[ -]\d{1,3}")]
 SECRET = r"(?<=(?:token|secret|key|password) {0,2}[=:] {0,2}[\"']?)[0-9a-f]{32,64}(?![0-9a-f])"
-ANY = "|".join([EMAIL, SECRET, IP_ADDRESS, DATE, SOCIAL_SECURITY, PHONE, CARD])
+ANY = "|".join([EMAIL, SECRET, IP_ADDRESS, DATE, SOCIAL_SECURITY, PHONE])  # cards are looked for between these
 #: What a text must hold for any format to match: all but addresses with an @ and secrets have two digits with one separator between them at most.
 HINT = r"@|\d[ .-]?\d|[0-9a-f]{32}"
 
@@ -95,6 +98,13 @@ def _refilled(form: Column, digits: Column) -> Column:
         F.struct(F.concat(s["s"], c).alias("s"), s["i"].alias("i"))), lambda s: s["s"])
 
 
+def _replaced(text: Column, pattern: Column | str, found_by, between_by=lambda x: x) -> Column:
+    """`text` with `found_by` applied to what the pattern matches and `between_by` to what is between."""
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+    return F.array_join(F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)), lambda between, found: F.concat(
+        between_by(between), F.when(found.isNull(), "").otherwise(found_by(found)))), "")
+
+
 def _card(value: Column, key: str) -> Column:
     """The first digit (the network) stays, the last is the check digit of the others."""
 
@@ -102,7 +112,18 @@ def _card(value: Column, key: str) -> Column:
         body = F.concat(F.substring(digits, 1, 1), permuted_digits(digits.substr(F.lit(2), F.length(digits) - 2), key, "card"))
         return _bound(body, lambda b: F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(b, d.cast("string"))), lambda n: F.call_function("luhn_check", n))[0])
 
-    return _bound(F.regexp_replace(value, r"\D", ""), lambda d: F.when(F.call_function("luhn_check", d), _refilled(value, made(d))).otherwise(value))
+    return _bound(F.regexp_replace(value, r"\D", ""), lambda d: _refilled(value, made(d)))
+
+
+def _cards(text: Column, key: str) -> Column:
+    """`text` with pseudonyms for its card numbers, also where a run of digits holds more than the card."""
+    valid = lambda found: F.filter(found, lambda c: F.call_function("luhn_check", F.regexp_replace(c, r"\D", "")))
+    printed = valid(F.concat(*(F.regexp_extract_all(text, F.lit(p), F.lit(1)) for p in PRINTED_CARDS)))
+    others = valid(F.regexp_extract_all(text, F.lit(CARD), F.lit(0)))
+    cards = _bound(printed, lambda p: F.array_distinct(F.concat(p, F.filter(others, lambda c: ~F.exists(p, lambda x: F.contains(c, x))))))
+    replaced = _bound(cards, lambda c: F.when(F.size(c) == 0, text).otherwise(
+        _replaced(text, F.concat(F.lit(r"(?<!\d)(?:"), F.array_join(c, "|"), F.lit(r")(?!\d)")), lambda found: _card(found, key))))
+    return F.when(text.rlike(CARD), replaced).otherwise(text)
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -147,11 +168,11 @@ def _email(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of a text that matches one of the formats; the text itself if it isn't valid."""
+    """The pseudonym of a text that matches one of the formats in `ANY`; the text itself if it isn't valid."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (F.when(F.instr(value, "@") > 0, _email(value, key)).when(value.rlike("^[0-9a-f]{32,64}$"), permuted_text(value, ["0123456789abcdef"], key, "secret"))
             .when(whole(IP_ADDRESS), _ip_address(value, key)).when(whole(DATE), _date(value, key))
-            .when(whole(SOCIAL_SECURITY), _social_security(value, key)).when(whole(PHONE), _phone(value, key)).otherwise(_card(value, key)))
+            .when(whole(SOCIAL_SECURITY), _social_security(value, key)).otherwise(_phone(value, key)))
 
 
 def pseudonymise(documents: DataFrame, text_col: str = "text", key: str | None = None) -> DataFrame:
@@ -162,8 +183,7 @@ def pseudonymise(documents: DataFrame, text_col: str = "text", key: str | None =
     """
     key = key or documents.sparkSession.conf.get(KEY_SETTING, DEFAULT_KEY)
     text = F.col(text_col)
-    replaced = F.array_join(F.zip_with(F.split(text, ANY, -1), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)),
-                                       lambda between, found: F.concat(between, F.when(found.isNull(), "").otherwise(pseudonym(found, key)))), "")
+    replaced = _replaced(text, ANY, lambda found: pseudonym(found, key), lambda between: _cards(between, key))
     return documents.withColumn(text_col, F.when(text.rlike(HINT), replaced).otherwise(text))
 
 

@@ -42,6 +42,19 @@ def test_short_texts_with_one_value_are_not_skipped(texts):
     assert all(a != b for a, b in zip(replaced(texts, values), values))
 
 
+def test_cards_are_found_among_other_digits(texts):
+    card, amex = (t for t in replaced(texts, ["4111 1111 1111 1111", "3782 822463 10005"]))
+    assert card != "4111 1111 1111 1111" and amex != "3782 822463 10005"
+    whole = card.replace(" ", "")
+    around = ["{} 12/27", "{} 123", "12/27 {}", "2027 {} 123", "no. 7 {} 1234 5", "{0} {0} 99"]
+    assert replaced(texts, [a.format("4111 1111 1111 1111") for a in around]) == [a.format(card) for a in around]
+    assert replaced(texts, [a.format("4111111111111111") for a in around]) == [a.format(whole) for a in around]
+    assert replaced(texts, ["3782 822463 10005 1234"]) == [f"{amex} 1234"]
+    long = "6304 5060 0000 0000 00"  # 19 digits with the last one, which is the check digit
+    last = next(d for d in "0123456789" if luhn(long.replace(" ", "") + d))
+    assert replaced(texts, [f"{long}{last}"])[0][:19] != long[:19]
+
+
 def test_what_is_not_valid_stays(texts):
     same = ["", None, "no data at all", "4111111111111112", "999.1.1.1", "version 2.0.", "on 1987-02-29", "666-12-1234", "1 2 3", "x" * 100_000 + " 17"]
     assert replaced(texts, same) == same
