@@ -30,10 +30,10 @@ CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 # Card numbers as they are printed, from every group of digits on: others may stand before or after them.
 PRINTED_CARDS = [rf"(?<!\d)(?=(?:[3-6]|2[2-7])\d)(?=({groups})(?!\d))" for groups in (
     r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}[ -]\d{1,3}")]
-SECRET = r"(?<=(?:token|secret|key|password) {0,2}[=:] {0,2}[\"']?)[0-9a-f]{32,64}(?![0-9a-f])"
+SECRET = r"(?<=(?i:token|secret|key|password) {0,2}[=:] {0,2}[\"']?)[0-9A-Fa-f]{32,64}(?![0-9A-Fa-f])"
 ANY = "|".join([EMAIL, SECRET, IP_ADDRESS, DATE, SOCIAL_SECURITY, PHONE])  # cards are looked for between these
 #: What a text must hold for any format to match: all but addresses with an @ and secrets have two digits with one separator between them at most.
-HINT = r"@|\d[ .-]?\d|[0-9a-f]{32}"
+HINT = r"@|\d[ .-]?\d|[0-9A-Fa-f]{32}"
 
 # Days from 1900 to 2099, the dates that DATE finds: 17 * 4297.
 FIRST_DAY, DAY_SIZES = "1900-01-01", (17, 4297)
@@ -167,10 +167,16 @@ def _email(value: Column, key: str) -> Column:
     return F.concat(permuted_text(name, [LETTERS, LETTERS.upper(), DIGITS], key, "email"), F.lit("@"), F.substring_index(value, "@", -1))
 
 
+def _secret(value: Column, key: str) -> Column:
+    """Hex digits in the case they had: the same secret in upper case gets the same pseudonym in upper case. If cases are mixed, each letter keeps its own."""
+    lower = permuted_text(F.lower(value), ["0123456789abcdef"], key, "secret")
+    return F.when(value == F.lower(value), lower).when(value == F.upper(value), F.upper(lower)).otherwise(permuted_text(value, ["abcdef", "ABCDEF", DIGITS], key, "secret"))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of a text that matches one of the formats in `ANY`; the text itself if it isn't valid."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
-    return (F.when(F.instr(value, "@") > 0, _email(value, key)).when(value.rlike("^[0-9a-f]{32,64}$"), permuted_text(value, ["0123456789abcdef"], key, "secret"))
+    return (F.when(F.instr(value, "@") > 0, _email(value, key)).when(value.rlike("^[0-9A-Fa-f]{32,64}$"), _secret(value, key))
             .when(whole(IP_ADDRESS), _ip_address(value, key)).when(whole(DATE), _date(value, key))
             .when(whole(SOCIAL_SECURITY), _social_security(value, key)).otherwise(_phone(value, key)))
 

@@ -55,6 +55,14 @@ def test_cards_are_found_among_other_digits(texts):
     assert replaced(texts, [f"{long}{last}"])[0][:19] != long[:19]
 
 
+def test_secrets_are_found_in_either_case(texts):
+    secret = "f33e61083db5dbdf4bd2369d2f80176e57f7fda2"
+    lower, upper, mixed = replaced(texts, [f"token = {secret}", f"TOKEN = {secret.upper()}", f"Api_Key: {secret[:20]}{secret[20:].upper()}"])
+    assert lower != f"token = {secret}" and upper == lower.upper()
+    assert mixed[:9] == "Api_Key: " and len(mixed) == 49 and mixed[9:29] != secret[:20] and mixed[29:] != secret[20:].upper()
+    assert mixed[9:29].islower() and mixed[29:].isupper()
+
+
 def test_what_is_not_valid_stays(texts):
     same = ["", None, "no data at all", "4111111111111112", "999.1.1.1", "version 2.0.", "on 1987-02-29", "666-12-1234", "1 2 3", "x" * 100_000 + " 17"]
     assert replaced(texts, same) == same
