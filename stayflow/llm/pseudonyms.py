@@ -23,7 +23,7 @@ ROUNDS = 10
 # Formats of personal data.  What they match is validated before it is replaced.
 EMAIL = r"(?<![\w.+-])[\w.+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 IP_ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-DATE = r"(?<!\d)(?:19|20)\d\d-\d\d-\d\d(?!\d)"
+DATE = "|".join([r"(?<!\d)(?:19|20)\d\d-\d\d-\d\d(?!\d)", *(rf"(?<!\d)(?<!\d{mark})\d\d?{mark}\d\d?{mark}(?:19|20)\d\d(?!{mark}?\d)" for mark in (r"\.", "/", "-"))])
 SOCIAL_SECURITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d){7,11}(?!\d)|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
@@ -37,6 +37,8 @@ HINT = r"@|\d[ .-]?\d|[0-9A-Fa-f]{32}"
 
 # Days from 1900 to 2099, the dates that DATE finds: 17 * 4297.
 FIRST_DAY, DAY_SIZES = "1900-01-01", (17, 4297)
+#: Two of five moves miss the days after the 12th, so this many in a row never do.
+MOST_MOVES = 60
 LETTERS, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
 
 
@@ -152,13 +154,31 @@ def _ip_address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    size = DAY_SIZES[1]
+    """The day is permuted and written as before: year first, day first, or month first where only that is a date.
 
-    def made(day: Column) -> Column:
-        pair = permuted(F.floor(day / size), day % size, DAY_SIZES, key, "date")
-        return _bound(pair, lambda p: F.date_add(F.lit(FIRST_DAY).cast("date"), (p["l"] * size + p["r"]).cast("int")).cast("string"))
+    Dates of the last kind are permuted among themselves: others would read as day first.
+    """
+    size, first = DAY_SIZES[1], F.lit(FIRST_DAY).cast("date")
+    parts, mark = F.split(value, r"\D"), F.regexp_extract(value, r"\D", 0)
+
+    def date(year: int, month: int, day: int) -> Column:
+        return F.try_to_timestamp(F.concat_ws("-", parts[year], F.lpad(parts[month], 2, "0"), F.lpad(parts[day], 2, "0")), F.lit("yyyy-MM-dd")).cast("date")
+
+    def moved(date: Column) -> Column:
+        return _bound(F.datediff(date, first), lambda day: _bound(permuted(F.floor(day / size), day % size, DAY_SIZES, key, "date"), lambda p: F.date_add(first, (p["l"] * size + p["r"]).cast("int"))))
+
+    def number(n: Column) -> Column:
+        return F.when(value.rlike(r"\b\d\b"), n.cast("string")).otherwise(F.lpad(n.cast("string"), 2, "0"))
+
+    def made(d: Column) -> Column:
+        moves = F.sequence(F.lit(1), F.when(d["order"] == "month", MOST_MOVES).otherwise(1))
+        new = F.aggregate(moves, d["date"], lambda x, i: F.when((i > 1) & (F.dayofmonth(x) > 12), x).otherwise(moved(x)))
+        return _bound(new, lambda n: F.when(d["order"] == "year", n.cast("string")).when(d["order"] == "day", F.concat(number(F.dayofmonth(n)), mark, number(F.month(n)), mark, F.year(n).cast("string")))
+                      .otherwise(F.concat(number(F.month(n)), mark, number(F.dayofmonth(n)), mark, F.year(n).cast("string"))))
 
-    return F.coalesce(_bound(F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date")), lambda d: F.when(d.isNotNull(), made(d))), value)
+    read = lambda order, d: F.struct(F.lit(order).alias("order"), d.alias("date"))
+    found = F.when(F.length(parts[0]) == 4, read("year", date(0, 1, 2))).when(date(2, 1, 0).isNotNull(), read("day", date(2, 1, 0))).otherwise(read("month", date(2, 0, 1)))
+    return _bound(found, lambda d: F.when(d["date"].isNull(), value).otherwise(made(d)))
 
 
 def _email(value: Column, key: str) -> Column:

@@ -63,6 +63,18 @@ def test_secrets_are_found_in_either_case(texts):
     assert mixed[9:29].islower() and mixed[29:].isupper()
 
 
+def test_dates_are_written_as_before(texts):
+    iso, dots, slashes, dashes, short = replaced(texts, ["1985-03-12", "am 12.03.1985.", "le 12/03/1985, puis", "12-03-1985", "2.3.1985"])
+    year, month, day = iso.split("-")
+    assert iso != "1985-03-12" and (dots, slashes, dashes) == (f"am {day}.{month}.{year}.", f"le {day}/{month}/{year}, puis", f"{day}-{month}-{year}")
+    assert short == ".".join(str(int(x)) for x in reversed(replaced(texts, ["1985-03-02"])[0].split("-")))
+    american = [f"{m:02}/{d}/{y}" for y in (1985, 2010) for m in (1, 6, 12) for d in range(13, 31)]
+    got = replaced(texts, american)
+    assert len(set(got)) == len(american) and all(1 <= int(g[:2]) <= 12 < int(g[3:5]) for g in got) and not set(got) & set(american[:1])
+    same = ["31.02.1985", "25/25/1985", "version 1.2.3.1985", "12.03/1985"]
+    assert replaced(texts, same) == same
+
+
 def test_what_is_not_valid_stays(texts):
     same = ["", None, "no data at all", "4111111111111112", "999.1.1.1", "version 2.0.", "on 1987-02-29", "666-12-1234", "1 2 3", "x" * 100_000 + " 17"]
     assert replaced(texts, same) == same
