@@ -10,6 +10,7 @@ compared.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,21 @@ from stayflow.llm.arrow_text import byte_table, mix, run_hashes, runs, text_bloc
 
 LEAST_DICE = 0.8
 
-# Notices and texts of common licenses (SPDX identifier, text).
-TEMPLATES = [
+
+def _gnu_notices(license: str, name: str, version: str, mark: str, short: str) -> list[tuple[str, str]]:
+    """The notices that the Free Software Foundation proposes for the heads of files, with and without the warranty."""
+    found = [(license, f"This work is licensed under the GNU {name}, version {version}."), (license, f"Licensed under the {short}.")]
+    for work in ("program", "library"):
+        terms = f"This {work} is free software{mark} you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software Foundation"
+        warranty = (f"This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. "
+                    f"See the GNU {name} for more details. You should have received a copy of the GNU {name} along with this {work}. If not, see <https://www.gnu.org/licenses/>.")
+        for which in (f", either version {version} of the License, or (at your option) any later version.", f", version {version} of the License."):
+            found += [(license, terms + which), (license, f"{terms}{which} {warranty}")]
+    return found
+
+
+# Notices of common licenses (SPDX identifier, text).  What several licenses share word for word isn't one: it can't tell them apart.
+NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
@@ -32,13 +46,22 @@ TEMPLATES = [
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    *_gnu_notices("GPL-3.0", "General Public License", "3", ":", "GPL-3.0"),
+    *_gnu_notices("GPL-2.0", "General Public License", "2", ";", "GPL-2.0"),
+    *_gnu_notices("LGPL-3.0", "Lesser General Public License", "3", ":", "LGPL-3.0"),
+    *_gnu_notices("LGPL-2.1", "Lesser General Public License", "2.1", ";", "LGPL-2.1"),
+    *_gnu_notices("LGPL-2.0", "Library General Public License", "2", ";", "LGPL-2.0"),
+    *_gnu_notices("AGPL-3.0", "Affero General Public License", "3", ":", "AGPL-3.0"),
 ]
+#: Notices, and whole texts from files named after their licenses.
+TEMPLATES = NOTICES + [(file.stem, file.read_text(encoding="utf-8")) for file in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
 
 _WORD = byte_table([*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)])
 
@@ -101,12 +124,16 @@ def scan_licenses(documents: DataFrame, templates: list[tuple[str, str]] | None
             first, last = np.searchsorted(starts, passages[:, 0]), np.searchsorted(ends, passages[:, 1], "right")
             low, high = np.searchsorted(hits, first), np.searchsorted(hits, last)
             found = []
-            # Fewer hits than the smallest template needs, or more pairs than repetition could explain: nothing to compare.
-            for i in np.flatnonzero(high - low >= max(1, sizes.min(initial=1) * ratio)).tolist():
+            # Fewer hits than any template needs, or more pairs than repetition could explain: nothing to compare.
+            enough = np.zeros(len(passages), bool)
+            for held, size in zip(holds, sizes):
+                count = np.append(0, np.cumsum(held[at]))
+                enough |= count[high] - count[low] >= max(1, size * ratio)
+            for i in np.flatnonzero(enough).tolist():
                 size = len(np.unique(pairs[first[i]:last[i]])) if last[i] - first[i] <= 4 * sizes.max() else last[i] - first[i]
                 near = np.flatnonzero((sizes >= size * ratio) & (sizes * ratio <= size))
                 if len(near):
-                    dice = 2 * holds[near][:, np.unique(at[low[i]:high[i]])].sum(1) / (size + sizes[near])
+                    dice = 2 * holds[np.ix_(near, np.unique(at[low[i]:high[i]]))].sum(1) / (size + sizes[near])
                     if dice.max() >= least_dice:
                         found.append((i, near[dice.argmax()], dice.max()))
             which = np.array([i for i, _, _ in found], int)

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from stayflow.llm.licenses import scan_licenses
+from stayflow.llm.licenses import TEMPLATES, scan_licenses
 from stayflow.llm.nearest import nearest_vectors, rotated
 from stayflow.llm.token_files import count_tokens
 
@@ -58,6 +58,20 @@ def test_notices_and_texts_are_found(texts):
     assert scan_licenses(texts(rows), templates=[]).count() == 0
 
 
+def test_related_licenses_are_told_apart(texts):
+    notice = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; "
+              "either version {} of the License, or (at your option) any later version.")
+    rows = [("GPL-2.0", notice.format("program", "General Public License", 2)), ("GPL-3.0", notice.format("program", "General Public License", 3)),
+            ("AGPL-3.0", notice.format("program", "Affero General Public License", 3)), ("LGPL-2.1", notice.format("library", "Lesser General Public License", 2.1)),
+            ("LGPL-3.0", notice.format("program", "Lesser General Public License", 3))]
+    rows += [(name, text) for name, text in TEMPLATES if len(text) > 1000]
+    best = {}
+    for r in scan_licenses(texts([(i, text) for i, (_, text) in enumerate(rows)])).collect():
+        best[r.doc_id] = max(best.get(r.doc_id, (0, 0, "")), (r.dice, r.end - r.start, r.license))
+    assert [best[i][2] for i in range(len(rows))] == [name for name, _ in rows]
+    assert {"BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "AGPL-3.0"} <= {name for name, _ in rows[5:]}
+
+
 def test_documents_run_across_files(spark, tmp_path):
     files = [[1, 2, 9, 3], [4], [], [9, 9, 5], [6, 9], [7]]
     for i, ids in enumerate(files):
