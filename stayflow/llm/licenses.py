@@ -4,7 +4,8 @@ Lines, paragraphs and whole texts are compared with license templates by the
 Dice coefficient over their distinct word bigrams: twice the shared ones over
 the sum of both counts.  A passage can only reach the threshold for templates
 of a similar size, so most templates drop out by size before anything is
-compared.
+compared.  Licenses that fill none of these are found in windows as long as a
+template, where many of its bigrams stand together.
 """
 
 from __future__ import annotations
@@ -78,8 +79,11 @@ def _bigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _passages(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Distinct (start, end) of lines, paragraphs and whole texts."""
-    line = runs(data, offsets, ~byte_table(b"\n\r"))
+    """Distinct (start, end) of lines, paragraphs and whole texts.  Lines without words, such as a lone comment sign, count as empty."""
+    starts, ends, _ = runs(data, offsets, ~byte_table(b"\n\r"))
+    words = np.append(0, np.cumsum(_WORD[data]))
+    filled = words[ends] > words[starts]
+    line = starts[filled], ends[filled], np.searchsorted(starts[filled], offsets)
     blank = line[1][:-1] + 1 < line[0][1:] if len(line[0]) else np.zeros(0, bool)  # more than one line break follows
     first = np.zeros(len(line[0]), bool)
     first[line[2][:-1][line[2][:-1] < len(first)]] = True
@@ -91,20 +95,40 @@ def _passages(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(parts), axis=0)
 
 
+def _windows(places: np.ndarray, stops: np.ndarray, length: int, least: float) -> Iterator[tuple[int, int, int]]:
+    """Windows of `length` pairs with at least `least` of `places`: the first and last of these, and the window's end.
+
+    `stops` has the end of each place's document.  Of windows that begin within one another, the one with the most places counts.
+    """
+    stop = np.minimum(places + length, stops)
+    until = np.searchsorted(places, stop)
+    count = until - np.arange(len(places))
+    starts = np.flatnonzero(count >= least)
+    i = 0
+    while i < len(starts):
+        rivals = starts[i:np.searchsorted(starts, until[starts[i]])]
+        best = rivals[count[rivals].argmax()]
+        yield int(places[best]), int(places[until[best] - 1]), int(stop[best])
+        i = np.searchsorted(starts, until[best])
+
+
 def scan_licenses(documents: DataFrame, templates: list[tuple[str, str]] | None = None, id_col: str = "doc_id", text_col: str = "text",
                   least_dice: float = LEAST_DICE) -> DataFrame:
     """One row for each passage of a document that matches a license: its best template's license, `dice`, start and end.
 
     Places are bytes of the lower-case UTF-8 text.  Words are runs of letters
     and digits, in lower case.  Of templates with equal scores the first one
-    counts; of passages within one another that match the same license, each
-    has a row.  NULL and empty texts have none.
+    counts; of lines, paragraphs and texts within one another that match the
+    same license, each has a row.  Windows have one for what these leave over.
+    NULL and empty texts have none.
     """
     templates = TEMPLATES if templates is None else templates
-    sets = []
+    sets, lengths = [], []
     for _, text in templates:
         raw = np.frombuffer(text.lower().encode(), np.uint8)
-        sets.append(np.unique(_bigrams(raw, np.array([0, len(raw)]))[0]))
+        bigrams = _bigrams(raw, np.array([0, len(raw)]))[0]
+        sets.append(np.unique(bigrams))
+        lengths.append(len(bigrams))
     sizes = np.array([len(s) for s in sets], float)
     known = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]))
     holds = np.array([np.isin(known, s) for s in sets], bool).reshape(len(sets), len(known))
@@ -124,23 +148,47 @@ def scan_licenses(documents: DataFrame, templates: list[tuple[str, str]] | None
             first, last = np.searchsorted(starts, passages[:, 0]), np.searchsorted(ends, passages[:, 1], "right")
             low, high = np.searchsorted(hits, first), np.searchsorted(hits, last)
             found = []
+
+            def best(first: int, last: int, low: int, high: int) -> tuple[int, float]:
+                """The best template of the pairs from first to last, with the hits from low to high in them, and its score."""
+                size = len(np.unique(pairs[first:last])) if last - first <= 4 * sizes.max() else last - first
+                near = np.flatnonzero((sizes >= size * ratio) & (sizes * ratio <= size))
+                if not len(near):
+                    return 0, 0.0
+                dice = 2 * holds[np.ix_(near, np.unique(at[low:high]))].sum(1) / (size + sizes[near])
+                return int(near[dice.argmax()]), float(dice.max())
+
             # Fewer hits than any template needs, or more pairs than repetition could explain: nothing to compare.
-            enough = np.zeros(len(passages), bool)
+            enough, taken = np.zeros(len(passages), bool), np.zeros(len(hits), bool)
             for held, size in zip(holds, sizes):
                 count = np.append(0, np.cumsum(held[at]))
                 enough |= count[high] - count[low] >= max(1, size * ratio)
             for i in np.flatnonzero(enough).tolist():
-                size = len(np.unique(pairs[first[i]:last[i]])) if last[i] - first[i] <= 4 * sizes.max() else last[i] - first[i]
-                near = np.flatnonzero((sizes >= size * ratio) & (sizes * ratio <= size))
-                if len(near):
-                    dice = 2 * holds[np.ix_(near, np.unique(at[low[i]:high[i]]))].sum(1) / (size + sizes[near])
-                    if dice.max() >= least_dice:
-                        found.append((i, near[dice.argmax()], dice.max()))
-            which = np.array([i for i, _, _ in found], int)
-            doc = np.searchsorted(offsets, passages[which, 0], "right") - 1
+                template, dice = best(first[i], last[i], low[i], high[i])
+                if dice >= least_dice:
+                    found.append((*passages[i], template, dice))
+                    taken[low[i]:high[i]] |= holds[template, at[low[i]:high[i]]]
+
+            edges = np.searchsorted(starts, offsets)
+            stops = edges[np.searchsorted(edges, hits, "right")] if len(hits) else hits
+            windows = []
+            for held, size, length in zip(holds, sizes, lengths):
+                free = held[at] & ~taken
+                for begin, end, stop in _windows(hits[free], stops[free], length, max(1, size * ratio)):
+                    a, b = np.searchsorted(hits, (begin, stop))
+                    template, dice = best(begin, stop, a, b)
+                    if dice >= least_dice:
+                        windows.append((dice, end - begin, begin, end, template, a, b))
+            for dice, _, begin, end, template, a, b in sorted(windows, reverse=True):
+                held = holds[template, at[a:b]]
+                if (held & ~taken[a:b]).sum() >= sizes[template] * ratio:
+                    taken[a:b] |= held
+                    found.append((starts[begin], ends[end], template, dice))
+            begins, finishes = (np.array([f[k] for f in found], np.int64) for k in (0, 1))
+            doc = np.searchsorted(offsets, begins, "right") - 1
             yield pa.RecordBatch.from_arrays(
-                [rows.column("_id").take(pa.array(doc)), names.take(pa.array([k for _, k, _ in found], pa.int64())), pa.array([d for _, _, d in found], pa.float64()),
-                 pa.array(passages[which, 0] - offsets[doc]), pa.array(passages[which, 1] - offsets[doc])], [id_col, "license", "dice", "start", "end"])
+                [rows.column("_id").take(pa.array(doc)), names.take(pa.array([f[2] for f in found], pa.int64())), pa.array([f[3] for f in found], pa.float64()),
+                 pa.array(begins - offsets[doc]), pa.array(finishes - offsets[doc])], [id_col, "license", "dice", "start", "end"])
 
     texts = documents.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     return texts.mapInArrow(run, f"`{id_col}` {texts.schema['_id'].dataType.simpleString()}, license string, dice double, start bigint, end bigint")

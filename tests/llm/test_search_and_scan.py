@@ -72,6 +72,22 @@ def test_related_licenses_are_told_apart(texts):
     assert {"BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "AGPL-3.0"} <= {name for name, _ in rows[5:]}
 
 
+def test_licenses_are_found_in_comments_and_prose(texts):
+    whole = dict(TEMPLATES)
+    gpl = next(text for name, text in TEMPLATES if name == "GPL-3.0" and "WARRANTY" in text)
+    apache = next(text for name, text in TEMPLATES if name == "Apache-2.0" and "may not use" in text)
+    code = "\n".join(f"value_{i} = compute(value_{i - 1}, {i})" for i in range(300))
+    header = lambda text, sign: "\n".join(f"{sign} {line}".rstrip() for line in text.splitlines())
+    wrapped = gpl.replace(". ", ".\n\n").replace(" the ", " the\n")
+    prose = "We wrote this tool for ourselves and now give it away. {} Questions are welcome, and so are stories about how it is used at your place."
+    rows = [("MIT", header("Copyright (c) 2020 Somebody\n\n" + whole["MIT"], "#") + "\n" + code), ("GPL-3.0", header(wrapped, " *") + "\n" + code),
+            ("Apache-2.0", prose.format(apache)), ("MIT", prose.format("It is released under the MIT License.")), (None, prose.format("It is licensed under the Apache License, Version 1.1.")), (None, code)]
+    got = {}
+    for r in scan_licenses(texts([(i, text) for i, (_, text) in enumerate(rows)])).collect():
+        got.setdefault(r.doc_id, set()).add(r.license)
+    assert got == {i: {name} for i, (name, _) in enumerate(rows) if name}
+
+
 def test_documents_run_across_files(spark, tmp_path):
     files = [[1, 2, 9, 3], [4], [], [9, 9, 5], [6, 9], [7]]
     for i, ids in enumerate(files):
