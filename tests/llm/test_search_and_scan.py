@@ -96,6 +96,20 @@ def test_documents_run_across_files(spark, tmp_path):
     assert got == [(0, 0, 2), (1, 3, 2), (2, 6, 0), (3, 7, 2), (4, 10, 1)]
 
 
+def test_files_larger_than_a_block(spark, tmp_path):
+    places = [5, 6, (1 << 26) - 1, 1 << 26, (1 << 30) + 70]  # of the separators, in a sparse file of over 2 GB
+    with open(tmp_path / "a b", "wb") as file:
+        for place in places:
+            file.seek(2 * place)
+            file.write(np.array([9], "<u2").tobytes())
+        file.truncate(2 * ((1 << 30) + 100))
+    (tmp_path / "c").write_bytes(np.array([1, 9, 2], "<u2").tobytes())
+    ends = [*places, (1 << 30) + 101, (1 << 30) + 103]
+    starts = [0, *(e + 1 for e in ends[:-1])]
+    got = sorted(tuple(r) for r in count_tokens(spark, str(tmp_path), 9).collect())
+    assert got == [(i, a, b - a) for i, (a, b) in enumerate(zip(starts, ends))]
+
+
 def test_random_streams_equal_a_plain_split(spark, tmp_path):
     rng = np.random.default_rng(4)
     for case in range(3):
@@ -106,5 +120,6 @@ def test_random_streams_equal_a_plain_split(spark, tmp_path):
         parts = " ".join(map(str, ids)).replace("11", "|").split("|")
         want = [len(p.split()) for p in parts]
         want = want[:-1] if want[-1] == 0 else want
-        got = [r.n_tokens for r in count_tokens(spark, str(folder), 11, "<u4").orderBy("document").collect()]
-        assert got == want
+        for size in (1 << 20, 999):
+            got = [r.n_tokens for r in count_tokens(spark, str(folder), 11, "<u4", size).orderBy("document").collect()]
+            assert got == want
