@@ -4,7 +4,7 @@ Each table turns all vectors by a pseudo-random rotation (three rounds of sign
 flips and a fast Hadamard transform) and puts each unit vector into the cell
 of the signed axis nearest to it.  A query looks into the cells of its several
 nearest axes in every table.  All vectors found there are compared exactly, in
-double precision.
+double precision.  A query that finds too few there is compared with all.
 
 Equal vectors are indexed once, with their smallest ids.  Cells are compared
 in blocks of bounded size, so a cell may hold any share of the vectors.
@@ -123,17 +123,28 @@ def nearest_vectors(vectors: DataFrame, is_query, id_col: str = "vec_id", vector
 
     kind = f"id bigint, vector {dict(index.dtypes)['vector']}, cell bigint"
     stored, asked = persist_shared(index.mapInArrow(_cells(tables, 1), kind)), persist_shared(queries.mapInArrow(_cells(tables, probes), kind))
-    blocks = (stored.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).alias("bs"))
-              .join(asked.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).alias("as")), "cell"))  # a row for each cell at most
-    asked, stored = _in_blocks(asked, "a", "b", blocks), _in_blocks(stored, "b", "a", blocks)
-    found = (asked.groupBy("cell", "a", "b").cogroup(stored.groupBy("cell", "a", "b"))
-             .applyInArrow(_compare(neighbours + 1), "query bigint, id bigint, score double").groupBy("query", "id").agg(F.max("score").alias("score")))
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
-    found = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= neighbours + 1)
-
-    # From first copies back to all rows.
     copies = few.join(first.select("same", "id"), "same").select("id", "vec_id")
-    found = found.select("query", "id", "score").join(copies, "id").withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))).where(F.col("place") <= neighbours + 1)
+
+    def compared(asked: DataFrame, stored: DataFrame) -> DataFrame:
+        """The best rows in the cells of each query, itself among them."""
+        blocks = (stored.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).alias("bs"))
+                  .join(asked.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).alias("as")), "cell"))  # a row for each cell at most
+        asked, stored = _in_blocks(asked, "a", "b", blocks), _in_blocks(stored, "b", "a", blocks)
+        found = (asked.groupBy("cell", "a", "b").cogroup(stored.groupBy("cell", "a", "b"))
+                 .applyInArrow(_compare(neighbours + 1), "query bigint, id bigint, score double").groupBy("query", "id").agg(F.max("score").alias("score")))
+        best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+        found = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= neighbours + 1)
+        # From first copies back to all rows.
+        return (found.select("query", "id", "score").join(copies, "id").withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")))
+                .where(F.col("place") <= neighbours + 1).select("query", "vec_id", "score"))
+
+    found = persist_shared(compared(asked, stored))
+    enough = found.groupBy("query").count().where(F.col("count") > neighbours).select(F.col("query").alias("id"))
+    short = persist_shared(queries.join(enough, "id", "left_anti").withColumn("cell", F.lit(0).cast("bigint")))
+    if not short.isEmpty():
+        everything = index.select(F.col("id").alias("id"), F.col("vector").alias("vector"), F.lit(0).cast("bigint").alias("cell"))  # columns apart from those of `short`
+        rest = compared(short, everything)
+        found = found.join(short.select(F.col("id").alias("query")), "query", "left_anti").union(rest)
     of = asking.join(first.select("same", F.col("id").alias("query")), "same").select("query", "query_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (of.join(found, "query").where("vec_id <> query_id").withColumn("rank", rank).where(F.col("rank") <= neighbours)

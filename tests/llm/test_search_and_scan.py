@@ -31,6 +31,16 @@ def test_most_true_neighbours_are_found(spark):
     assert np.mean([len(set(got[q]) & set(want[q])) / 20 for q in want]) >= 0.9
 
 
+def test_lists_are_only_short_when_the_table_is(spark):
+    for size in (50, 12):
+        points = np.random.default_rng(size).normal(size=(size, 24)).astype(np.float32)
+        rows = [(i, p.tolist()) for i, p in enumerate(points)]
+        got = {}
+        for r in nearest_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"), F.col("vec_id") % 2 == 0).orderBy("query_id", "rank").collect():
+            got.setdefault(r.query_id, []).append(r.vec_id)
+        assert {q: len(ids) for q, ids in got.items()} == {q: min(20, size - 1) for q in range(0, size, 2)}
+
+
 def test_copies_ties_and_odd_vectors(spark):
     rows = [(i, [1.0, 0.0, 0.0]) for i in range(60)] + [(100, [0.0, 1.0, 0.0]), (101, [0.9, 0.1, 0.0])]
     odd = [(200, None), (201, [0.0, 0.0, 0.0]), (202, [1.0, None, 0.0]), (203, [float("nan"), 0.0, 1.0]), (204, [float("inf"), 0.0, 1.0]), (205, [1.0]), (None, [1.0, 0.0, 0.0])]
