@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayflow.operators import capacity, reports
+from stayflow.operators import capacity, reports, transfers
 from stayflow.operators.stays import distinct_stays
 from stayflow.plans import scoring_jobs
 from stayflow.sources.tables import Tables
@@ -32,6 +32,24 @@ def daily_occupancy_history(spark: SparkSession, data_dir: str,
     return capacity.daily_occupancy_history(distinct_stays(t.admissions), t.care_units, first_day, last_day)
 
 
+def stay_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time spans in which each stay was assigned to a unit; they may overlap."""
+    t = Tables(spark, data_dir)
+    return transfers.unit_moves(t.admissions, t.transfers)
+
+
+def unit_transfer_census(spark: SparkSession, data_dir: str, first_day: dt.date = transfers.FIRST_DAY,
+                         last_day: dt.date = transfers.LAST_DAY) -> DataFrame:
+    """Stays in each unit at every midnight, following patients as they move."""
+    return transfers.unit_transfer_census(stay_moves(spark, data_dir), Tables(spark, data_dir).care_units, first_day, last_day)
+
+
+def daily_peak_occupancy(spark: SparkSession, data_dir: str, first_day: dt.date = transfers.FIRST_DAY,
+                         last_day: dt.date = transfers.LAST_DAY) -> DataFrame:
+    """The most beds in use at once on each day, when that was, and the hours over capacity."""
+    return transfers.daily_peak_occupancy(stay_moves(spark, data_dir), Tables(spark, data_dir).care_units, first_day, last_day)
+
+
 def _forecast_inputs(spark, data_dir, as_of):
     t = Tables(spark, data_dir)
     rows = scoring_jobs.unit_rows(spark, data_dir)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,6 +62,17 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_base(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A fresh folder like that of `shared_dir`, removed with its contents at the end of the block."""
+    path = shared_dir(spark, purpose)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
     """Keep the session's checkpoint directory; use `default` only when unset."""
     current = checkpoint_base(spark)

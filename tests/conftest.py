@@ -6,7 +6,7 @@ import pytest
 from stayflow.session import build_session, ensure_checkpoint_dir
 
 TABLES = ["patients", "admissions", "diagnoses_icd", "procedures_icd", "labevents", "chartevents",
-          "d_icd_diagnoses", "care_units", "chart_lines", "requests"]
+          "d_icd_diagnoses", "care_units", "chart_lines", "requests", "transfers"]
 
 
 def data_root() -> str:
