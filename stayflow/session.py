@@ -62,6 +62,12 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_base(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself in the same run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def scratch_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A fresh folder like that of `shared_dir`, removed with its contents at the end of the block."""
@@ -69,8 +75,7 @@ def scratch_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        delete_own_folder(spark, path)
 
 
 def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
