@@ -29,7 +29,7 @@ from pyspark.sql.window import Window
 
 from stayflow.llm.arrow_text import byte_table, mix, run_hashes, runs, text_blocks
 from stayflow.llm.rows import broadcast_if_short
-from stayflow.session import persist_shared, shared_dir
+from stayflow.session import persist_shared, scratch_dir
 
 SHARDS = 4
 LONGEST = 3
@@ -147,21 +147,22 @@ def count_phrases(shards: list[DataFrame], threshold: int = THRESHOLD, longest:
     """
     spark, cycle = shards[0].sparkSession, len(shards)
     reached = np.full((longest + 1, 1 << SLOT_BITS), NEVER, np.uint8)
-    frequent, folder = [], shared_dir(spark, "phrase-counts")
-    for step in range(longest * cycle):
-        table = spark.sparkContext.broadcast(reached)
-        _scan(shards[step % cycle], step, cycle, table, longest).write.partitionBy("length").parquet(f"{folder}/step={step}")
-        table.destroy()
-        counted = spark.read.schema("key bigint, count bigint, step int, length int").parquet(folder)
-        known = counted.where((F.col("step") == step) & (F.col("count") >= threshold) & F.col("length").between(1, longest - 1))
-        length, rest = divmod(step + 1, cycle)
-        if not rest:  # phrases of this length, and of no greater one, have now met every shard
-            complete = counted.where(F.col("length") == length if length > 1 else F.col("length") <= 1)
-            whole = persist_shared(complete.groupBy("length", "key").agg(F.sum("count").alias("count")).where((F.col("count") >= threshold) | (F.col("length") == 0)))
-            frequent.append(whole)
-            known = known.select("length", "key").unionByName(whole.where("length > 0").select("length", "key"))
-        if step + 1 < longest * cycle:
-            reached[_marked(known, longest) & (reached == NEVER)] = step
+    frequent = []
+    with scratch_dir(spark, "phrase-counts") as folder:
+        for step in range(longest * cycle):
+            table = spark.sparkContext.broadcast(reached)
+            _scan(shards[step % cycle], step, cycle, table, longest).write.partitionBy("length").parquet(f"{folder}/step={step}")
+            table.destroy()
+            counted = spark.read.schema("key bigint, count bigint, step int, length int").parquet(folder)
+            known = counted.where((F.col("step") == step) & (F.col("count") >= threshold) & F.col("length").between(1, longest - 1))
+            length, rest = divmod(step + 1, cycle)
+            if not rest:  # phrases of this length, and of no greater one, have now met every shard
+                complete = counted.where(F.col("length") == length if length > 1 else F.col("length") <= 1)
+                whole = persist_shared(complete.groupBy("length", "key").agg(F.sum("count").alias("count")).where((F.col("count") >= threshold) | (F.col("length") == 0)))
+                frequent.append(whole)
+                known = known.select("length", "key").unionByName(whole.where("length > 0").select("length", "key"))
+            if step + 1 < longest * cycle:
+                reached[_marked(known, longest) & (reached == NEVER)] = step
     counts = frequent[0]
     for more in frequent[1:]:
         counts = counts.unionByName(more)
