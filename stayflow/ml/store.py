@@ -26,14 +26,7 @@ from pyspark.sql import functions as F
 from stayflow.ml.preprocess import Preprocessor
 from stayflow.ml.quantile import QuantileBoostModel
 from stayflow.operators.scoring import ModelSet, standin_models
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+from stayflow.sources.sinks import read_text, write_text
 
 
 def signed_log(c):

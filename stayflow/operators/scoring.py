@@ -102,6 +102,11 @@ def _routed(df: DataFrame, models: ModelSet, to_specialist: Column,
             .drop("_spec", *columns.values()))
 
 
+def not_negative(col: str) -> Column:
+    """The value raised to 0; a missing one stays missing, so that failures can be counted."""
+    return F.when(F.col(col) < 0, F.lit(0.0)).otherwise(F.col(col))
+
+
 def score_routed(features: DataFrame, models: ModelSet, threshold: float = 40.0,
                  score_col: str = "saps_ii_score", actual_col: str = "length_of_stay_days") -> DataFrame:
     """P50 by route and the shared generalist P90, each raised to 0, plus the
@@ -112,8 +117,8 @@ def score_routed(features: DataFrame, models: ModelSet, threshold: float = 40.0,
         "subject_id", "hadm_id", "anchor_age", "gender", "admission_type", "insurance",
         "primary_diagnosis", categorize("primary_diagnosis", "serving").alias("diagnosis_category"),
         "saps_ii_score", "model_used",
-        F.greatest(F.lit(0.0), F.col("_p50")).alias("predicted_median_los"),
-        F.greatest(F.lit(0.0), F.col("_p90")).alias("predicted_p90_los"),
+        not_negative("_p50").alias("predicted_median_los"),
+        not_negative("_p90").alias("predicted_p90_los"),
         F.col(actual_col).alias("actual_los"),
         "procedure_count", "max_creatinine", "min_hemoglobin", "age_hr_interaction")
 
@@ -142,6 +147,16 @@ def score_intervals(features: DataFrame, models: ModelSet, routed: bool = True,
     return scored
 
 
+def failure_counts(p50: str = "predicted_median_los", p90: str = "predicted_p90_los", actual: str = "actual_los") -> list[Column]:
+    """Aggregates over scored rows: how many have no P50 or no P90, and the percentage with an actual stay up to the P90.
+
+    Attach them with `DataFrame.observe` to the write of the scores; they cost no further pass.
+    """
+    within = F.col(actual) <= nan_to_null(F.col(p90))
+    return [F.count_if(nan_to_null(F.col(p50)).isNull()).alias("failed_p50"), F.count_if(nan_to_null(F.col(p90)).isNull()).alias("failed_p90"),
+            (F.lit(100.0) * F.avg(within.cast("double"))).alias("p90_coverage")]
+
+
 def repair_failed_predictions(scored: DataFrame, cols=("predicted_median_los", "predicted_p90_los")) -> DataFrame:
     """Flag rows whose prediction is NULL, NaN or infinite and set it to 0.
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayflow.operators import quality
+from stayflow.session import shared_dir
+from stayflow.sources import csv_lines, refresh
+from stayflow.sources.table_store import TableStore
 from stayflow.sources.tables import RAW_TABLES, Tables
 
 
@@ -39,16 +42,24 @@ def approx_vital_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(quality.approx_value_percentiles(t.labevents, "labevents")))
 
 
-def load_chartevents_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    from stayflow.sources.csv_lines import load_chartevents_csv as load
-    return load(Tables(spark, data_dir).chart_lines)
+def load_chartevents_csv(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Chart events of all files without a bad line.
 
+    With `store_dir`, they also become the current chart events of that
+    store, next to a list of the rejected files.
+    """
+    lines = Tables(spark, data_dir).chart_lines
+    if store_dir is not None:
+        csv_lines.publish_chartevents(lines, TableStore(spark, store_dir))
+    return csv_lines.load_chartevents_csv(lines)
 
-def refresh_raw_tables(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """The validation report; with `target_dir`, passing tables are also replaced there."""
-    from stayflow.sources import refresh
+
+def refresh_raw_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Check all raw tables and store those that pass as new versions; one row per table.
+
+    `store_dir` holds the stored tables, a new folder under the shared work
+    folder by default.
+    """
     t = Tables(spark, data_dir)
-    tables = {name: t.get(name) for name in RAW_TABLES}
-    if target_dir is None:
-        return refresh.refresh_report(tables)
-    return refresh.refresh_raw_tables(tables, target_dir)
+    store = TableStore(spark, store_dir or shared_dir(spark, "raw-tables"))
+    return refresh.refresh_raw_tables({name: t.get(name) for name in RAW_TABLES}, store)

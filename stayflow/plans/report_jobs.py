@@ -10,14 +10,19 @@ scenarios.  No stay rows return to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayflow.operators import capacity, evaluation, reports, scoring
 from stayflow.plans import features
 from stayflow.session import shared_dir
+from stayflow.sources.csv_files import read_csv
 from stayflow.sources.sinks import write_if_rows, write_present_columns
 from stayflow.sources.tables import Tables
 
 REQUIRED_FEATURES = ("primary_diagnosis", "saps_ii_score")
+FEATURE_TYPES = {"subject_id": "bigint", "hadm_id": "bigint", "length_of_stay_days": "double", "anchor_age": "int", "procedure_count": "bigint",
+                 "max_creatinine": "double", "min_hemoglobin": "double", "age_hr_interaction": "double", "saps_ii_score": "int",
+                 "was_readmitted_in_30_days": "int"}
 PREDICTION_BASE = ["subject_id", "hadm_id", "anchor_age", "gender", "admission_type", "insurance",
                    "primary_diagnosis", "diagnosis_category", "saps_ii_score", "predicted_median_los",
                    "predicted_p90_los"]
@@ -33,8 +38,13 @@ def check_features(df: DataFrame, required=REQUIRED_FEATURES) -> DataFrame:
 
 
 def read_features(spark: SparkSession, path: str, required=REQUIRED_FEATURES) -> DataFrame:
-    """A feature CSV with a header (types inferred), checked for the required columns."""
-    return check_features(spark.read.csv(path, header=True, inferSchema=True), required)
+    """A feature CSV with a header, checked for the required columns.
+
+    Known columns get their types by name, so codes keep their leading zeros;
+    all others stay texts.
+    """
+    rows = check_features(read_csv(spark, path), required)
+    return rows.select(*[F.col(c).cast(FEATURE_TYPES.get(c, "string")).alias(c) for c in rows.columns])
 
 
 def predictions(feature_rows: DataFrame, models: scoring.ModelSet | None = None) -> DataFrame:

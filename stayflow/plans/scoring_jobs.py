@@ -7,7 +7,7 @@ makes routing, pricing and every report exactly checkable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.functions.diagnosis import categorize
@@ -16,7 +16,7 @@ from stayflow.ml.store import ModelStore, models_of
 from stayflow.operators import evaluation, reports, sampling, scoring
 from stayflow.plans import features
 from stayflow.plans.report_jobs import PREDICTION_BASE, PREDICTION_OPTIONAL
-from stayflow.session import persist_shared
+from stayflow.session import persist_shared, shared_dir
 from stayflow.sources.sinks import write_present_columns
 from stayflow.sources.tables import Tables
 
@@ -60,8 +60,31 @@ def score_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("length_of_stay_days").alias("actual_los"))
 
 
-def repair_failed_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.repair_failed_predictions(scored_stays(spark, data_dir))
+def write_scores(scored: DataFrame, out_dir: str) -> DataFrame:
+    """Repair failed predictions, write the rows to `scores` in `out_dir`, and return them as stored.
+
+    One row in `report` has the numbers of failed P50 and P90 predictions and
+    the P90's coverage with a verdict, all counted during the write.
+    """
+    out, seen = out_dir.rstrip("/"), Observation()
+    scoring.repair_failed_predictions(scored.observe(seen, *scoring.failure_counts())).write.parquet(f"{out}/scores")
+    spark, found = scored.sparkSession, seen.get
+    row = (found.get("failed_p50", 0), found.get("failed_p90", 0), found.get("p90_coverage"))
+    report = spark.createDataFrame([row], "failed_p50 bigint, failed_p90 bigint, p90_coverage double")
+    report.withColumn("p90_verdict", evaluation.p90_coverage_verdict(F.col("p90_coverage"))).write.parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/scores")
+
+
+def repair_failed_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
+    """Scores of every stay, 0 where a prediction failed; each row also has the batch's numbers of failures.
+
+    Scores and report are kept in `out_dir`, a new folder under the shared
+    work folder by default.
+    """
+    out = (out_dir or shared_dir(spark, "scores")).rstrip("/")
+    rows = write_scores(scored_stays(spark, data_dir, models_of(spark, model_dir)), out)
+    report = spark.read.parquet(f"{out}/report").first()
+    return rows.withColumns({"failed_p50": F.lit(report.failed_p50), "failed_p90": F.lit(report.failed_p90)})
 
 
 def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayflow.sources.table_store import TableStore
 
 CHART_COLUMNS = ("subject_id", "hadm_id", "stay_id", "caregiver_id", "charttime", "storetime",
                  "itemid", "value", "valuenum", "valueuom", "warning")
@@ -84,15 +85,11 @@ def load_chartevents_csv(lines: DataFrame) -> DataFrame:
             .select(*CHART_COLUMNS, "file_name"))
 
 
-def replace_chartevents_from_csv(lines: DataFrame, target: str) -> DataFrame:
-    """Validate every file, then overwrite the stored chart events with the loaded rows.
+def publish_chartevents(lines: DataFrame, store: TableStore) -> DataFrame:
+    """Validate every file, then make the loaded rows the store's current chart events.
 
-    Returns the rejected files.  The target is written only after the
-    validation pass has completed.
+    Returns the rejected files; the list is also stored, as `rejected_chart_files`.
     """
-    from stayflow.session import shared_dir
-    spark = lines.sparkSession
-    report_path = shared_dir(spark, "rejected-chart-files")
-    rejected_files(parse_chart_lines(lines)).write.parquet(report_path)
-    load_chartevents_csv(lines).drop("file_name").write.mode("overwrite").parquet(target)
-    return spark.read.parquet(report_path)
+    rejected = rejected_files(parse_chart_lines(lines))
+    store.publish({"rejected_chart_files": rejected, "chartevents": load_chartevents_csv(lines).drop("file_name")})
+    return store.read("rejected_chart_files")

@@ -1,23 +1,26 @@
 """Validated full refresh of the raw clinical tables.
 
-Each table is checked alone: every declared column present with its
-declared type, and no NULL in a NOT NULL column.  A passing table replaces
-its stored copy in full; a failing one leaves the stored copy untouched.
-Validation runs as its own action before any overwrite starts.  Replacing
-the stored copy is the purpose of this job, so it is the one place (with the
-chart-event replacement) where an existing table under the given folder is
-overwritten.
+Each table is checked alone: every declared column present with its declared
+type, no NULL in a NOT NULL column, and no record that could not be read.
+Tables are checked while they are written to a new version, in one pass.
+Those that pass become current together; of the others the stored copy stays
+in use.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from stayflow.session import delete_own_folder
+from stayflow.sources.csv_files import BAD_RECORD
+from stayflow.sources.table_store import TableStore, new_version
 from stayflow.sources.tables import NOT_NULL, RAW_SCHEMAS
 
+REPORT_SCHEMA = "table_name string, rows_read bigint, null_violations bigint, passed boolean, rows_written bigint"
+
 
 def schema_problems(df: DataFrame, table: str) -> list[str]:
     present = {f.name: f.dataType for f in df.schema.fields}
@@ -31,31 +34,32 @@ def schema_problems(df: DataFrame, table: str) -> list[str]:
     return problems
 
 
-def validate_table(df: DataFrame, table: str) -> DataFrame:
-    """One row: table_name, rows_read, null_violations, passed, rows_written."""
-    schema_ok = not schema_problems(df, table)
-    cols = [c for c in NOT_NULL[table] if c in df.columns]
-    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols]) if cols else F.lit(False)
-    stats = df.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(any_null).alias("null_violations"))
-    passed = F.lit(schema_ok) & (F.col("null_violations") == 0)
-    return stats.select(F.lit(table).alias("table_name"), "rows_read", "null_violations",
-                        passed.alias("passed"),
-                        F.when(passed, F.col("rows_read")).otherwise(F.lit(0)).cast("long").alias("rows_written"))
-
-
-def refresh_report(tables: dict[str, DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), [validate_table(df, t) for t, df in tables.items()])
-
+def _checks(df: DataFrame, table: str) -> list[Column]:
+    """Number of rows, and of those with a NULL where none may be or that could not be read."""
+    broken = [F.col(c).isNull() for c in NOT_NULL[table] if c in df.columns]
+    if BAD_RECORD in df.columns:
+        broken.append(F.col(BAD_RECORD).isNotNull())
+    return [F.count(F.lit(1)).alias("rows"), F.count_if(reduce(lambda a, b: a | b, broken, F.lit(False))).alias("violations")]
 
-def refresh_raw_tables(tables: dict[str, DataFrame], target_dir: str) -> DataFrame:
-    """Validate each table, then overwrite the stored copy of each passing one.
 
-    Returns the validation report as written.  The report is computed (one
-    small action) before any table is replaced.
-    """
-    spark = next(iter(tables.values())).sparkSession
-    report = refresh_report(tables).collect()  # one row per table
-    for row in report:
-        if row.passed:
-            tables[row.table_name].write.mode("overwrite").parquet(f"{target_dir.rstrip('/')}/{row.table_name}.parquet")
-    return spark.createDataFrame(report, refresh_report(tables).schema)
+def refresh_raw_tables(tables: dict[str, DataFrame], store: TableStore) -> DataFrame:
+    """Store each table that passes as its new current version; one row per table says what happened."""
+    version, report, passed = new_version(), [], {}
+    for name, rows in tables.items():
+        if schema_problems(rows, name):
+            found = rows.agg(*_checks(rows, name)).first().asDict()
+            fits = False
+        else:
+            seen, folder = Observation(), store.folder(name, version)
+            rows.observe(seen, *_checks(rows, name)).drop(BAD_RECORD).write.parquet(folder)
+            found = seen.get
+            fits = not found.get("violations")
+            if fits:
+                passed[name] = version
+            else:
+                delete_own_folder(store.spark, folder)
+        count = found.get("rows", 0)  # nothing is observed in a table without partitions
+        report.append((name, count, found.get("violations", 0), fits, count if fits else 0))
+    if passed:
+        store.point_to(passed)
+    return store.spark.createDataFrame(report, REPORT_SCHEMA)

@@ -6,7 +6,18 @@ error, so no earlier result is deleted by mistake.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from stayflow.sources.csv_files import write_csv
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """A new folder with one small text file."""
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    return "\n".join(r.value for r in spark.read.text(path).collect())
 
 
 def export_features(df: DataFrame, path: str, fmt: str = "csv") -> bool:
@@ -16,11 +27,10 @@ def export_features(df: DataFrame, path: str, fmt: str = "csv") -> bool:
     """
     if df.isEmpty():
         return False
-    writer = df.write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        write_csv(df, path)
     elif fmt == "parquet":
-        writer.parquet(path)
+        df.write.mode("errorifexists").parquet(path)
     else:
         raise ValueError(f"unknown format {fmt!r}")
     return True

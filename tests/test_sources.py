@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stayflow.sources.csv_lines import load_chartevents_csv, parse_chart_lines, rejected_files
 from stayflow.sources.refresh import refresh_raw_tables
+from stayflow.sources.table_store import TableStore
 from stayflow.sources.tables import RAW_TABLES, Tables
 from tests.conftest import data_root
 from tests.csv_reference import HEADER, load
@@ -53,18 +54,18 @@ def test_csv_loader_cleans_bytes_and_rejects_whole_files(spark):
 def test_refresh_replaces_only_passing_tables(spark, sf0001, tmp_path):
     t = Tables(spark, sf0001)
     tables = {name: t.get(name) for name in RAW_TABLES}
-    target = str(tmp_path / "store")
+    store = TableStore(spark, str(tmp_path / "store"))
     # A previous copy of patients that must survive a failing refresh.
-    tables["patients"].limit(3).write.parquet(f"{target}/patients.parquet")
+    store.publish({"patients": tables["patients"].limit(3)})
     tables["patients"] = tables["patients"].withColumn(
         "gender", F.when(F.col("subject_id") == F.lit(tables["patients"].first().subject_id), None)
         .otherwise(F.col("gender")))
-    report = {r.table_name: r for r in refresh_raw_tables(tables, target).collect()}
+    report = {r.table_name: r for r in refresh_raw_tables(tables, store).collect()}
     assert not report["patients"].passed and report["patients"].null_violations == 1
     assert report["patients"].rows_written == 0
-    assert spark.read.parquet(f"{target}/patients.parquet").count() == 3
+    assert store.read("patients").count() == 3
     assert report["admissions"].passed
-    stored = spark.read.parquet(f"{target}/admissions.parquet")
+    stored = store.read("admissions")
     assert stored.count() == report["admissions"].rows_read == t.admissions.count()
 
 
@@ -101,16 +102,16 @@ def test_feature_export_and_response_records(spark, sf0001, tmp_path):
 
 
 def test_replace_chartevents_after_validation(spark, tmp_path):
-    from stayflow.sources.csv_lines import replace_chartevents_from_csv
+    from stayflow.sources.csv_lines import publish_chartevents
     # Made-up delivery: one clean file and one with a line of too few fields.
     rows = [("a.csv", 1, HEADER.encode()), ("a.csv", 2, b"1,2,3,cg,2022-01-01 10:00:00,,220045,80,80,bpm,0"),
             ("b.csv", 1, HEADER.encode()), ("b.csv", 2, b"1,2,3,cg,2022-01-01 10:00:00,,220045,80,80,bpm,0"),
             ("b.csv", 3, b"1,2,3")]
     lines = spark.createDataFrame(rows, "file_name string, line_no long, line binary")
-    target = str(tmp_path / "chartevents.parquet")
-    rejected = replace_chartevents_from_csv(lines, target).collect()
+    store = TableStore(spark, str(tmp_path / "store"))
+    rejected = publish_chartevents(lines, store).collect()
     assert [(r.file_name, r.first_bad_line) for r in rejected] == [("b.csv", 3)]
-    stored = spark.read.parquet(target)
+    stored = store.read("chartevents")
     assert stored.count() == 1 and "file_name" not in stored.columns
 
 
