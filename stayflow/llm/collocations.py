@@ -10,9 +10,10 @@ phrases with a rare part are never counted at all.
 Which phrases have reached the threshold, and when, is kept in a table of
 fixed size, indexed by a part of the phrase's key, so it can be sent to all
 tasks for a corpus of any size.  Phrases that share an entry are only
-activated too early or needlessly; their counts stay exact.  A key is a
-64-bit hash of language and words.  Phrases are counted by key and get their
-texts at the end.
+activated too early or needlessly; their counts stay exact.  A key combines
+64-bit hashes of the words and their language so that it gives the key of the
+remaining words when the first one is taken away.  Phrases are counted and
+ranked by key; only the best get their texts, in a last scan.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -89,40 +90,43 @@ def _slots(keys: np.ndarray) -> np.ndarray:
 
 
 def _scan(shard: DataFrame, step: int, cycle: int, reached, longest: int) -> DataFrame:
-    """Counts of the phrases that are active at this step (length, key, count), added up within each task.
+    """Counts of the phrases that are active at this step (length, key, first, count), added up within each task.
 
+    `first` is the key of a phrase's first word, and of a word's language.
     Length 0 stands for all words of a language.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[np.ndarray]] = {n: [] for n in range(longest + 1)}
+        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {n: [] for n in range(longest + 1)}
         table = reached.value
 
         def added_up() -> Iterator[pa.RecordBatch]:
-            for n, keys in held.items():
-                if keys:
-                    found, count = np.unique(np.concatenate(keys), return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), n, np.int32)), pa.array(found.view(np.int64)), pa.array(count)], ["length", "key", "count"])
-                    keys.clear()
+            for n, parts in held.items():
+                if parts:
+                    keys, firsts = (np.concatenate(column) for column in zip(*parts))
+                    found, place, count = np.unique(keys, return_index=True, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), n, np.int32)), pa.array(found.view(np.int64)), pa.array(firsts[place].view(np.int64)), pa.array(count)],
+                                                     ["length", "key", "first", "count"])
+                    parts.clear()
 
         size = 0
         for rows, data, offsets in text_blocks(batches):
             languages = rows.column("language").to_numpy().view(np.uint64)
             phrases = _phrases(data, offsets, languages, longest)
             if step < cycle:
-                held[0].append(languages[phrases.text])
-                held[1].append(phrases.keys[1])
+                held[0].append((languages[phrases.text],) * 2)
+                held[1].append((phrases.keys[1], languages[phrases.text]))
             for n in range(2, longest + 1):
                 parts = table[n - 1][_slots(phrases.keys[n - 1])].astype(np.int16)
                 since = np.maximum(parts[:-1], parts[1:]) + 1
                 active = phrases.whole[n] & (since <= step) & (step < since + cycle)
-                held[n].append(phrases.keys[n][active])
-            size += sum(len(keys[-1]) for keys in held.values() if keys)
+                held[n].append((phrases.keys[n][active], phrases.keys[1][:len(active)][active]))
+            size += sum(len(parts[-1][0]) for parts in held.values() if parts)
             if size > HELD:
                 yield from added_up()
                 size = 0
         yield from added_up()
 
-    return shard.mapInArrow(run, "length int, key bigint, count bigint")
+    return shard.mapInArrow(run, "length int, key bigint, first bigint, count bigint")
 
 
 def _marked(phrases: DataFrame, longest: int) -> np.ndarray:
@@ -140,7 +144,7 @@ def _marked(phrases: DataFrame, longest: int) -> np.ndarray:
 
 
 def count_phrases(shards: list[DataFrame], threshold: int = THRESHOLD, longest: int = LONGEST) -> DataFrame:
-    """Exact counts (length, key, count) of all phrases with at least `threshold` occurrences, and of all words by language (length 0).
+    """Exact counts (length, key, first, count) of all phrases with at least `threshold` occurrences, and of all words by language (length 0).
 
     A phrase is known to have reached the threshold when a task has met it
     that often, or else when all shards have been counted.
@@ -153,12 +157,12 @@ def count_phrases(shards: list[DataFrame], threshold: int = THRESHOLD, longest:
             table = spark.sparkContext.broadcast(reached)
             _scan(shards[step % cycle], step, cycle, table, longest).write.partitionBy("length").parquet(f"{folder}/step={step}")
             table.destroy()
-            counted = spark.read.schema("key bigint, count bigint, step int, length int").parquet(folder)
+            counted = spark.read.schema("key bigint, first bigint, count bigint, step int, length int").parquet(folder)
             known = counted.where((F.col("step") == step) & (F.col("count") >= threshold) & F.col("length").between(1, longest - 1))
             length, rest = divmod(step + 1, cycle)
             if not rest:  # phrases of this length, and of no greater one, have now met every shard
                 complete = counted.where(F.col("length") == length if length > 1 else F.col("length") <= 1)
-                whole = persist_shared(complete.groupBy("length", "key").agg(F.sum("count").alias("count")).where((F.col("count") >= threshold) | (F.col("length") == 0)))
+                whole = persist_shared(complete.groupBy("length", "key").agg(F.min("first").alias("first"), F.sum("count").alias("count")).where((F.col("count") >= threshold) | (F.col("length") == 0)))
                 frequent.append(whole)
                 known = known.select("length", "key").unionByName(whole.where("length > 0").select("length", "key"))
             if step + 1 < longest * cycle:
@@ -170,7 +174,7 @@ def count_phrases(shards: list[DataFrame], threshold: int = THRESHOLD, longest:
 
 
 def _named(texts: DataFrame, wanted, longest: int) -> DataFrame:
-    """Language and words of the phrases marked in `wanted`, with the keys of both parts at each place where they can be cut."""
+    """Language and words of the phrases marked in `wanted`, once for each task that has them."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, seen = wanted.value, {n: np.zeros(0, np.uint64) for n in range(2, longest + 1)}
         for rows, data, offsets in text_blocks(batches):
@@ -183,34 +187,63 @@ def _named(texts: DataFrame, wanted, longest: int) -> DataFrame:
                 places = places[first[fresh]]
                 seen[n] = np.concatenate([seen[n] if len(seen[n]) < HELD else seen[n][:0], new[fresh]])
                 words = [phrases.words.take(pa.array(places + i)) for i in range(n)]
-                cuts = pa.array(np.arange(len(places) + 1, dtype=np.int32) * (n - 1))
-                left = np.stack([phrases.keys[k][places] for k in range(1, n)], 1).ravel().view(np.int64)
-                right = np.stack([phrases.keys[n - k][places + k] for k in range(1, n)], 1).ravel().view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(len(places), n, np.int32)), pa.array(keys[places].view(np.int64)), rows.column("lang").take(pa.array(phrases.text[places])),
-                    pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())).cast(pa.large_string()).cast(pa.string()),
-                    pa.ListArray.from_arrays(cuts, left), pa.ListArray.from_arrays(cuts, right)], ["length", "key", "lang", "phrase", "left", "right"])
+                    pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())).cast(pa.large_string()).cast(pa.string())], ["length", "key", "lang", "phrase"])
 
-    return texts.mapInArrow(run, "length int, key bigint, lang string, phrase string, left array<bigint>, right array<bigint>")
+    return texts.mapInArrow(run, "length int, key bigint, lang string, phrase string")
+
+
+def _turned_column(key: Column, times: int) -> Column:
+    bits = 21 * times % 64
+    return F.shiftleft(key, bits).bitwiseOR(F.shiftrightunsigned(key, 64 - bits)) if bits else key
+
+
+def _key(words: list[Column]) -> Column:
+    """The key of a phrase from those of its words."""
+    key = words[0]
+    for word in words[1:]:
+        key = _turned_column(key, 1).bitwiseXOR(word)
+    return key
+
+
+def _with_parts(counts: DataFrame, longest: int) -> DataFrame:
+    """Phrases (length, key, a, start) with the keys of both parts of every cut, and of the phrases that are one word shorter."""
+    found = None
+    for n in range(2, longest + 1):
+        rows = counts.where(F.col("length") == n).select("length", "key", F.col("count").alias("a"), F.col("first").alias("w0"),
+                                                        F.col("key").bitwiseXOR(_turned_column(F.col("first"), n - 1)).alias("rest"))
+        for m in range(n - 1, 1, -1):  # the words after the first are a phrase that is frequent, too
+            rest = counts.where(F.col("length") == m).select(F.col("key").alias("rest"), F.col("first").alias(f"w{n - m}"))
+            rows = rows.join(rest, "rest").withColumn("rest", F.col("rest").bitwiseXOR(_turned_column(F.col(f"w{n - m}"), m - 1)))
+        words = [F.col(f"w{i}") for i in range(n - 1)] + [F.col("rest")]
+        cuts = F.array(*[F.struct(F.lit(k).alias("k"), _key(words[:k]).alias("left"), _key(words[k:]).alias("right")) for k in range(1, n)])
+        rows = rows.select("length", "key", "a", F.col("w0").alias("start"), cuts.alias("cuts"), F.array(_key(words[:-1]), _key(words[1:])).alias("shorter"))
+        found = rows if found is None else found.unionByName(rows)
+    return found
 
 
 def _scored(phrases: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each phrase with the weakest of its cuts: l, r and score."""
-    known = broadcast_if_short(persist_shared(counts.where("length > 0").select("key", "count")))
-    cuts = phrases.select("key", "a", F.posexplode(F.arrays_zip("left", "right")).alias("k", "cut"))
-    sides = (cuts.select("key", "a", "k", F.col("cut.left").alias("left"), F.col("cut.right").alias("right"))
-             .join(known.toDF("left", "l"), "left").join(known.toDF("right", "r"), "right"))
+    """Each phrase with its language and the weakest of its cuts: l, r and score."""
+    known = broadcast_if_short(persist_shared(counts.where("length > 0").select("key", "count", "first")))
+    cuts = phrases.select("length", "key", "a", "start", F.inline("cuts"))
+    sides = cuts.join(known.select(F.col("key").alias("left"), F.col("count").alias("l")), "left").join(known.select(F.col("key").alias("right"), F.col("count").alias("r")), "right")
     a, l, r = (F.col(c).cast("decimal(19,0)") for c in "alr")  # the products may have more than 64 bits
     sides = sides.withColumn("above", a * a * 1_000_000).withColumn("below", l * r).withColumn("score", F.expr("above div below"))
-    return sides.groupBy("key").agg(F.min(F.struct("score", "k", "l", "r")).alias("weakest")).select("key", "weakest.l", "weakest.r", "weakest.score")
+    weakest = sides.groupBy("length", "key", "a", "start").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
+    return (weakest.join(known.select(F.col("key").alias("start"), F.col("first").alias("language")), "start")
+            .select("length", "key", "language", "a", "cut.l", "cut.r", "cut.score"))
+
 
+def _leading(phrases: DataFrame, best: int) -> DataFrame:
+    """Each language's first `best` phrases and all that tie with the last of them.
 
-def _best(phrases: DataFrame, best: int) -> DataFrame:
-    """Each language's first `best` phrases; they are ranked in parts first, so that no task sorts a whole language."""
-    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    place = F.row_number().over(Window.partitionBy("lang", F.pmod("key", F.lit(RANKING_PARTS))).orderBy(*order))
-    few = phrases.withColumn("rank", place).where(F.col("rank") <= best)
-    return few.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("bigint")).where(F.col("rank") <= best)
+    They are ranked in parts first, so that no task sorts a whole language.
+    """
+    order = [F.desc("score"), F.desc("a")]
+    for keys in (["language", F.pmod("key", F.lit(RANKING_PARTS))], ["language"]):
+        phrases = phrases.withColumn("rank", F.rank().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("rank") <= best)
+    return phrases.drop("rank")
 
 
 def find_collocations(shards: list[DataFrame], threshold: int = THRESHOLD, longest: int = LONGEST, covered_percent: int = COVERED_PERCENT, best: int = BEST,
@@ -230,20 +263,19 @@ def find_collocations(shards: list[DataFrame], threshold: int = THRESHOLD, longe
     language = F.coalesce(F.col(lang_col), F.lit(UNKNOWN_LANGUAGE))
     texts = [s.select(F.col(text_col).alias("text"), language.alias("lang"), F.xxhash64(language).alias("language")) for s in shards]
     counts = count_phrases([t.select("text", "language") for t in texts], threshold, longest)
-    spark = counts.sparkSession
-    wanted = spark.sparkContext.broadcast(_marked(counts.where("length > 1").select("length", "key"), longest))
+    phrases = persist_shared(_with_parts(counts, longest))
+    longer = phrases.where("length > 2").select("a", F.explode("shorter").alias("key")).groupBy("key").agg(F.max("a").alias("longer"))
+    kept = phrases.join(longer, "key", "left").where(F.col("longer").isNull() | (100 * F.col("longer") < covered_percent * F.col("a")))
+    leading = persist_shared(_leading(_scored(kept, counts), best))
     corpus = texts[0]
     for more in texts[1:]:
         corpus = corpus.unionByName(more)
+    wanted = corpus.sparkSession.sparkContext.broadcast(_marked(leading.select("length", "key"), longest))
     names = _named(corpus, wanted, longest).dropDuplicates(["length", "key"])
-    phrases = persist_shared(names.join(counts.withColumnRenamed("count", "a"), ["length", "key"]))
-    longer = (phrases.where("length > 2").select("a", F.explode(F.array(F.element_at("left", -1), F.element_at("right", 1))).alias("key"))
-              .groupBy("key").agg(F.max("a").alias("longer")))
-    kept = phrases.join(longer, "key", "left").where(F.col("longer").isNull() | (100 * F.col("longer") < covered_percent * F.col("a")))
-    ranked = _best(kept.select("key", "lang", "phrase", "a").join(_scored(phrases, counts), "key"), best)
+    place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("score"), F.desc("a"), F.asc("phrase")))
+    ranked = leading.join(names, ["length", "key"]).withColumn("rank", place.cast("bigint")).where(F.col("rank") <= best)
     words = counts.where("length = 0").select(F.col("key").alias("language"), F.col("count").alias("n"))
-    return (ranked.withColumn("language", F.xxhash64("lang")).join(words, "language")
-            .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
+    return ranked.join(words, "language").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def table_shards(spark: SparkSession, path: str, most: int = SHARDS) -> list[DataFrame]:
