@@ -43,7 +43,7 @@ UNKNOWN_LANGUAGE = "und"
 SLOT_BITS = 23
 NEVER = 255
 #: Phrases that a task holds before it adds them up.
-HELD = 4_000_000
+HELD = 2_000_000
 #: Parts in which a language's phrases are ranked first.
 RANKING_PARTS = 64
 _BITMAP_BITS = 32_768  # of Spark's bitmap functions
