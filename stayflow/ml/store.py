@@ -109,14 +109,24 @@ class ModelStore:
         write_text(self.spark, f"{self.path}/manifest/{slot}-{version}", json.dumps({"slot": slot, **entry}, sort_keys=True))
         self.manifest[slot] = entry
 
-    def load_manifest(self) -> dict[str, dict]:
+    def _entries(self) -> list[dict]:
         rows = self.spark.read.text(f"{self.path}/manifest/*").collect()  # one line per save
-        entries = sorted((json.loads(r.value) for r in rows), key=lambda e: e["version"])
-        self.manifest = {e.pop("slot"): e for e in entries}
+        return sorted((json.loads(r.value) for r in rows), key=lambda e: e["version"])
+
+    def load_manifest(self) -> dict[str, dict]:
+        self.manifest = {e.pop("slot"): e for e in self._entries()}
         return self.manifest
 
-    def load(self, slot: str):
-        entry = self.load_manifest()[slot]
+    def versions(self, slot: str) -> list[str]:
+        """All versions of a slot, oldest first."""
+        return [e["version"] for e in self._entries() if e["slot"] == slot]
+
+    def load(self, slot: str, version: str | None = None):
+        """A slot's newest model, or that of an earlier version."""
+        if version is None:
+            entry = self.load_manifest()[slot]
+        else:
+            entry = next(e for e in self._entries() if (e["slot"], e["version"]) == (slot, version))
         pre = Preprocessor.from_json(entry["preprocessor"])
         path = f"{self.path}/{slot}/{entry['version']}"
         if entry["kind"] == "gbt_regressor":

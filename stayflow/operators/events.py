@@ -52,6 +52,13 @@ def window_events(stays: DataFrame, events: DataFrame, hours: int = 24,
                         & (F.col("charttime") <= add_hours("admit_dt", hours)))
 
 
+def known_events(stays: DataFrame, events: DataFrame, hours: int = 24, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Events of each stay that had been stored by `hours` hours after its admission."""
+    ev = events.where(F.col("hadm_id").isNotNull() & F.col("storetime").isNotNull())
+    joined = salted_join(ev, stays.select("hadm_id", "admit_dt"), "hadm_id", hot_rows=hot_rows)
+    return joined.where(F.col("storetime") <= add_hours("admit_dt", hours))
+
+
 def first_day_events(admissions: DataFrame, chartevents: DataFrame, hours: int = 24,
                      **skew) -> DataFrame:
     """Each stay's chart events in its first `hours` hours, repeats kept."""

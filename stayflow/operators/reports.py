@@ -92,6 +92,11 @@ def unit_stays(scored: DataFrame, admissions: DataFrame, care_units: DataFrame)
     return per_stay.join(adm, "hadm_id").join(units, "careunit")
 
 
+def mean_stays(unit_rows: DataFrame) -> DataFrame:
+    """Per unit, the mean of P50: all that the occupancy forecast needs of `stay_profile`."""
+    return unit_rows.groupBy("careunit").agg(F.avg("predicted_median_los").alias("mean_los"))
+
+
 def stay_profile(unit_rows: DataFrame, approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
     """Per unit: mean, median and deviation of P50, the 0.9 quantile of P90, stays.
 

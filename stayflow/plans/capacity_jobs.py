@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayflow.operators import capacity, reports, transfers
+from stayflow.operators import capacity, monitoring, reports, transfers
 from stayflow.operators.stays import distinct_stays
 from stayflow.plans import scoring_jobs
 from stayflow.sources.tables import Tables
@@ -54,8 +54,7 @@ def _forecast_inputs(spark, data_dir, as_of):
     t = Tables(spark, data_dir)
     rows = scoring_jobs.unit_rows(spark, data_dir)
     census = capacity.current_census(rows, _as_of(as_of))
-    profile = reports.stay_profile(rows)
-    return t, census, profile
+    return t, census, reports.mean_stays(rows)
 
 
 def occupancy_forecast(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -63,6 +62,14 @@ def occupancy_forecast(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
     return capacity.occupancy_forecast(census, t.care_units, profile, _as_of(as_of))
 
 
+def backtest_forecast(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """How the forecasts of past as-of times compare with what happened."""
+    days = [time.date() for time in _as_of(as_of)]
+    last = max(days) + dt.timedelta(capacity.ForecastSettings().horizon_days)
+    return monitoring.backtest_forecast(occupancy_forecast(spark, data_dir, as_of), daily_occupancy_history(spark, data_dir, min(days), last),
+                                        Tables(spark, data_dir).care_units)
+
+
 def cost_projection(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     t = Tables(spark, data_dir)
     return capacity.cost_projection(occupancy_forecast(spark, data_dir, as_of), t.care_units)
