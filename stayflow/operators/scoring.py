@@ -66,10 +66,11 @@ class ModelSet:
 def standin_models() -> ModelSet:
     """Fixed formulas with the shape of trained models, for checking routing,
     pricing and reports exactly: g = 1 + age/32 + procedures/4; generalist
-    quantiles 0.5g, 0.75g, g, 1.5g, 2g; specialist P50 g + score/32."""
+    quantiles 0.5g, 0.75g, g, 1.5g, 2g; specialist P50 g + score/32.  A missing
+    age or number of procedures counts as 0."""
     def g():
-        return (F.lit(1.0) + F.col("anchor_age").cast("double") / F.lit(32.0)
-                + F.col("procedure_count").cast("double") / F.lit(4.0))
+        age, procedures = (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in ("anchor_age", "procedure_count"))
+        return F.lit(1.0) + age / F.lit(32.0) + procedures / F.lit(4.0)
     gen = {"p10": ExprScorer(lambda: g() * F.lit(0.5)),
            "p25": ExprScorer(lambda: g() * F.lit(0.75)),
            "p50": ExprScorer(g),

@@ -145,10 +145,11 @@ def explain_predictions(spark: SparkSession, data_dir: str, threshold: float = 4
 
 def readmission_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     from stayflow.operators.sampling import stratified_split
+    """Labelled stays with a diagnosis, in the split that all stays have."""
     rows = persist_shared(features.build_readmission_features(Tables(spark, data_dir)))
-    rows = rows.withColumn("diagnosis_category", categorize("primary_diagnosis", "readmission"))
-    rows = rows.where(F.col("was_readmitted_in_30_days").isNotNull() & F.col("diagnosis_category").isNotNull())
-    return stratified_split(rows, "was_readmitted_in_30_days")
+    rows = stratified_split(rows, "was_readmitted_in_30_days")
+    rows = rows.where(F.col("was_readmitted_in_30_days").isNotNull() & F.col("primary_diagnosis").isNotNull())
+    return rows.withColumn("diagnosis_category", categorize("primary_diagnosis", "readmission"))
 
 
 def train_readmission_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
