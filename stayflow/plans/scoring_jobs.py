@@ -14,6 +14,7 @@ from stayflow.functions.diagnosis import categorize
 from stayflow.functions.expressions import severity_proxy
 from stayflow.ml.store import ModelStore, models_of
 from stayflow.operators import evaluation, reports, sampling, scoring
+from stayflow.operators.quantiles import nearest_ranks
 from stayflow.plans import features
 from stayflow.plans.report_jobs import PREDICTION_BASE, PREDICTION_OPTIONAL
 from stayflow.session import persist_shared, shared_dir
@@ -223,6 +224,12 @@ def stay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stay_profile(unit_rows(spark, data_dir))
 
 
+def exact_los_quantiles(spark: SparkSession, data_dir: str, percentiles: tuple[int, ...] = (1, 5, 10, 25, 50, 75, 90, 95, 99)) -> DataFrame:
+    """Quantiles of each unit's predicted stays that are values which occur, for units of any size."""
+    ranks = nearest_ranks(unit_rows(spark, data_dir), "predicted_median_los", percentiles, ["careunit"])
+    return ranks.select("careunit", "percentile", F.col("quantile").alias("predicted_los"), F.col("n").alias("n_stays"), "n_below", "n_at_or_below")
+
+
 def approx_stay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stay_profile(unit_rows(spark, data_dir), approximate=True)
 

@@ -3,7 +3,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from stayflow.operators.quantiles import exact_quantiles
+from stayflow.operators.quantiles import exact_quantiles, nearest_ranks
+from stayflow.plans import scoring_jobs
+from stayflow.plans.sql import load
+from tests.compare import assert_same
 
 
 def test_exact_quantiles_equal_percentile(spark):
@@ -22,3 +25,13 @@ def test_exact_quantiles_equal_percentile(spark):
             assert got[g][n] == pytest.approx(want[g][n], rel=1e-12, abs=1e-12), (g, n)
     overall = exact_quantiles(df, "v", {"med": 0.5}).first().med
     assert overall == pytest.approx(df.agg(F.median("v")).first()[0], rel=1e-12)
+
+
+def test_nearest_ranks_are_values_that_occur(spark):
+    rows = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 2.0), ("a", 4.0), ("b", 7.0), ("c", None)], "g string, x double")
+    got = sorted(map(tuple, nearest_ranks(rows, "x", (1, 50, 90), ["g"]).collect()))
+    assert got == [("a", 1, 1, 4, 0, 1), ("a", 50, 2, 4, 1, 3), ("a", 90, 4, 4, 3, 4), *[("b", p, 7, 1, 0, 1) for p in (1, 50, 90)]]
+
+
+def test_unit_quantiles_equal_their_sql(spark, sf001, duck001):
+    assert assert_same(scoring_jobs.exact_los_quantiles(spark, sf001), duck001, load("exact_los_quantiles")) > 0
