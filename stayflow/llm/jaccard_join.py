@@ -15,9 +15,13 @@ components matter for the result, so candidates are checked in two steps:
    The number of such pairs grows with the number of prefix rows.  Nodes with
    few rare shingles come first: the text that others were copied from has
    fewer of its own than copies with changes, and links with most of them.
-2. Nodes that share enough prefix shingles, but are still in different
-   components, are compared pair by pair.  A shared shingle only counts if
-   both nodes have enough shingles from there on (positional filter).
+2. Nodes that share prefix shingles, but are still in different components,
+   are paired, and compared if they share as many as one of them asks for.
+
+In both steps a shingle only makes a pair if it can be the first that linked
+nodes share: all they have in common must come from there on, so both need
+enough shingles ahead (positional filter).  This keeps groups of texts that
+are almost near copies from giving all their pairs.
 
 No link between components is lost, and there is no limit on candidates.
 """
@@ -46,8 +50,6 @@ MOST_MATCHES = 16
 COMPARISON = 5
 #: Shingles that a task holds before it counts those that recur.
 COUNT_AT = 4_000_000
-#: Parts of the range of hashes whose shingles are counted for each document, in 16 bits.
-PARTS, MOST_COUNTED = 256, 32_767
 
 _WORD = ~byte_table(WHITE_SPACE)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -77,15 +79,8 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
 
-def _parts(sets: list[np.ndarray]) -> pa.ListArray:
-    """How many shingles each set has in each part of the range of hashes."""
-    which = np.concatenate([np.zeros(0, np.uint64), *sets]) >> np.uint64(56)
-    counts = np.bincount(np.repeat(np.arange(len(sets)), [len(s) for s in sets]) * PARTS + which.astype(np.int64), minlength=len(sets) * PARTS)
-    return pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * PARTS, pa.int32()), np.minimum(counts, MOST_COUNTED).astype(np.int16))
-
-
 def _fingerprints(width: int):
-    """Rows (_id, _row, n_shingles, node, parts) of documents, and rows (shingle, copies) of shingles that recur among a task's nodes."""
+    """Rows (_id, _row, n_shingles, node) of documents, and rows (shingle, copies) of shingles that recur among a task's nodes."""
 
     def run(batches):
         seen, held = set(), []
@@ -95,14 +90,14 @@ def _fingerprints(width: int):
             values, counts, n = values[counts > 1], counts[counts > 1], int((counts > 1).sum())
             held.clear()
             return pa.RecordBatch.from_arrays([pa.nulls(n, ids[0]), pa.nulls(n, pa.binary()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()),
-                                               pa.nulls(n, pa.list_(pa.int16())), _signed(values), pa.array(counts)], names)
+                                               _signed(values), pa.array(counts)], names)
 
-        names, ids = ["_id", "_row", "n_shingles", "node", "parts", "shingle", "copies"], []
+        names, ids = ["_id", "_row", "n_shingles", "node", "shingle", "copies"], []
         for rows, sets, prints in _sets(batches, width):
             n = len(sets)
             ids[:] = [rows.column("_id").type]
             yield pa.RecordBatch.from_arrays([rows.column("_id"), rows.column("_row"), pa.array([len(s) for s in sets], pa.int64()),
-                                              _binary(prints), _parts(sets), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], names)
+                                              _binary(prints), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], names)
             for key, shingles in zip(map(bytes, prints), sets):
                 if key not in seen:
                     seen.add(key)
@@ -168,6 +163,7 @@ def _prefixes(width: int, percent: int, frequent):
 def _shared(batches):
     """From rows sorted by shingle, `own` and node, those whose shingle several nodes have, with the first of these nodes.
 
+    `alone` marks rows that are known to share their shingle with the first node only.
     Keeps one row between batches, however many nodes share a shingle.
     """
     held = None  # the last row, the first row of its shingle, whether it has been given out
@@ -188,26 +184,41 @@ def _shared(batches):
             same[0] = given
             first[head == 0] = held[2]
         out = same | np.concatenate([same[1:], [False]])
+        alone = same & ~np.concatenate([[True], same[:-1]]) & ~np.concatenate([same[1:], [True]])
         last_given = bool(out[-1])
         if held is not None and given:
             out[0] = False
         held = (token[-1:], rest[-1:], first[-1:], last_given)
         yield pa.RecordBatch.from_arrays(
             [pa.array(token[out]), _binary(rest[out, :2]), *(pa.array(rest[out, k].view(np.int64)) for k in (2, 3, 4)),
-             _binary(first[out, :2]), pa.array(first[out, 2].view(np.int64))], ["shingle", "node", "size", "matches", "ahead", "head", "head_size"])
+             _binary(first[out, :2]), *(pa.array(first[out, k].view(np.int64)) for k in (2, 4)), pa.array(alone[out])],
+            ["shingle", "node", "size", "matches", "ahead", "head", "head_size", "head_ahead", "alone"])
+
 
+def _can_be_first(ahead: str, other_ahead: str, size: str, other_size: str, percent: int) -> Column:
+    """A shared shingle can be the first one of linked sets: as many as they must share, percent / (100 + percent) of both sizes together, are ahead."""
+    return F.least(ahead, other_ahead) * (100 + percent) >= (F.col(size) + F.col(other_size)) * percent
 
-def _close(a: str, b: str, percent: int) -> Column:
-    """Sets of such sizes can overlap enough."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+
+def _open_pairs(pairs: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (a, b) that share as many prefix shingles as one of them asks for and can still overlap enough.
+
+    All that two nodes share is in both prefixes or after the end of the prefix that ends first.
+    """
+    nodes = persist_shared(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    rest = F.ceil(F.col("size") * percent / 100) - F.col("matches")
+    prefixes = (shared.join(broadcast_if_short(nodes), "node", "left_semi").groupBy("node", "size", "matches").agg(F.collect_list("shingle").alias("prefix"))
+                .select("node", "prefix", "matches", "size", rest.alias("rest")))
+    common = F.size(F.array_intersect("_p", "_q"))
+    return (pairs.join(prefixes.toDF("a", "_p", "_k", "_m", "_x"), "a").join(prefixes.toDF("b", "_q", "_l", "_n", "_y"), "b")
+            .where((common >= F.least("_k", "_l")) & ((common + F.greatest("_x", "_y")) * (100 + percent) >= (F.col("_m") + F.col("_n")) * percent))
+            .select("a", "b"))
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, shared: DataFrame, texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """Those pairs (a, b) of nodes whose shingle sets overlap enough.
 
-    Two sets share at most as many shingles as the smaller count in each part
-    of the range of hashes.  That rules out most chance pairs, so that whole
-    sets are made and moved only for the others.
+    Whole sets are made and moved only for pairs whose prefixes leave it open.
     """
 
     def run(batches):
@@ -215,13 +226,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, members: DataFrame, width: int,
             yield pa.RecordBatch.from_arrays(
                 [_binary(prints), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "shingles"])
 
-    compared = persist_shared(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-    sketches = members.join(broadcast_if_short(compared), "node", "left_semi").groupBy("node").agg(F.first("parts").alias("parts"), F.first("n_shingles").alias("size"))
-    most = F.aggregate(F.zip_with("_p", "_q", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
-    pairs = persist_shared(
-        pairs.join(sketches.select(F.col("node").alias("a"), F.col("parts").alias("_p"), F.col("size").alias("_m")), "a")
-        .join(sketches.select(F.col("node").alias("b"), F.col("parts").alias("_q"), F.col("size").alias("_n")), "b").withColumn("_most", most)
-        .where((F.greatest("_m", "_n") >= MOST_COUNTED) | (F.col("_most") * 100 >= (F.col("_m") + F.col("_n") - F.col("_most")) * percent)).select("a", "b"))
+    pairs = persist_shared(_open_pairs(pairs, shared, percent))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     rows = persist_shared(members.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("_row").alias("_row")).select("_row"))
     sets = (texts.join(broadcast_if_short(rows), "_row", "left_semi").mapInArrow(run, "node binary, shingles array<bigint>")
@@ -234,31 +239,26 @@ def _linked(pairs: DataFrame, texts: DataFrame, members: DataFrame, width: int,
 
 def _first_pairs(shared: DataFrame, percent: int) -> DataFrame:
     """Each node with the first node of each prefix shingle it has."""
-    return (shared.where(F.col("node") != F.col("head")).where(_close("size", "head_size", percent))
+    return (shared.where(F.col("node") != F.col("head")).where(_can_be_first("ahead", "head_ahead", "size", "head_size", percent))
             .select(F.col("node").alias("a"), F.col("head").alias("b")).distinct())
 
 
 def _pairs_across(shared: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes of different components that share as many prefix shingles as one of them asks for.
+    """Pairs of nodes of different components that share a prefix shingle.
 
     The first node of a shingle has been compared with all others there, so its row is left out.
     """
-    rows = (shared.where(F.col("node") != F.col("head")).join(broadcast_if_short(components), "node", "left")
-            .select("shingle", "node", "size", "matches", "ahead", F.coalesce("component", "node").alias("component")))
-    mixed = rows.groupBy("shingle").agg(F.min("component").alias("_c"), F.max("component").alias("_d")).where("_c <> _d").select("shingle")
-    rows = rows.join(mixed, "shingle", "left_semi")
-    # Linked nodes share at least percent / (100 + percent) of both sizes together.  Of as many common shingles as they ask for,
-    # the k-th has all but k - 1 of the common ones ahead.
-    enough = f"(least({{}}, {{}}) - 1) * {100 + percent} >= ({{}} + {{}}) * {percent}"
-    groups = rows.groupBy("shingle", "component").agg(F.min("size").alias("size"), F.max(F.col("ahead") + F.col("matches")).alias("ahead"))
+    rows = (shared.where((F.col("node") != F.col("head")) & ~F.col("alone") & (F.col("ahead") * 100 >= F.col("size") * percent))
+            .join(broadcast_if_short(components), "node", "left").select("shingle", "node", "size", "ahead", F.coalesce("component", "node").alias("component")))
+    mixed = persist_shared(rows.groupBy("shingle").agg(F.min("component").alias("_c"), F.max("component").alias("_d")).where("_c <> _d").select("shingle"))
+    rows = persist_shared(rows.join(broadcast_if_short(mixed), "shingle", "left_semi"))
+    groups = rows.groupBy("shingle", "component").agg(F.min("size").alias("size"), F.max("ahead").alias("ahead"))
     meeting = (groups.toDF("shingle", "_c", "_m", "_x").join(groups.toDF("shingle", "_d", "_n", "_y"), "shingle")
-               .where("_c < _d").where(enough.format("_x", "_y", "_m", "_n")).select("shingle", "_c", "_d"))
-    one = rows.select("shingle", F.col("component").alias("_c"), F.col("node").alias("a"), F.col("size").alias("_m"), F.col("matches").alias("_k"), F.col("ahead").alias("_x"))
-    two = rows.select("shingle", F.col("component").alias("_d"), F.col("node").alias("b"), F.col("size").alias("_n"), F.col("matches").alias("_l"), F.col("ahead").alias("_y"))
+               .where(F.col("_c") < F.col("_d")).where(_can_be_first("_x", "_y", "_m", "_n", percent)).select("shingle", "_c", "_d"))
+    one = rows.select("shingle", F.col("component").alias("_c"), F.col("node").alias("a"), F.col("size").alias("_m"), F.col("ahead").alias("_x"))
+    two = rows.select("shingle", F.col("component").alias("_d"), F.col("node").alias("b"), F.col("size").alias("_n"), F.col("ahead").alias("_y"))
     return (meeting.join(one, ["shingle", "_c"]).join(two, ["shingle", "_d"])
-            .where(enough.format("_x + least(_k, _l)", "_y + least(_k, _l)", "_m", "_n"))
-            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("_shared"), F.first(F.least("_k", "_l")).alias("_asked"))
-            .where("_shared >= _asked").select("a", "b"))
+            .where(_can_be_first("_x", "_y", "_m", "_n", percent)).select("a", "b").distinct())
 
 
 def _as_links(components: DataFrame) -> DataFrame:
@@ -270,8 +270,8 @@ def _grouped(documents: DataFrame, id_col: str, text_col: str, width: int, perce
     texts = documents.select(F.col(id_col).alias("_id"), row_key(id_col, text_col).alias("_row"), text_of(text_col).alias("_text"))
     kind = texts.schema["_id"].dataType.simpleString()
     found = persist_shared(texts.mapInArrow(
-        _fingerprints(width), f"_id {kind}, _row binary, n_shingles bigint, node binary, parts array<smallint>, shingle bigint, copies bigint"))
-    members = found.where("node is not null").select("_id", "_row", "n_shingles", "node", "parts")
+        _fingerprints(width), f"_id {kind}, _row binary, n_shingles bigint, node binary, shingle bigint, copies bigint"))
+    members = found.where("node is not null").select("_id", "_row", "n_shingles", "node")
 
     counts = found.where("shingle is not null").groupBy("shingle").agg(F.sum("copies").alias("copies"))
     least = (found.agg(F.sum("copies")).first()[0] or 0) * FREQUENT_SHARE
@@ -283,13 +283,13 @@ def _grouped(documents: DataFrame, id_col: str, text_col: str, width: int, perce
     shared = persist_shared(
         texts.select("_text").mapInArrow(_prefixes(width, percent, frequent), "shingle bigint, node binary, size bigint, matches bigint, ahead bigint, own bigint")
         .repartition("shingle").sortWithinPartitions("shingle", "own", "node")
-        .mapInArrow(_shared, "shingle bigint, node binary, size bigint, matches bigint, ahead bigint, head binary, head_size bigint"))
+        .mapInArrow(_shared, "shingle bigint, node binary, size bigint, matches bigint, ahead bigint, head binary, head_size bigint, head_ahead bigint, alone boolean"))
     texts = texts.select("_row", "_text")
-    links = persist_shared(_linked(persist_shared(_first_pairs(shared, percent)), texts, members, width, percent))
+    links = persist_shared(_linked(persist_shared(_first_pairs(shared, percent)), shared, texts, members, width, percent))
     components = persist_shared(connected_components(links))
     rest = persist_shared(_pairs_across(shared, components, percent))
     if not rest.isEmpty():
-        across = _linked(rest, texts, members, width, percent)
+        across = _linked(rest, shared, texts, members, width, percent)
         components = connected_components(_as_links(components).union(across))
 
     nodes = (members.where("n_shingles > 0").groupBy("node").agg(F.min("_id").alias("_least"), F.min(F.struct(F.col("_id").isNull(), "_id", "_row")).alias("_head"))
