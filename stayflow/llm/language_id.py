@@ -31,6 +31,8 @@ SWITCH_PENALTY = 15.0
 LEAST_SCRIPT_SHARE = 0.01
 BUCKETS = 1 << 16
 BLOCK_BYTES = 2 << 20
+#: Added to the script of combining marks: they belong to words, but are no letters.
+MARK = 128
 
 # First code points of the blocks of the scripts in wide use, with their names; letters elsewhere count as "other".
 SCRIPT_STARTS = [
@@ -57,28 +59,34 @@ class LanguageModel:
 
 
 def _scripts() -> np.ndarray:
-    """Each code point's script (its place in SCRIPTS, from 1), 0 if it is no letter."""
+    """Each code point's script (its place in SCRIPTS, from 1), with MARK added for combining marks; 0 if it is neither letter nor mark."""
     if not _tables:
         starts = [start for start, _ in SCRIPT_STARTS]
         places = np.array([0] + [SCRIPTS.index(name) + 1 for _, name in SCRIPT_STARTS], np.uint8)
         table = places[np.searchsorted(starts, np.arange(sys.maxunicode + 1), "right")]
-        table[[c for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c))[0] not in "LM"]] = 0
+        kinds = np.array([unicodedata.category(chr(c))[0] for c in range(sys.maxunicode + 1)])
+        table[kinds == "M"] += MARK
+        table[(kinds != "M") & (kinds != "L")] = 0
         _tables.append(table)
     return _tables[0]
 
 
 def _words(rows: Iterable[pa.RecordBatch], column: str):
-    """Rows, word starts, ends and bounds, each word's script, and each byte's n-gram bucket."""
+    """Rows, word starts, ends and bounds, each word's script and number of letters, and each byte's n-gram bucket. Words have a letter at least."""
     lowered = (batch.set_column(batch.schema.get_field_index(column), column, pc.utf8_lower(batch.column(column))) for batch in rows)
     for batch, data, offsets in text_blocks(lowered, column, BLOCK_BYTES):
         script = fill_characters(data, _scripts())
         starts, ends, bounds = runs(script, offsets, np.arange(256) > 0)
+        count = np.concatenate([[0], np.cumsum((script > 0) & (script < MARK) & (data & 0xC0 != 0x80))])  # a character's first byte
+        letters = count[ends] - count[starts]
+        words = letters > 0
+        starts, ends, letters, bounds = starts[words], ends[words], letters[words], np.concatenate([[0], np.cumsum(words)])[bounds]
         plain = np.zeros(len(data) + 4, np.uint32)
         plain[1:-3] = np.where(script > 0, data, 0x20)
         # Four bytes, the first of them before the word or in it.
         grams = plain[:-3] | plain[1:-2] << np.uint32(8) | plain[2:-1] << np.uint32(16) | plain[3:] << np.uint32(24)
         buckets = (grams[:len(data)] * np.uint32(0x9E3779B1) >> np.uint32(16)).astype(np.int32)
-        yield batch, starts, ends, bounds, script[starts] if len(starts) else np.zeros(0, np.uint8), buckets
+        yield batch, starts, ends, bounds, script[starts] % MARK if len(starts) else np.zeros(0, np.uint8), letters, buckets
 
 
 def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
@@ -87,19 +95,19 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     sample = sample_rows(rows, sample_docs).toArrow()
     languages = sorted(pc.unique(sample.column("lang")).to_pylist())
     counts = np.zeros((BUCKETS, len(languages)))
-    letters = np.zeros((len(SCRIPTS) + 1, len(languages)))
-    for batch, starts, ends, bounds, script, buckets in _words(sample.to_batches(), "text"):
+    used = np.zeros((len(SCRIPTS) + 1, len(languages)))
+    for batch, starts, ends, bounds, script, letters, buckets in _words(sample.to_batches(), "text"):
         label = np.repeat([languages.index(x) for x in batch.column("lang").to_pylist()], np.diff(bounds)).astype(np.int64)
         size = ends - starts
         at = np.repeat(starts, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
         counts += np.bincount(buckets[at].astype(np.int64) * len(languages) + np.repeat(label, size), minlength=counts.size).reshape(counts.shape)
-        letters += np.bincount(script.astype(np.int64) * len(languages) + label, size, minlength=letters.size).reshape(letters.shape)
+        used += np.bincount(script.astype(np.int64) * len(languages) + label, letters, minlength=used.size).reshape(used.shape)
     if languages:
         scores = np.log((counts + 0.5) / (counts.sum(0) + 0.5 * BUCKETS))
         scores -= scores.mean(1, keepdims=True)
     else:
         scores = counts
-    return LanguageModel(languages, scores.astype(np.float32), letters >= LEAST_SCRIPT_SHARE * np.maximum(1, letters.sum(0)))
+    return LanguageModel(languages, scores.astype(np.float32), used >= LEAST_SCRIPT_SHARE * np.maximum(1, used.sum(0)))
 
 
 def _best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
@@ -146,10 +154,10 @@ def detect_languages(documents: DataFrame, model: LanguageModel, id_col: str = "
         model = sent.value
         names, many = pa.array([*model.languages, UNKNOWN]), len(model.languages)
         known = np.where(model.uses.any(1, keepdims=True), model.uses, True)  # a script that no language uses leaves all in
-        for rows, starts, ends, bounds, script, buckets in _words(batches, "_text"):
+        for rows, starts, ends, bounds, script, letters, buckets in _words(batches, "_text"):
             docs = len(bounds) - 1
             if not many:
-                starts, ends, script, bounds = starts[:0], ends[:0], script[:0], np.zeros(docs + 1, np.int64)
+                starts, ends, script, letters, bounds = starts[:0], ends[:0], script[:0], letters[:0], np.zeros(docs + 1, np.int64)
             scores = np.zeros((len(starts), many), np.float32)
             for k in range(many):
                 sums = np.concatenate([[0], np.cumsum(model.scores[buckets, k], dtype=np.float64)])
@@ -157,7 +165,7 @@ def detect_languages(documents: DataFrame, model: LanguageModel, id_col: str = "
             scores[~known[script]] = -1e4
             path = _best_path(scores, bounds, penalty) if many else np.zeros(0, np.int64)
             doc = np.repeat(np.arange(docs), np.diff(bounds))
-            letters = np.bincount(doc * max(1, many) + path, ends - starts, minlength=docs * max(1, many)).reshape(docs, -1)
+            letters = np.bincount(doc * max(1, many) + path, letters, minlength=docs * max(1, many)).reshape(docs, -1)
             total = letters.sum(1)
             main = np.where(total > 0, letters.argmax(1), many)
             new = np.concatenate([[True], (doc[1:] != doc[:-1]) | (path[1:] != path[:-1])])[:len(doc)]

@@ -33,6 +33,15 @@ def test_languages_and_spans(texts, language_model):
     assert 0.5 < got[3].score < 1 and got[1].score == 1 and got[4].score == 0 and got[4].lang_spans == []
 
 
+def test_letters_count_not_bytes_or_marks(texts, language_model):
+    rng = random.Random(4)
+    rows = [(1, prose(rng, "aa", 12) + " " + prose(rng, "cc", 8)), (2, "\u0301\u0301"), (3, "\u0301 " + prose(rng, "cc", 2))]
+    got = {r.doc_id: r for r in detect_languages(texts(rows), language_model).collect()}
+    assert got[1].lang_pred == "aa" and 0.5 < got[1].score < 0.7  # Cyrillic letters take two bytes each
+    assert (got[2].lang_pred, got[2].score, got[2].lang_spans) == ("und", 0, [])
+    assert got[3].lang_pred == "cc" and len(got[3].lang_spans) == 1
+
+
 def test_a_model_without_labels_knows_no_language(texts):
     model = fit_language_model(texts([(1, "kato")]).where("doc_id > 1"))
     assert [r.lang_pred for r in detect_languages(texts([(1, "kato")]), model).collect()] == ["und"]
