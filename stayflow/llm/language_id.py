@@ -30,7 +30,10 @@ SWITCH_PENALTY = 15.0
 #: A language uses a script if at least this share of its letters is in it.
 LEAST_SCRIPT_SHARE = 0.01
 BUCKETS = 1 << 16
-BLOCK_BYTES = 2 << 20
+#: Text that is taken apart at once; takes about 60 times that much memory.
+BLOCK_BYTES = 1 << 19
+#: Words whose languages are decided at once: they need little memory, and more of them take fewer steps.
+PATH_WORDS = 400_000
 #: Added to the script of combining marks: they belong to words, but are no letters.
 MARK = 128
 
@@ -154,29 +157,42 @@ def detect_languages(documents: DataFrame, model: LanguageModel, id_col: str = "
         model = sent.value
         names, many = pa.array([*model.languages, UNKNOWN]), len(model.languages)
         known = np.where(model.uses.any(1, keepdims=True), model.uses, True)  # a script that no language uses leaves all in
+        held: list[tuple] = []
+
+        def decided() -> Iterator[pa.RecordBatch]:
+            count = np.concatenate([np.diff(bounds) for _, _, _, _, bounds, _, _ in held])
+            paths = _best_path(np.concatenate([block[-1] for block in held]), np.concatenate([[0], np.cumsum(count)]), penalty) if many else np.zeros(0, np.int64)
+            paths = np.split(paths, np.cumsum([len(block[-1]) for block in held])[:-1])
+            for (ids, size, starts, ends, bounds, letters, _), path in zip(held, paths):
+                docs = len(bounds) - 1
+                doc = np.repeat(np.arange(docs), np.diff(bounds))
+                letters = np.bincount(doc * max(1, many) + path, letters, minlength=docs * max(1, many)).reshape(docs, -1)
+                total = letters.sum(1)
+                main = np.where(total > 0, letters.argmax(1), many)
+                new = np.concatenate([[True], (doc[1:] != doc[:-1]) | (path[1:] != path[:-1])])[:len(doc)]
+                head = np.flatnonzero(new)
+                tail = np.append(head[1:], len(doc))[:len(head)] - 1
+                base = np.concatenate([[0], np.cumsum(size)])[doc[head]]
+                spans = pa.StructArray.from_arrays([pa.array(starts[head] - base), pa.array(ends[tail] - base), names.take(pa.array(path[head]))], ["start", "end", "lang"])
+                yield pa.RecordBatch.from_arrays(
+                    [ids, names.take(pa.array(main)), pa.array(letters.max(1) / np.maximum(1, total)),
+                     pa.ListArray.from_arrays(pa.array(np.searchsorted(head, bounds), pa.int32()), spans)], [id_col, "lang_pred", "score", "lang_spans"])
+            held.clear()
+
         for rows, starts, ends, bounds, script, letters, buckets in _words(batches, "_text"):
-            docs = len(bounds) - 1
             if not many:
-                starts, ends, script, letters, bounds = starts[:0], ends[:0], script[:0], letters[:0], np.zeros(docs + 1, np.int64)
+                starts, ends, script, letters, bounds = starts[:0], ends[:0], script[:0], letters[:0], np.zeros(len(bounds), np.int64)
             scores = np.zeros((len(starts), many), np.float32)
             for k in range(many):
                 sums = np.concatenate([[0], np.cumsum(model.scores[buckets, k], dtype=np.float64)])
                 scores[:, k] = sums[ends] - sums[starts]
             scores[~known[script]] = -1e4
-            path = _best_path(scores, bounds, penalty) if many else np.zeros(0, np.int64)
-            doc = np.repeat(np.arange(docs), np.diff(bounds))
-            letters = np.bincount(doc * max(1, many) + path, letters, minlength=docs * max(1, many)).reshape(docs, -1)
-            total = letters.sum(1)
-            main = np.where(total > 0, letters.argmax(1), many)
-            new = np.concatenate([[True], (doc[1:] != doc[:-1]) | (path[1:] != path[:-1])])[:len(doc)]
-            head = np.flatnonzero(new)
-            tail = np.append(head[1:], len(doc))[:len(head)] - 1
             size = pc.fill_null(pc.binary_length(rows.column("_text")), 0).to_numpy(zero_copy_only=False)
-            base = np.concatenate([[0], np.cumsum(size)])[doc[head]]
-            spans = pa.StructArray.from_arrays([pa.array(starts[head] - base), pa.array(ends[tail] - base), names.take(pa.array(path[head]))], ["start", "end", "lang"])
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("_id"), names.take(pa.array(main)), pa.array(letters.max(1) / np.maximum(1, total)),
-                 pa.ListArray.from_arrays(pa.array(np.searchsorted(head, bounds), pa.int32()), spans)], [id_col, "lang_pred", "score", "lang_spans"])
+            held.append((rows.column("_id"), size, starts, ends, bounds, letters, scores))
+            if sum(len(block[-1]) + len(block[1]) for block in held) > PATH_WORDS:
+                yield from decided()
+        if held:
+            yield from decided()
 
     texts = documents.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     return texts.mapInArrow(run, f"`{id_col}` {texts.schema['_id'].dataType.simpleString()}, lang_pred string, score double, "

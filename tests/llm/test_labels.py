@@ -1,10 +1,12 @@
 """Language spans and toxicity, on invented words that the tests label themselves."""
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from stayflow.llm.language_id import detect_languages, fit_language_model
+from stayflow.llm.language_id import _words, detect_languages, fit_language_model
 from stayflow.llm.toxicity import fit_toxicity_model, score_toxicity
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ung", "ber", "ein"], "cc": ["ши", "но", "ва", "ре"]}
@@ -65,3 +67,16 @@ def test_toxic_sentences_are_learnt_from_documents(spark, texts):
     assert sum((got[i].score >= 0.5) == bool(i % 2) for i in range(200)) >= 196
     assert [got[i].score for i in (500, 501, 502)] == [0, 0, 0]
     assert [(s.start, s.end) for s in got[503].offending] == [(8, 23)]
+
+
+def test_texts_are_taken_apart_in_little_memory():
+    rows = pa.RecordBatch.from_pydict({"text": [prose(random.Random(4), "bb", 200)] * 2000})  # about 4 MB
+    for _ in _words([rows.slice(0, 1)], "text"):  # makes the table of scripts
+        pass
+    tracemalloc.start()
+    try:
+        for _ in _words([rows], "text"):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 50 << 20
+    finally:
+        tracemalloc.stop()
