@@ -23,6 +23,7 @@ _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _SYMBOLS = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _PLACES = np.random.default_rng(11).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 _powers: dict[str, np.ndarray] = {}
+_GROWTH = 1 << 19  # the powers are kept, so there are not many more than the longest block needs
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
@@ -72,7 +73,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def _power(name: str, base: int, n: int) -> np.ndarray:
     if len(_powers.get(name, ())) < n:
-        steps = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
+        steps = np.full(1 + -(-(n - 1) // _GROWTH) * _GROWTH, base, np.uint64)
         steps[0] = 1
         _powers[name] = np.multiply.accumulate(steps)
     return _powers[name]

@@ -23,12 +23,18 @@ nodes share: all they have in common must come from there on, so both need
 enough shingles ahead (positional filter).  This keeps groups of texts that
 are almost near copies from giving all their pairs.
 
+Most prefix shingles belong to a single node and can't make a pair.  So a
+first pass moves four bytes of each, and only those that recur are joined with
+their nodes.  They are marked in a table of fixed size; shingles that share an
+entry are joined needlessly, but none that recurs is left out.
+
 No link between components is lost, and there is no limit on candidates.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +56,12 @@ MOST_MATCHES = 16
 COMPARISON = 5
 #: Shingles that a task holds before it counts those that recur.
 COUNT_AT = 4_000_000
+BLOCK_BYTES = 1 << 19
+#: The table of recurring prefix shingles has 2**MARK_BITS entries of one bit, 16 MB, in 2**PART_BITS parts.
+MARK_BITS = 27
+PART_BITS = 12
+#: Prefix shingles that a task holds before it deals them to the parts.
+DEAL_AT = 1_000_000
 
 _WORD = ~byte_table(WHITE_SPACE)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -58,7 +70,7 @@ _LOWER[65:91] += 32
 
 def _sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
     """Rows, shingle sets and the sets' 16-byte fingerprints, block by block."""
-    for rows, data, offsets in text_blocks(batches, "_text"):
+    for rows, data, offsets in text_blocks(batches, "_text", BLOCK_BYTES):
         starts, ends, bounds = runs(data, offsets, _WORD)
         sets = shingle_sets(run_hashes(_LOWER[data], starts, ends), bounds, width)
         prints = np.array([(s.sum(), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum()) for s in sets], np.uint64).reshape(-1, 2)
@@ -86,11 +98,13 @@ def _fingerprints(width: int):
         seen, held = set(), []
 
         def recurring():
-            values, counts = np.unique(np.concatenate(held), return_counts=True) if held else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-            values, counts, n = values[counts > 1], counts[counts > 1], int((counts > 1).sum())
+            ordered = np.concatenate(held)
             held.clear()
+            ordered.sort()
+            values, more = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
+            n = len(values)
             return pa.RecordBatch.from_arrays([pa.nulls(n, ids[0]), pa.nulls(n, pa.binary()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()),
-                                               _signed(values), pa.array(counts)], names)
+                                               _signed(values), pa.array(more + 1)], names)
 
         names, ids = ["_id", "_row", "n_shingles", "node", "shingle", "copies"], []
         for rows, sets, prints in _sets(batches, width):
@@ -125,37 +139,101 @@ def _prefix(shingles: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.
     return shingles[order[:base + matches - 1]], matches
 
 
-def _prefixes(width: int, percent: int, frequent):
-    """Rows (shingle, node, size, matches, ahead, own): each node's prefix.
+def _node_prefixes(batches: Iterable[pa.RecordBatch], width: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]):
+    """For each block, its new nodes: fingerprints, set sizes, prefixes, matches asked for, and how many in a thousand of the shingles are not frequent."""
+    values, counts = frequent
+    seen = set()
+    for _, sets, prints in _sets(batches, width):
+        new = []
+        for i, key in enumerate(map(bytes, prints)):
+            if key not in seen and len(sets[i]):
+                seen.add(key)
+                new.append(i)
+        if not new:
+            continue
+        flat = np.concatenate([sets[i] for i in new])
+        at = np.minimum(np.searchsorted(values, flat), max(0, len(values) - 1))
+        known = np.where(values[at] == flat, counts[at], 0) if len(values) else np.zeros(len(flat), np.int64)
+        sizes = np.array([len(sets[i]) for i in new])
+        known = np.split(known, np.cumsum(sizes)[:-1])
+        prefixes, matches = zip(*(_prefix(sets[i], c, percent) for i, c in zip(new, known)))
+        yield prints[new], sizes, prefixes, np.array(matches), np.array([1000 * np.count_nonzero(c == 0) // len(c) for c in known])
+
+
+def _prefix_parts(width: int, percent: int, frequent):
+    """Rows (part, shingles): the first bits of prefix shingles, and the next 32 bits of all that begin with them."""
+
+    def run(batches):
+        held, size = [], 0
+
+        def parts():
+            ordered = np.concatenate(held)
+            held.clear()
+            ordered.sort()
+            first = np.searchsorted(ordered, np.arange(1, 1 << PART_BITS, dtype=np.uint64) << np.uint64(64 - PART_BITS))
+            dealt = {part: x.tobytes() for part, x in enumerate(np.split((ordered >> np.uint64(32 - PART_BITS)).astype(np.uint32), first)) if len(x)}
+            return pa.RecordBatch.from_arrays([pa.array(list(dealt), pa.int32()), pa.array(list(dealt.values()), pa.binary())], ["part", "shingles"])
+
+        for _, _, prefixes, _, _ in _node_prefixes(batches, width, percent, frequent.value):
+            held += prefixes
+            size += sum(map(len, prefixes))
+            if size > DEAL_AT:
+                yield parts()
+                size = 0
+        if held:
+            yield parts()
+
+    return run
+
+
+def _recurring(batches):
+    """From rows (part, shingles) sorted by part, each part's marks of the shingles that are there more than once."""
+    part, held = None, []
+
+    def marks():
+        values, counts = np.unique(np.concatenate([np.frombuffer(x, np.uint32) for x in held]), return_counts=True)
+        table = np.zeros(1 << (MARK_BITS - PART_BITS), bool)
+        table[values[counts > 1] >> np.uint32(32 - MARK_BITS + PART_BITS)] = True
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(table).tobytes()], pa.binary())], ["part", "marks"])
+
+    for batch in batches:
+        for row in zip(batch.column("part").to_pylist(), batch.column("shingles").to_pylist()):
+            if row[0] != part and held:
+                yield marks()
+                held = []
+            part = row[0]
+            held.append(row[1])
+    if held:
+        yield marks()
+
+
+def _recurring_marks(texts: DataFrame, width: int, percent: int, frequent) -> np.ndarray:
+    """The table of prefix shingles that recur, as packed bits."""
+    table = np.zeros((1 << PART_BITS, 1 << (MARK_BITS - PART_BITS - 3)), np.uint8)
+    found = (texts.mapInArrow(_prefix_parts(width, percent, frequent), "part int, shingles binary")
+             .repartition("part").sortWithinPartitions("part").mapInArrow(_recurring, "part int, marks binary")).toArrow()
+    for part, marks in zip(found.column("part").to_pylist(), found.column("marks")):
+        table[part] = np.frombuffer(marks.as_buffer(), np.uint8)
+    return table.ravel()
+
+
+def _prefixes(width: int, percent: int, frequent, recurring):
+    """Rows (shingle, node, size, matches, ahead, own): what may recur of each node's prefix.
 
     `ahead` is the number of its shingles from this one on, `own` how many in a thousand of its shingles are not frequent.
     """
 
     def run(batches):
-        values, counts = frequent.value
-        seen = set()
-        for _, sets, prints in _sets(batches, width):
-            new = []
-            for i, key in enumerate(map(bytes, prints)):
-                if key not in seen and len(sets[i]):
-                    seen.add(key)
-                    new.append(i)
-            if not new:
-                continue
-            flat = np.concatenate([sets[i] for i in new])
-            at = np.minimum(np.searchsorted(values, flat), max(0, len(values) - 1))
-            known = np.where(values[at] == flat, counts[at], 0) if len(values) else np.zeros(len(flat), np.int64)
-            ends = np.cumsum([len(sets[i]) for i in new])
-            known = np.split(known, ends[:-1])
-            kept = [_prefix(sets[i], c, percent) for i, c in zip(new, known)]
-            times = [len(p) for p, _ in kept]
-            yield pa.RecordBatch.from_arrays(
-                [_signed(np.concatenate([p for p, _ in kept])), _binary(np.repeat(prints[new], times, axis=0)),
-                 pa.array(np.repeat([len(sets[i]) for i in new], times).astype(np.int64)),
-                 pa.array(np.repeat([m for _, m in kept], times).astype(np.int64)),
-                 pa.array(np.concatenate([len(sets[i]) - np.arange(t) for i, t in zip(new, times)])),
-                 pa.array(np.repeat([1000 * np.count_nonzero(c == 0) // len(c) for c in known], times).astype(np.int64))],
-                ["shingle", "node", "size", "matches", "ahead", "own"])
+        marks = recurring.value
+        for prints, sizes, prefixes, matches, own in _node_prefixes(batches, width, percent, frequent.value):
+            times = [len(p) for p in prefixes]
+            shingles = np.concatenate(prefixes)
+            ahead = np.concatenate([n - np.arange(t) for n, t in zip(sizes, times)])
+            entry = shingles >> np.uint64(64 - MARK_BITS)
+            kept = np.flatnonzero(marks[entry >> np.uint64(3)] >> (np.uint64(7) - (entry & np.uint64(7))).astype(np.uint8) & 1)
+            node = np.repeat(np.arange(len(sizes)), times)[kept]
+            yield pa.RecordBatch.from_arrays([_signed(shingles[kept]), _binary(prints[node]), *(pa.array(x.astype(np.int64)) for x in (sizes[node], matches[node], ahead[kept], own[node]))],
+                                             ["shingle", "node", "size", "matches", "ahead", "own"])
 
     return run
 
@@ -218,23 +296,24 @@ def _open_pairs(pairs: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
 def _linked(pairs: DataFrame, shared: DataFrame, texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """Those pairs (a, b) of nodes whose shingle sets overlap enough.
 
-    Whole sets are made and moved only for pairs whose prefixes leave it open.
+    Texts are moved only for pairs whose prefixes leave it open; they are smaller than their sets.
     """
 
     def run(batches):
-        for _, sets, prints in _sets(batches, width):
-            yield pa.RecordBatch.from_arrays(
-                [_binary(prints), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "shingles"])
+        for batch in batches:
+            sides = [chain.from_iterable(sets for _, sets, _ in _sets([pa.RecordBatch.from_arrays([batch.column(c)], ["_text"])], width)) for c in ("_x", "_y")]
+            linked = []
+            for x, y in zip(*sides):
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                linked.append(common * 100 >= (len(x) + len(y) - common) * percent)
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     pairs = persist_shared(_open_pairs(pairs, shared, percent))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    rows = persist_shared(members.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("_row").alias("_row")).select("_row"))
-    sets = (texts.join(broadcast_if_short(rows), "_row", "left_semi").mapInArrow(run, "node binary, shingles array<bigint>")
-            .groupBy("node").agg(F.first("shingles").alias("shingles")))
-    common = F.size(F.array_intersect("_x", "_y"))
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("_x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("_y")), "b")
-            .where(common * 100 >= (F.size("_x") + F.size("_y") - common) * percent).select("a", "b"))
+    rows = persist_shared(members.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("_row").alias("_row")))
+    sides = texts.join(broadcast_if_short(rows), "_row").groupBy("node").agg(F.first("_text").alias("_text"))
+    return (pairs.join(sides.toDF("a", "_x"), "a").join(sides.toDF("b", "_y"), "b").select("a", "b", "_x", "_y")
+            .mapInArrow(run, "a binary, b binary"))
 
 
 def _first_pairs(shared: DataFrame, percent: int) -> DataFrame:
@@ -280,8 +359,9 @@ def _grouped(documents: DataFrame, id_col: str, text_col: str, width: int, perce
     order = np.argsort(values)
     frequent = documents.sparkSession.sparkContext.broadcast((values[order], copies[order]))
 
+    recurring = documents.sparkSession.sparkContext.broadcast(_recurring_marks(texts.select("_text"), width, percent, frequent))
     shared = persist_shared(
-        texts.select("_text").mapInArrow(_prefixes(width, percent, frequent), "shingle bigint, node binary, size bigint, matches bigint, ahead bigint, own bigint")
+        texts.select("_text").mapInArrow(_prefixes(width, percent, frequent, recurring), "shingle bigint, node binary, size bigint, matches bigint, ahead bigint, own bigint")
         .repartition("shingle").sortWithinPartitions("shingle", "own", "node")
         .mapInArrow(_shared, "shingle bigint, node binary, size bigint, matches bigint, ahead bigint, head binary, head_size bigint, head_ahead bigint, alone boolean"))
     texts = texts.select("_row", "_text")

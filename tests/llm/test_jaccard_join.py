@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
+
 from stayflow.llm.components import connected_components
-from stayflow.llm.jaccard_join import drop_near_duplicates, group_near_duplicates
+from stayflow.llm.jaccard_join import _prefixes, _recurring_marks, drop_near_duplicates, group_near_duplicates
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -65,3 +67,14 @@ def test_an_empty_table_gives_no_rows(texts):
 def test_components_of_chains_and_repeated_links(spark):
     links = spark.createDataFrame([(9, 8), (8, 7), (7, 6), (6, 5), (5, 4), (2, 1), (1, 2), (3, 3), (None, 1)], "a int, b int")
     assert sorted(tuple(r) for r in connected_components(links).collect()) == [(1, 1), (2, 1), (4, 4), (5, 4), (6, 4), (7, 4), (8, 4), (9, 4)]
+
+
+def test_only_shingles_that_recur_are_joined_with_their_nodes(spark, texts):
+    rng = random.Random(3)
+    alone = [" ".join(f"{i}-{rng.random()}" for _ in range(200)) for i in range(20)]
+    copied = " ".join(f"copied{i}" for i in range(200))
+    documents = texts(list(enumerate([*alone, copied + " one", copied + " two"]))).selectExpr("text AS _text")
+    frequent = spark.sparkContext.broadcast((np.zeros(0, np.uint64), np.zeros(0, np.int64)))
+    marks = spark.sparkContext.broadcast(_recurring_marks(documents, 5, 80, frequent))
+    rows = documents.mapInArrow(_prefixes(5, 80, frequent, marks), "shingle bigint, node binary, size bigint, matches bigint, ahead bigint, own bigint").collect()
+    assert len({r.node for r in rows}) == 2 and len(rows) == 2 * len({r.shingle for r in rows}) > 0
