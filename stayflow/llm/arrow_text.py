@@ -39,6 +39,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
             stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
             yield (batch.slice(start, stop - start), data[offsets[start]:offsets[stop]],
                    offsets[start:stop + 1] - offsets[start])
+            pa.default_memory_pool().release_unused()  # a worker would keep what its largest block took
             start = stop
 
 

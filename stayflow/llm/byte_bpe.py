@@ -34,12 +34,12 @@ from stayflow.llm.arrow_text import character_sizes, fill_characters, text_block
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose ids a worker remembers; beyond that it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 #: The recursive query keeps the rows of all its steps, the square of a piece's length; longer pieces use a heap.
 LONG_PIECE = 256
-ROWS_A_QUERY = 200_000
-#: Large blocks meet fewer new pieces and look known ones up less often.
-BLOCK_BYTES = 3 << 20
+ROWS_A_QUERY = 50_000
+#: Larger blocks look known pieces up less often, but the arrays for a block take many times its size.
+BLOCK_BYTES = 1 << 20
 
 _MERGE = """
 WITH RECURSIVE steps(step, piece, pos, stop, token) AS (
@@ -98,16 +98,18 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     white = kind >= _SPACE
     head = np.zeros(n + 1, bool)
     head[offsets] = True
-    before = np.concatenate([[0], kind[:-1]])
+    before = np.zeros_like(kind)
+    before[1:] = kind[:-1]
     before[head[:n]] = 0  # nothing stands before a text
     # A run of one class begins a piece, unless a blank before it belongs to it.
     start = ~white & (before != kind) & (before != _BLANK)
     # White space begins one where its run begins, and at its last character if anything follows.
-    after = np.arange(1, n + 1)
-    lead = np.flatnonzero(data >= 0xC0)
-    after[lead] += character_sizes(data, lead) - 1
+    space = np.flatnonzero(white & ~inner)
+    wide = data[space] >= 0xC0
+    after = space + 1
+    after[wide] += character_sizes(data, space[wide]) - 1
     follows = ~head[np.minimum(after, n)] & ~white[np.minimum(after, n - 1)]
-    start |= white & ~inner & ((before < _SPACE) | follows)
+    start[space] |= (before[space] < _SPACE) | follows
     start[head[:n]] = True
     # Contractions: an apostrophe that begins a piece takes the letters after it.
     quote = np.flatnonzero((data == 0x27) & start)

@@ -2,12 +2,13 @@
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 import tiktoken
 
-from stayflow.llm.byte_bpe import PATTERN, decode_ids, encode_texts, read_vocabulary, token_digests
+from stayflow.llm.byte_bpe import BLOCK_BYTES, PATTERN, decode_ids, encode_texts, piece_starts, read_vocabulary, token_digests
 
 PARTS = ["a", "b", "s", "t", "'", "'s", "'ll", "'re", " ", "  ", "\n", "\t", "é", "ß", "漢", "1", "²", "!", "-", "€", "😀", "\x1c", "\x85", "the", " of", "==="]
 
@@ -44,3 +45,13 @@ def test_digests(texts, rows, reference):
 
 def test_an_empty_table_gives_no_rows(texts):
     assert token_digests(texts([(1, "a")]).where("doc_id > 1")).count() == 0
+
+
+def test_a_block_is_split_in_little_memory():
+    data = np.frombuffer((b"some words of a text, " * (BLOCK_BYTES // 22)), np.uint8)
+    piece_starts(data[:100], np.array([0, 100]))
+    tracemalloc.start()
+    piece_starts(data, np.array([0, len(data)]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 24 << 20
