@@ -14,6 +14,12 @@ activated too early or needlessly; their counts stay exact.  A key combines
 64-bit hashes of the words and their language so that it gives the key of the
 remaining words when the first one is taken away.  Phrases are counted and
 ranked by key; only the best get their texts, in a last scan.
+
+Most phrases that tasks have counted are rare.  So before counts are added up
+over all tasks, a first pass moves four bytes of each and marks what may have
+reached the threshold in another table of fixed size.  Only marked phrases are
+moved in full; those that share an entry are moved needlessly, but none that
+is frequent is left out.
 """
 
 from __future__ import annotations
@@ -44,6 +50,13 @@ SLOT_BITS = 23
 NEVER = 255
 #: Phrases that a task holds before it adds them up.
 HELD = 2_000_000
+#: The table of phrases that may be frequent has 2**MARK_BITS entries of one bit, 16 MB, in 2**PART_BITS parts.
+MARK_BITS = 27
+PART_BITS = 10
+#: Counts that a task holds before it deals them to the parts.
+DEAL_AT = 1_000_000
+#: Most phrases are stored as two of some 100,000 words each, which a dictionary of this size holds.
+DICTIONARY_BYTES = 16 << 20
 #: Parts in which a language's phrases are ranked first.
 RANKING_PARTS = 64
 _BITMAP_BITS = 32_768  # of Spark's bitmap functions
@@ -63,8 +76,9 @@ class Phrases:
     whole: dict[int, np.ndarray]     # whether that many words stand in one piece of text
 
 
-def _turned(keys: np.ndarray) -> np.ndarray:
-    return keys << np.uint64(21) | keys >> np.uint64(43)
+def _turned(keys: np.ndarray, times: int = 1) -> np.ndarray:
+    bits = 21 * times % 64
+    return keys << np.uint64(bits) | keys >> np.uint64(64 - bits) if bits else keys
 
 
 def _phrases(data: np.ndarray, offsets: np.ndarray, languages: np.ndarray, longest: int) -> Phrases:
@@ -90,9 +104,10 @@ def _slots(keys: np.ndarray) -> np.ndarray:
 
 
 def _scan(shard: DataFrame, step: int, cycle: int, reached, longest: int) -> DataFrame:
-    """Counts of the phrases that are active at this step (length, key, first, count), added up within each task.
+    """Counts of the phrases that are active at this step (length, rest, first, count), added up within each task.
 
-    `first` is the key of a phrase's first word, and of a word's language.
+    `first` is the key of a phrase's first word, and of a word's language;
+    `rest` is what the key has besides (see `_with_keys`).
     Length 0 stands for all words of a language.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,8 +119,10 @@ def _scan(shard: DataFrame, step: int, cycle: int, reached, longest: int) -> Dat
                 if parts:
                     keys, firsts = (np.concatenate(column) for column in zip(*parts))
                     found, place, count = np.unique(keys, return_index=True, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), n, np.int32)), pa.array(found.view(np.int64)), pa.array(firsts[place].view(np.int64)), pa.array(count)],
-                                                     ["length", "key", "first", "count"])
+                    first = firsts[place]
+                    rest = found ^ _turned(first, max(0, n - 1))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), n, np.int32)), pa.array(rest.view(np.int64)), pa.array(first.view(np.int64)), pa.array(count)],
+                                                     ["length", "rest", "first", "count"])
                     parts.clear()
 
         size = 0
@@ -126,7 +143,84 @@ def _scan(shard: DataFrame, step: int, cycle: int, reached, longest: int) -> Dat
                 size = 0
         yield from added_up()
 
-    return shard.mapInArrow(run, "length int, key bigint, first bigint, count bigint")
+    return shard.mapInArrow(run, "length int, rest bigint, first bigint, count bigint")
+
+
+def _with_keys(counts: DataFrame, longest: int) -> DataFrame:
+    """Counts as `_scan` gives them, with keys."""
+    turned = F.col("first")
+    for n in range(2, longest + 1):
+        turned = F.when(F.col("length") == n, _turned_column(F.col("first"), n - 1)).otherwise(turned)
+    return counts.withColumn("key", turned.bitwiseXOR(F.col("rest"))).drop("rest")
+
+
+def _dealt(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """From rows (key, count), rows (part, counts): the first bits of keys, and for all that begin with them the next 24 bits and a count of up to `most`.
+
+    The four bytes of each lie apart, since only two of them are hard to compress.
+    """
+    held, size = [], 0
+
+    def parts() -> pa.RecordBatch:
+        ordered = np.concatenate(held)
+        held.clear()
+        ordered.sort()
+        first = np.searchsorted(ordered, np.arange(1, 1 << PART_BITS, dtype=np.uint64) << np.uint64(32))
+        dealt = {part: x.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes() for part, x in enumerate(np.split(ordered, first)) if len(x)}
+        return pa.RecordBatch.from_arrays([pa.array(list(dealt), pa.int32()), pa.array(list(dealt.values()), pa.binary())], ["part", "counts"])
+
+    for batch in batches:
+        keys, counts = batch.column("key").to_numpy().view(np.uint64), batch.column("count").to_numpy()
+        held.append(keys >> np.uint64(40 - PART_BITS) << np.uint64(8) | np.minimum(counts, most).astype(np.uint64))
+        size += len(keys)
+        if size > DEAL_AT:
+            yield parts()
+            size = 0
+    if held:
+        yield parts()
+
+
+def _part_marks(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """From rows (part, counts) sorted by part, each part's marks of what comes to `least`."""
+    part, held = None, []
+
+    def marks() -> pa.RecordBatch:
+        ordered = np.concatenate([np.frombuffer(x, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel() for x in held])
+        ordered.sort()
+        values = ordered >> np.uint32(8)
+        starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+        sums = np.add.reduceat(ordered & np.uint32(255), starts, dtype=np.int64)
+        table = np.zeros(1 << (MARK_BITS - PART_BITS), bool)
+        table[values[starts[sums >= least]] >> np.uint32(24 - MARK_BITS + PART_BITS)] = True
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(table).tobytes()], pa.binary())], ["part", "marks"])
+
+    for batch in batches:
+        for row in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
+            if row[0] != part and held:
+                yield marks()
+                held = []
+            part = row[0]
+            held.append(row[1])
+    if held:
+        yield marks()
+
+
+def _maybe_frequent(counts: DataFrame, threshold: int) -> DataFrame:
+    """The rows (key, first, count) of all phrases with at least `threshold` occurrences, and of few others."""
+    least = min(threshold, 255)
+    parts = counts.select("key", "count").mapInArrow(lambda batches: _dealt(batches, least), "part int, counts binary")
+    found = parts.repartition("part").sortWithinPartitions("part").mapInArrow(lambda batches: _part_marks(batches, least), "part int, marks binary").toArrow()
+    table = np.zeros((1 << PART_BITS, 1 << (MARK_BITS - PART_BITS - 3)), np.uint8)
+    for part, marks in zip(found.column("part").to_pylist(), found.column("marks")):
+        table[part] = np.frombuffer(marks.as_buffer(), np.uint8)
+    marked = counts.sparkSession.sparkContext.broadcast(table.ravel())
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entry = batch.column("key").to_numpy().view(np.uint64) >> np.uint64(64 - MARK_BITS)
+            yield batch.filter(pa.array((marked.value[entry >> np.uint64(3)] << (entry & np.uint64(7)).astype(np.uint8) & 128) > 0))
+
+    return counts.select("key", "first", "count").mapInArrow(run, "key bigint, first bigint, count bigint")
 
 
 def _marked(phrases: DataFrame, longest: int) -> np.ndarray:
@@ -155,13 +249,15 @@ def count_phrases(shards: list[DataFrame], threshold: int = THRESHOLD, longest:
     with scratch_dir(spark, "phrase-counts") as folder:
         for step in range(longest * cycle):
             table = spark.sparkContext.broadcast(reached)
-            _scan(shards[step % cycle], step, cycle, table, longest).write.partitionBy("length").parquet(f"{folder}/step={step}")
+            _scan(shards[step % cycle], step, cycle, table, longest).write.partitionBy("length").option("parquet.dictionary.page.size", DICTIONARY_BYTES).parquet(f"{folder}/step={step}")
             table.destroy()
-            counted = spark.read.schema("key bigint, first bigint, count bigint, step int, length int").parquet(folder)
+            counted = _with_keys(spark.read.schema("rest bigint, first bigint, count bigint, step int, length int").parquet(folder), longest)
             known = counted.where((F.col("step") == step) & (F.col("count") >= threshold) & F.col("length").between(1, longest - 1))
             length, rest = divmod(step + 1, cycle)
             if not rest:  # phrases of this length, and of no greater one, have now met every shard
-                complete = counted.where(F.col("length") == length if length > 1 else F.col("length") <= 1)
+                complete = _maybe_frequent(counted.where(F.col("length") == length), threshold).withColumn("length", F.lit(length))
+                if length == 1:
+                    complete = complete.unionByName(counted.where("length = 0").select(*complete.columns))
                 whole = persist_shared(complete.groupBy("length", "key").agg(F.min("first").alias("first"), F.sum("count").alias("count")).where((F.col("count") >= threshold) | (F.col("length") == 0)))
                 frequent.append(whole)
                 known = known.select("length", "key").unionByName(whole.where("length > 0").select("length", "key"))
@@ -207,8 +303,8 @@ def _key(words: list[Column]) -> Column:
     return key
 
 
-def _with_parts(counts: DataFrame, longest: int) -> DataFrame:
-    """Phrases (length, key, a, start) with the keys of both parts of every cut, and of the phrases that are one word shorter."""
+def _with_words(counts: DataFrame, longest: int) -> DataFrame:
+    """Phrases (length, key, a, words) with the keys of their words."""
     found = None
     for n in range(2, longest + 1):
         rows = counts.where(F.col("length") == n).select("length", "key", F.col("count").alias("a"), F.col("first").alias("w0"),
@@ -216,23 +312,31 @@ def _with_parts(counts: DataFrame, longest: int) -> DataFrame:
         for m in range(n - 1, 1, -1):  # the words after the first are a phrase that is frequent, too
             rest = counts.where(F.col("length") == m).select(F.col("key").alias("rest"), F.col("first").alias(f"w{n - m}"))
             rows = rows.join(rest, "rest").withColumn("rest", F.col("rest").bitwiseXOR(_turned_column(F.col(f"w{n - m}"), m - 1)))
-        words = [F.col(f"w{i}") for i in range(n - 1)] + [F.col("rest")]
-        cuts = F.array(*[F.struct(F.lit(k).alias("k"), _key(words[:k]).alias("left"), _key(words[k:]).alias("right")) for k in range(1, n)])
-        rows = rows.select("length", "key", "a", F.col("w0").alias("start"), cuts.alias("cuts"), F.array(_key(words[:-1]), _key(words[1:])).alias("shorter"))
+        rows = rows.select("length", "key", "a", F.array(*[f"w{i}" for i in range(n - 1)], "rest").alias("words"))
         found = rows if found is None else found.unionByName(rows)
     return found
 
 
-def _scored(phrases: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each phrase with its language and the weakest of its cuts: l, r and score."""
-    known = broadcast_if_short(persist_shared(counts.where("length > 0").select("key", "count", "first")))
-    cuts = phrases.select("length", "key", "a", "start", F.inline("cuts"))
-    sides = cuts.join(known.select(F.col("key").alias("left"), F.col("count").alias("l")), "left").join(known.select(F.col("key").alias("right"), F.col("count").alias("r")), "right")
-    a, l, r = (F.col(c).cast("decimal(19,0)") for c in "alr")  # the products may have more than 64 bits
-    sides = sides.withColumn("above", a * a * 1_000_000).withColumn("below", l * r).withColumn("score", F.expr("above div below"))
-    weakest = sides.groupBy("length", "key", "a", "start").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    return (weakest.join(known.select(F.col("key").alias("start"), F.col("first").alias("language")), "start")
-            .select("length", "key", "language", "a", "cut.l", "cut.r", "cut.score"))
+def _scored(phrases: DataFrame, counts: DataFrame, longest: int) -> DataFrame:
+    """Each phrase with its language and the weakest of its cuts: l, r and score.
+
+    Both parts of a pair are words, of which there are few enough to be sent to all tasks in most corpora.
+    """
+    known = {n: broadcast_if_short(counts.where(F.col("length") == n).select("key", "count", "first")) for n in range(1, longest)}
+    found = None
+    for n in range(2, longest + 1):
+        words = [F.col("words")[i] for i in range(n)]
+        rows = phrases.where(F.col("length") == n).withColumn("start", words[0]).join(known[1].select(F.col("key").alias("start"), F.col("first").alias("language")), "start")
+        cuts = []
+        for k in range(1, n):
+            for side, part in (("l", words[:k]), ("r", words[k:])):
+                rows = rows.withColumn("part", _key(part)).join(known[len(part)].select(F.col("key").alias("part"), F.col("count").alias(f"{side}{k}")), "part").drop("part")
+            a, l, r = (F.col(c).cast("decimal(19,0)") for c in ("a", f"l{k}", f"r{k}"))  # the products may have more than 64 bits
+            rows = rows.withColumn("above", a * a * 1_000_000).withColumn("below", l * r).withColumn(f"score{k}", F.expr("above div below"))
+            cuts.append(F.struct(F.col(f"score{k}").alias("score"), F.lit(k).alias("k"), F.col(f"l{k}").alias("l"), F.col(f"r{k}").alias("r")))
+        rows = rows.withColumn("cut", F.array_min(F.array(*cuts))).select("length", "key", "language", "a", "cut.l", "cut.r", "cut.score")
+        found = rows if found is None else found.unionByName(rows)
+    return found
 
 
 def _leading(phrases: DataFrame, best: int) -> DataFrame:
@@ -263,10 +367,17 @@ def find_collocations(shards: list[DataFrame], threshold: int = THRESHOLD, longe
     language = F.coalesce(F.col(lang_col), F.lit(UNKNOWN_LANGUAGE))
     texts = [s.select(F.col(text_col).alias("text"), language.alias("lang"), F.xxhash64(language).alias("language")) for s in shards]
     counts = count_phrases([t.select("text", "language") for t in texts], threshold, longest)
-    phrases = persist_shared(_with_parts(counts, longest))
-    longer = phrases.where("length > 2").select("a", F.explode("shorter").alias("key")).groupBy("key").agg(F.max("a").alias("longer"))
-    kept = phrases.join(longer, "key", "left").where(F.col("longer").isNull() | (100 * F.col("longer") < covered_percent * F.col("a")))
-    leading = persist_shared(_leading(_scored(kept, counts), best))
+    phrases = persist_shared(_with_words(counts, longest))
+    longer = None
+    for n in range(3, longest + 1):
+        words = [F.col("words")[i] for i in range(n)]
+        shorter = phrases.where(F.col("length") == n).select("a", F.explode(F.array(_key(words[:-1]), _key(words[1:]))).alias("key"))
+        longer = shorter if longer is None else longer.unionByName(shorter)
+    kept = phrases
+    if longer is not None:
+        covered = phrases.select("key", "a").join(longer.groupBy("key").agg(F.max("a").alias("longer")), "key").where(100 * F.col("longer") >= covered_percent * F.col("a"))
+        kept = phrases.join(broadcast_if_short(persist_shared(covered.select("key"))), "key", "left_anti")
+    leading = persist_shared(_leading(_scored(kept, counts, longest), best))
     corpus = texts[0]
     for more in texts[1:]:
         corpus = corpus.unionByName(more)

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 import stayflow.llm
-from stayflow.llm.collocations import count_phrases, find_collocations, table_shards
+from stayflow.llm.collocations import _maybe_frequent, count_phrases, find_collocations, table_shards
 
 SQL = (Path(stayflow.llm.__file__).parent / "collocations.sql").read_text()
 WORDS = ["new", "York", "city", "of", "the", "a", "é", "x-y", "I", "Zürich"]
@@ -45,6 +45,14 @@ def test_phrases_that_become_frequent_late_are_counted_in_full(spark):
     assert counts == [(0, 30), (1, 11), (1, 11), (2, 11)]
 
 
+@pytest.mark.parametrize("threshold", [10, 1000])
+def test_few_rare_phrases_are_moved_in_full(spark, threshold):
+    # 20,000 rare phrases, and 50 that reach the threshold only over all tasks.
+    counts = spark.range(20_500).selectExpr("xxhash64(if(id < 20000, id, -(id % 50) - 1)) AS key", "0L AS first", f"if(id < 20000, 1L, {threshold // 10}L) AS count").repartition(5)
+    moved = _maybe_frequent(counts, threshold).groupBy("key").sum("count").collect()
+    assert sum(r[1] == threshold for r in moved) == 50 and len(moved) < 100
+
+
 def test_an_empty_corpus_has_no_phrases(spark):
     assert find_collocations([spark.createDataFrame([], "text string, lang string")]).count() == 0
 
