@@ -36,7 +36,7 @@ from pyspark.sql.window import Window
 
 from stayflow.llm.arrow_text import byte_table, mix, run_hashes, runs, text_blocks
 from stayflow.llm.rows import broadcast_if_short
-from stayflow.session import persist_shared, scratch_dir
+from stayflow.session import delete_own_folder, persist_shared, scratch_dir
 
 SHARDS = 4
 LONGEST = 3
@@ -55,6 +55,8 @@ MARK_BITS = 27
 PART_BITS = 10
 #: Counts that a task holds before it deals them to the parts.
 DEAL_AT = 1_000_000
+#: Tasks that add up the counts of phrases that may be frequent: a phrase is moved once for each.
+TASKS_PER_CORE = 2
 #: Most phrases are stored as two of some 100,000 words each, which a dictionary of this size holds.
 DICTIONARY_BYTES = 16 << 20
 #: Parts in which a language's phrases are ranked first.
@@ -206,7 +208,10 @@ def _part_marks(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.Re
 
 
 def _maybe_frequent(counts: DataFrame, threshold: int) -> DataFrame:
-    """The rows (key, first, count) of all phrases with at least `threshold` occurrences, and of few others."""
+    """The rows (key, first, count) of all phrases with at least `threshold` occurrences, and of few others.
+
+    They come in few partitions, so that most counts of a phrase are added up before a shuffle.
+    """
     least = min(threshold, 255)
     parts = counts.select("key", "count").mapInArrow(lambda batches: _dealt(batches, least), "part int, counts binary")
     found = parts.repartition("part").sortWithinPartitions("part").mapInArrow(lambda batches: _part_marks(batches, least), "part int, marks binary").toArrow()
@@ -220,7 +225,8 @@ def _maybe_frequent(counts: DataFrame, threshold: int) -> DataFrame:
             entry = batch.column("key").to_numpy().view(np.uint64) >> np.uint64(64 - MARK_BITS)
             yield batch.filter(pa.array((marked.value[entry >> np.uint64(3)] << (entry & np.uint64(7)).astype(np.uint8) & 128) > 0))
 
-    return counts.select("key", "first", "count").mapInArrow(run, "key bigint, first bigint, count bigint")
+    few = TASKS_PER_CORE * counts.sparkSession.sparkContext.defaultParallelism
+    return counts.select("key", "first", "count").coalesce(few).mapInArrow(run, "key bigint, first bigint, count bigint")
 
 
 def _marked(phrases: DataFrame, longest: int) -> np.ndarray:
@@ -263,6 +269,10 @@ def count_phrases(shards: list[DataFrame], threshold: int = THRESHOLD, longest:
                 known = known.select("length", "key").unionByName(whole.where("length > 0").select("length", "key"))
             if step + 1 < longest * cycle:
                 reached[_marked(known, longest) & (reached == NEVER)] = step
+            if not rest:  # the parts of these counts are not read again
+                for n in (0, 1) if length == 1 else (length,):
+                    for past in range(step + 1):
+                        delete_own_folder(spark, f"{folder}/step={past}/length={n}")
     counts = frequent[0]
     for more in frequent[1:]:
         counts = counts.unionByName(more)

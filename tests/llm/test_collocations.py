@@ -1,13 +1,16 @@
 """Collocations against the reference SQL, on corpora made up for the test."""
 
 import random
+from contextlib import nullcontext
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import stayflow.llm
+from stayflow.llm import collocations
 from stayflow.llm.collocations import _maybe_frequent, count_phrases, find_collocations, table_shards
 
 SQL = (Path(stayflow.llm.__file__).parent / "collocations.sql").read_text()
@@ -53,6 +56,21 @@ def test_few_rare_phrases_are_moved_in_full(spark, threshold):
     assert sum(r[1] == threshold for r in moved) == 50 and len(moved) < 100
 
 
+def test_a_phrase_is_moved_once_for_each_of_few_tasks(spark):
+    counts = spark.range(0, 4000, 1, 100).selectExpr("id % 40 AS key", "0L AS first", "1L AS count")
+    moved = _maybe_frequent(counts, 10).withColumn("task", F.spark_partition_id())
+    tasks = moved.groupBy("key").agg(F.countDistinct("task").alias("tasks"), F.sum("count").alias("count")).collect()
+    assert [r["count"] for r in tasks] == [100] * 40
+    assert max(r.tasks for r in tasks) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_counts_are_deleted_once_their_length_is_complete(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(collocations, "scratch_dir", lambda *_: nullcontext(str(tmp_path)))
+    texts = spark.createDataFrame([("some words",)] * 12, "text string").selectExpr("text", "xxhash64('en') AS language")
+    assert count_phrases([texts, texts], longest=2).count() == 4
+    assert list(tmp_path.glob("step=*")) and not list(tmp_path.rglob("length=*/*.parquet"))
+
+
 def test_an_empty_corpus_has_no_phrases(spark):
     assert find_collocations([spark.createDataFrame([], "text string, lang string")]).count() == 0
 
